@@ -145,13 +145,6 @@ SELECT channel, CAST(sum(amount_spent) AS DOUBLE) AS total_spend, CAST(sum(impre
 FROM f GROUP BY channel ORDER BY total_spend DESC
 """
 
-REPORTS = {
-    "performance_feed": PERFORMANCE_FEED,
-    "performance_facts": PERFORMANCE_FACTS,
-    "top_campaigns": TOP_CAMPAIGNS,
-    "daily_trend": DAILY_TREND,
-    "breakdown_by_channel": BREAKDOWN_BY_CHANNEL,
-}
 
 
 def render(sql: str, start: _dt.date | str | None = None, end: _dt.date | str | None = None, trailing: bool = True) -> str:
@@ -164,3 +157,12 @@ def render(sql: str, start: _dt.date | str | None = None, end: _dt.date | str |
     else:
         lo, hi = "DATE '0001-01-01'", "DATE '9999-12-31'"
     return sql.replace("$START", lo).replace("$END", hi)
+
+
+# Query name -> (SQL, whether its period defaults to the trailing window).
+DEFAULTS = {
+    "performance_feed": (PERFORMANCE_FEED, True),
+    "top_campaigns": (TOP_CAMPAIGNS, False),
+    "daily_trend": (DAILY_TREND, True),
+    "breakdown_by_channel": (BREAKDOWN_BY_CHANNEL, True),
+}

@@ -54,7 +54,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 def decimal_comma(amount: Column) -> Column:
     """An amount as text with exactly two decimals, ',' as decimal mark, no grouping."""
-    return F.replace(F.format_string("%.2f", F.round(amount, 2).cast("decimal(38,2)")), F.lit("."), F.lit(","))
+    return F.replace(F.round(amount, 2).cast("decimal(38,2)").cast("string"), F.lit("."), F.lit(","))
 
 
 def export_feed(df: DataFrame, path: str, feed: str) -> None:
