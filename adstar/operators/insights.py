@@ -38,9 +38,13 @@ ACTION_ALIASES = {
 }
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per key; copies of a landed record are exact, so any copy will do."""
-    return df.dropDuplicates(key or RECORD_KEY)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record key. Rows that share a key are exact copies, and every
+    per-record expression gives the same answer for each copy, so a whole-row
+    ``distinct`` of narrow derived rows equals deduplicating on the key. It runs as a
+    hash aggregate with map-side combine, unlike ``dropDuplicates`` on string columns,
+    which falls back to sort-based aggregation."""
+    return df.distinct()
 
 
 def record_day(records: DataFrame) -> Column:
@@ -63,7 +67,7 @@ def select_previous_day(records: DataFrame, now: _dt.datetime, offset_hours: int
     return (
         records.select("page_id", "record_pos", "breakdown", day.alias("day"))
         .where(F.col("day") == F.lit(target))
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
@@ -88,31 +92,44 @@ def max_actions_by_type(records: DataFrame) -> DataFrame:
     )
 
 
-def _last_action_or_field(name: Column) -> Column:
-    """Value for ``name``: the record's last action of that type, else the record's
-    same-named top-level field (an action of that name hides the field)."""
-    matches = F.filter("actions", lambda a: a["action_type"] == name)
-    fields = F.create_map(*[x for f in RECORD_TEXT_FIELDS for x in (F.lit(f), F.col(f))])
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"]).otherwise(
-        F.try_element_at(fields, name)
-    )
-
+def _value_of(name: str | Column) -> Column:
+    """Text value for an action name: the record's last action of that type, else the
+    record's same-named top-level field (an action of that name hides the field).
 
-def _alias_map() -> Column:
-    pairs = []
+    A literal name reads its field directly; a name held in the data goes through a
+    CASE over the record's fields.
+    """
+    if isinstance(name, str):
+        target = F.lit(name)
+        field = F.col(name) if name in RECORD_TEXT_FIELDS else F.lit(None).cast("string")
+    else:
+        target = name
+        field = None
+        for f in RECORD_TEXT_FIELDS:
+            field = F.when(name == f, F.col(f)) if field is None else field.when(name == f, F.col(f))
+    last = F.try_element_at(F.filter("actions", lambda a: a["action_type"] == target), F.lit(-1))
+    # The last matching action (even with a null value) wins; without one, the field.
+    return F.coalesce(last, F.struct(F.lit(None).cast("string").alias("action_type"), field.alias("value")))["value"]
+
+
+def resolve_result_text(action_key: Column) -> Column:
+    """Text of the result count for an action key: the key, then its aliases in order;
+    per name the last action of that type, else the top-level field. The first non-null
+    hit wins. Null when nothing is found.
+
+    The alias table is fixed, so each known key unrolls into a short-circuiting
+    ``coalesce`` over literal names; other keys are looked up by value.
+    """
+    hit = None
     for key, aliases in ACTION_ALIASES.items():
-        pairs += [F.lit(key), F.array(*[F.lit(a) for a in aliases]).cast("array<string>")]
-    return F.create_map(*pairs)
+        found = F.coalesce(*[_value_of(n) for n in [key, *aliases]])
+        hit = F.when(action_key == key, found) if hit is None else hit.when(action_key == key, found)
+    return F.when(action_key.isNotNull(), hit.otherwise(_value_of(action_key)))
 
 
 def resolve_result_count(action_key: Column) -> Column:
-    """Result count for an action key: the key, then its aliases in order; per name the
-    last action of that type, else the top-level field. The first non-null hit wins,
-    even 0. Null when nothing is found."""
-    aliases = F.coalesce(F.try_element_at(_alias_map(), action_key), F.array().cast("array<string>"))
-    candidates = F.concat(F.array(action_key), aliases)
-    hits = F.filter(F.transform(candidates, _last_action_or_field), lambda v: v.isNotNull())
-    return F.when(action_key.isNotNull(), insight_number_or_null(F.try_element_at(hits, F.lit(1))))
+    """:func:`resolve_result_text` read as a number (junk is 0, even 0 wins)."""
+    return insight_number_or_null(resolve_result_text(action_key))
 
 
 def attributed_cost(entry: Column) -> Column:
@@ -151,22 +168,31 @@ def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     Each entry repeats the record's full spend and impressions, so a record with two
     entries counts twice in spend sums; ``entry_pos`` lets callers keep one.
     """
-    base = records.where(F.col("breakdown") == "none")
-    spend = insight_number("spend")
-    base = base.where(spend > 0)
+    base = records.where(F.col("breakdown") == "none").withColumn("_spend", insight_number("spend"))
+    base = base.where(F.col("_spend") > 0)
     exploded = base.select("*", F.posexplode_outer("cost_per_result").alias("entry_pos", "entry"))
+    # Each heavy expression is computed once in its own projection and referred to by
+    # name afterwards, so it is never evaluated twice per row.
     entry = F.col("entry")
     indicator = _entry_indicator(entry)
-    key = F.nullif(_action_key_of(indicator), F.lit(""))
-    cost = attributed_cost(entry)
-    found = F.when(F.nullif(indicator, F.lit("")).isNotNull(), resolve_result_count(key))
+    keyed = exploded.select(
+        "*",
+        indicator.alias("_indicator"),
+        F.nullif(_action_key_of(indicator), F.lit("")).alias("_key"),
+        attributed_cost(entry).alias("_cost"),
+    )
+    key = F.col("_key")
+    hit = keyed.select(
+        "*", F.when(F.nullif(F.col("_indicator"), F.lit("")).isNotNull(), resolve_result_text(key)).alias("_hit")
+    )
+    resolved = hit.select("*", insight_number_or_null(F.col("_hit")).alias("_found"))
+    found, cost = F.col("_found"), F.col("_cost")
     imputed = F.when(
-        (found.isNull() | (found == 0)) & cost.isNotNull() & (cost > 0),
-        F.round(insight_number("spend") / cost, 0),
+        (found.isNull() | (found == 0)) & cost.isNotNull() & (cost > 0), F.round(F.col("_spend") / cost, 0)
     )
     results = F.coalesce(imputed, found, F.lit(0)).cast("bigint")
     day = F.coalesce(F.nullif(F.col("date_start"), F.lit("")), F.nullif(F.col("date"), F.lit("")), F.lit(""))
-    feed = exploded.select(
+    feed = resolved.select(
         "page_id",
         "record_pos",
         F.col("entry_pos").cast("int").alias("entry_pos"),
@@ -174,14 +200,14 @@ def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
         F.coalesce(F.col("campaign_name"), F.lit("")).alias("campaign"),
         F.coalesce(F.col("adset_name"), F.lit("")).alias("ad_set"),
         F.coalesce(F.col("ad_name"), F.lit("")).alias("ad"),
-        F.nullif(indicator, F.lit("")).alias("indicator"),
+        F.nullif(F.col("_indicator"), F.lit("")).alias("indicator"),
         key.alias("action_key"),
-        money(insight_number("spend")).alias("amount_spent"),
+        money(F.col("_spend")).alias("amount_spent"),
         results.alias("results"),
         money(cost).alias("cost_per_result"),
         insight_number("impressions").cast("bigint").alias("impressions"),
     )
-    return distinct_records(feed, RECORD_KEY + ["entry_pos"]) if deduplicate else feed
+    return distinct_records(feed) if deduplicate else feed
 
 
 def _first_entry_action_key(records: DataFrame) -> Column:

@@ -110,7 +110,7 @@ def _cell(name: str) -> Column:
 
 
 def _export_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = distinct_records(rows, EXPORT_KEY)
+    rows = distinct_records(rows)
     full_date = parse_feed_date(_cell("date"))
     reason = F.when(full_date.isNull(), F.lit("bad_date")).when(
         trim_ws(_cell("campaign")) == "", F.lit("no_campaign")
