@@ -178,3 +178,34 @@ def attach_campaign_attributes(df: DataFrame, campaigns: DataFrame) -> DataFrame
             "platform": F.when(F.col("_in_dim"), F.col("_dim_platform")).otherwise(C.platform(name)),
         }
     ).drop("_dim_objective", "_dim_platform", "_in_dim")
+
+
+# Largest dimension broadcast to every task; a bigger one is joined with salting.
+MAX_BROADCAST_ROWS = 2_000_000
+SALT_BUCKETS = 32
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left join fact rows to a dimension keyed by ``key`` (unique in ``dim``).
+
+    The dimension's row count is checked first: within ``max_broadcast_rows`` it is
+    broadcast, so the fact side is never shuffled and a hot key costs nothing extra.
+    Beyond that, both sides are salted: each fact row takes one of ``SALT_BUCKETS``
+    salts and each dimension row is copied once per salt, so a key holding a third of
+    the facts is spread over that many tasks instead of one.
+    """
+    n = dim.count()
+    if n <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), key, "left")
+    salted_facts = facts.withColumn("_salt", (F.rand() * SALT_BUCKETS).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+
+
+def star_join(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Attach dimension attributes to fact rows: ``dims`` maps each join key to its
+    dimension (see :func:`lookup_join`)."""
+    out = facts
+    for key, dim in dims.items():
+        out = lookup_join(out, dim, key)
+    return out

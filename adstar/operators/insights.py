@@ -150,6 +150,54 @@ def attributed_cost(entry: Column) -> Column:
     )
 
 
+def _last_of_each_type(actions: Column) -> Column:
+    """Actions with a type, keeping only the last entry of each type."""
+    n = F.size(actions)
+    return F.filter(
+        actions,
+        lambda a, i: a["action_type"].isNotNull()
+        & ~F.exists(F.slice(actions, i + 2, F.greatest(n, F.lit(1))), lambda b: b["action_type"].eqNullSafe(a["action_type"])),
+    )
+
+
+def flatten_actions(records: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Turn each ``actions`` entry into a field named by its action type and drop the
+    array. The last entry of a type wins and hides a same-named top-level field.
+
+    With ``types`` the named types become columns (the wide form; no pivot, no
+    shuffle); without, the fields are returned as the map column ``action_fields``.
+    """
+    if types:
+        wide = {t: _value_of(t) for t in types}
+        rest = [c for c in records.columns if c != "actions" and c not in wide]
+        return records.select(*rest, *[v.alias(t) for t, v in wide.items()])
+    kept = _last_of_each_type(F.col("actions"))
+    fields = F.map_from_entries(F.transform(kept, lambda a: F.struct(a["action_type"], a["value"])))
+    return records.withColumn("action_fields", fields).drop("actions")
+
+
+def explode_cost_per_result(records: DataFrame) -> DataFrame:
+    """One row per cost-per-result entry (``entry_pos`` from 0), or one row with null
+    ``entry_pos`` when there is none, with the entry's indicator (falling back to
+    ``actions:<action_type>``), its action key and its attributed cost."""
+    exploded = records.select("*", F.posexplode_outer("cost_per_result").alias("entry_pos", "entry"))
+    entry = F.col("entry")
+    indicator = _entry_indicator(entry)
+    return exploded.select(
+        "*",
+        indicator.alias("_indicator"),
+        F.nullif(_action_key_of(indicator), F.lit("")).alias("_key"),
+        attributed_cost(entry).alias("_cost"),
+    )
+
+
+def impute_results(found: Column, cost: Column, spend: Column) -> Column:
+    """Result count: ``found``, unless it is null or 0 and the cost is positive, then
+    spend / cost rounded half up; a remaining null is 0."""
+    imputed = F.when((found.isNull() | (found == 0)) & cost.isNotNull() & (cost > 0), F.round(spend / cost, 0))
+    return F.coalesce(imputed, found, F.lit(0)).cast("bigint")
+
+
 def _entry_indicator(entry: Column) -> Column:
     fallback = F.when(entry["action_type"] != "", F.concat(F.lit("actions:"), entry["action_type"]))
     return F.coalesce(entry["indicator"], fallback)
@@ -170,27 +218,16 @@ def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """
     base = records.where(F.col("breakdown") == "none").withColumn("_spend", insight_number("spend"))
     base = base.where(F.col("_spend") > 0)
-    exploded = base.select("*", F.posexplode_outer("cost_per_result").alias("entry_pos", "entry"))
     # Each heavy expression is computed once in its own projection and referred to by
     # name afterwards, so it is never evaluated twice per row.
-    entry = F.col("entry")
-    indicator = _entry_indicator(entry)
-    keyed = exploded.select(
-        "*",
-        indicator.alias("_indicator"),
-        F.nullif(_action_key_of(indicator), F.lit("")).alias("_key"),
-        attributed_cost(entry).alias("_cost"),
-    )
+    keyed = explode_cost_per_result(base)
     key = F.col("_key")
     hit = keyed.select(
         "*", F.when(F.nullif(F.col("_indicator"), F.lit("")).isNotNull(), resolve_result_text(key)).alias("_hit")
     )
     resolved = hit.select("*", insight_number_or_null(F.col("_hit")).alias("_found"))
-    found, cost = F.col("_found"), F.col("_cost")
-    imputed = F.when(
-        (found.isNull() | (found == 0)) & cost.isNotNull() & (cost > 0), F.round(F.col("_spend") / cost, 0)
-    )
-    results = F.coalesce(imputed, found, F.lit(0)).cast("bigint")
+    cost = F.col("_cost")
+    results = impute_results(F.col("_found"), cost, F.col("_spend"))
     day = F.coalesce(F.nullif(F.col("date_start"), F.lit("")), F.nullif(F.col("date"), F.lit("")), F.lit(""))
     feed = resolved.select(
         "page_id",
@@ -276,6 +313,9 @@ def region_page_rollup(records: DataFrame) -> DataFrame:
 
 __all__ = [
     "ACTION_ALIASES",
+    "explode_cost_per_result",
+    "flatten_actions",
+    "impute_results",
     "MONEY",
     "attributed_cost",
     "backfill_days",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstar.functions import classify as C
@@ -40,12 +40,22 @@ def _ratios(spend: str = "total_spend", results: str = "total_results", impressi
     ]
 
 
-def pct_of_total(value: str, partition: list[str] | None = None) -> Column:
-    """Share of a group's total in percent, half up to 2 places; null when the total is 0.
-    Applied to an already aggregated (small) frame."""
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    total = F.sum(value).over(w)
-    return F.round(F.try_divide(F.col(value) * F.lit(100.0), F.when(total != 0, total)), 2)
+def with_share(agg: DataFrame, value: str, out: str, partition: list[str] | None = None) -> DataFrame:
+    """Add ``out``: ``value`` as a percent of its total over ``partition`` (the grand
+    total when None), half up to 2 places; null when that total is 0.
+
+    Totals are a second aggregate joined back on the partition keys (a one-row grand
+    total is broadcast), so no window gathers all groups into one task.
+    """
+    keys = partition or []
+    totals = agg.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    if keys:
+        joined = agg.join(totals, keys, "left")
+    else:
+        joined = agg.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
+    total = F.col("_total")
+    share = F.round(F.try_divide(F.col(value) * F.lit(100.0), F.when(total != 0, total)), 2).cast("double")
+    return joined.withColumn(out, share).drop("_total", "_one")
 
 
 def kpi_overview(facts: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -174,7 +184,9 @@ def demographic_share_by_campaign(facts: DataFrame, start: DateLike = None, end:
     """Each campaign's demographic spend by age and gender with its share of the
     campaign's own demographic spend (default: all time)."""
     agg = _demographics(facts, ["campaign_name", "age_range", "gender"], start, end)
-    return agg.withColumn("spend_pct", pct_of_total("spend", ["campaign_name"]))
+    return with_share(agg, "spend", "spend_pct", ["campaign_name"]).select(
+        "campaign_name", "age_range", "gender", "spend", "impressions", "spend_pct"
+    )
 
 
 def _per_campaign(facts: DataFrame, period) -> DataFrame:
@@ -398,12 +410,12 @@ def demographics_summary_view(facts: DataFrame) -> DataFrame:
     agg = facts.groupBy("age_range", "gender").agg(
         F.sum("spend").alias("_spend"), F.sum("impressions").cast("bigint").alias("total_impressions")
     )
-    return agg.select(
+    return with_share(agg, "_spend", "spend_pct").select(
         "age_range",
         "gender",
         F.col("_spend").cast("double").alias("total_spend"),
         "total_impressions",
-        pct_of_total("_spend").cast("double").alias("spend_pct"),
+        "spend_pct",
     ).orderBy("age_range", "gender")
 
 
@@ -413,11 +425,11 @@ def region_summary_view(facts: DataFrame) -> DataFrame:
     agg = facts.groupBy("region_name").agg(
         F.sum("spend").alias("_spend"), F.sum("impressions").cast("bigint").alias("total_impressions")
     )
-    return agg.select(
+    return with_share(agg, "_spend", "spend_pct").select(
         "region_name",
         F.col("_spend").cast("double").alias("total_spend"),
         "total_impressions",
-        pct_of_total("_spend").cast("double").alias("spend_pct"),
+        "spend_pct",
     ).orderBy(F.desc("total_spend"), "region_name")
 
 
@@ -440,12 +452,12 @@ def region_type_breakdown(
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.count(F.lit(1)).cast("bigint").alias("regions"),
     )
-    return agg.select(
+    return with_share(agg, "_spend", "spend_pct").select(
         "region_type",
         F.col("_spend").cast("double").alias("spend"),
         "impressions",
         "regions",
-        pct_of_total("_spend").cast("double").alias("spend_pct"),
+        "spend_pct",
     )
 
 

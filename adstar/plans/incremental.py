@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.functions.dates import as_date, trailing_period
+from adstar.operators import dimensions as dims
 from adstar.operators import maintenance
 from adstar.plans.loading import DimensionUpdater
 from adstar.plans.warehouse import InsightWarehouse, RawSources
@@ -69,7 +70,7 @@ def restate_performance_days(
     rebuilt = wh.performance.join(F.broadcast(days), "full_date", "left_semi").checkpoint()
     campaign_dim = updater.campaigns(rebuilt.select("campaign_name"))
     updater.dates(rebuilt.select("full_date"))
-    facts = rebuilt.join(campaign_dim.select("campaign_id", "campaign_name"), "campaign_name", "left")
+    facts = dims.lookup_join(rebuilt, campaign_dim.select("campaign_id", "campaign_name"), "campaign_name")
     store.replace_days(facts, FACT_TABLES["performance"], load_id)
 
 

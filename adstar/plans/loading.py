@@ -144,13 +144,13 @@ def run_load(
     valid = valid.checkpoint()
     campaign_dim = updater.campaigns(valid.select("campaign_name"), objective)
     updater.dates(valid.select("full_date"))
-    facts = valid.join(campaign_dim.select("campaign_id", "campaign_name"), "campaign_name", "left")
+    facts = dims.lookup_join(valid, campaign_dim.select("campaign_id", "campaign_name"), "campaign_name")
     if feed == "demographics":
         updater.ages(valid.select("age_range"))
         updater.genders(valid.select("gender"))
     if feed == "regions":
         region_dim = updater.regions(valid.select("region_name"))
-        facts = facts.join(region_dim.select("region_id", "region_name"), "region_name", "left")
+        facts = dims.lookup_join(facts, region_dim.select("region_id", "region_name"), "region_name")
     store.append_facts(facts, table, load_id)
     rejects = normalized_rejects(rejected, source_table).withColumn("load_id", F.lit(load_id))
     store.append(rejects, "rejects")

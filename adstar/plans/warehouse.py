@@ -83,8 +83,8 @@ class InsightWarehouse:
     @cached_property
     def performance_facts(self) -> DataFrame:
         """Performance facts with the campaign key, as the fact table stores them."""
-        ids = self.campaign_dim.select("campaign_id", "campaign_name")
-        facts = self.performance.join(ids, "campaign_name", "left")
+        ids = self.campaign_dim.select("campaign_id", "campaign_name").checkpoint()
+        facts = dims.lookup_join(self.performance, ids, "campaign_name")
         return facts.select(
             "page_id", "record_pos", "entry_pos", "full_date", "campaign_id", "campaign_name", "adset_name",
             "ad_name", "indicator", "action_key", "amount_spent", "results", "cost_per_result", "impressions",
@@ -119,8 +119,8 @@ class InsightWarehouse:
 
     @cached_property
     def region_facts(self) -> DataFrame:
-        ids = self.region_dim.select("region_id", "region_name")
-        return self.regions.join(ids, "region_name", "left").select(
+        ids = self.region_dim.select("region_id", "region_name").checkpoint()
+        return dims.lookup_join(self.regions, ids, "region_name").select(
             "page_id", "full_date", "campaign_name", "region_name", "region_id", "spend", "impressions"
         )
 
