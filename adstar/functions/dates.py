@@ -92,3 +92,16 @@ def in_period(col: Column, period: tuple[_dt.date, _dt.date] | None) -> Column:
     if period is None:
         return F.lit(True)
     return col.between(F.lit(period[0]), F.lit(period[1]))
+
+
+def filter_period(df, period: tuple[_dt.date, _dt.date] | None):
+    """Keep rows whose ``full_date`` lies in an inclusive period (all rows for None).
+    Stored fact tables are partitioned by ``date_key``; when that column is present the
+    same bounds are applied to it too, so only the folders of those days are read."""
+    if period is None:
+        return df
+    out = df.where(F.col("full_date").between(F.lit(period[0]), F.lit(period[1])))
+    if "date_key" in df.columns:
+        lo, hi = (int(d.strftime("%Y%m%d")) for d in period)
+        out = out.where(F.col("date_key").between(lo, hi))
+    return out

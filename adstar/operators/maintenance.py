@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.functions.dates import date_key
+from adstar.sources.store import uniform_facts
 
 REGION_KEY = ["full_date", "campaign_name", "region_name"]
 
@@ -41,8 +42,8 @@ def dedupe_regions(store) -> None:
         F.min("region_id").alias("region_id"), F.min("campaign_id").alias("campaign_id")
     )
     out = deduped_regions(facts).join(ids, ["campaign_name", "region_name"], "left").checkpoint()
-    out = out.withColumns(
-        {"page_id": F.lit(None).cast("bigint"), "load_id": F.lit("region-dedupe"), "date_key": date_key(F.col("full_date"))}
+    out = uniform_facts(out, table).withColumns(
+        {"load_id": F.lit("region-dedupe"), "date_key": date_key(F.col("full_date"))}
     )
     (
         out.select(*[c for c in facts.columns])

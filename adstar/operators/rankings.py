@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.functions import classify as C
-from adstar.functions.dates import in_period, optional_period, trailing_period
+from adstar.functions.dates import filter_period, optional_period, trailing_period
 from adstar.functions.numbers import ratio
 from adstar.operators.dimensions import attach_campaign_attributes
 
@@ -41,7 +41,7 @@ def top_campaigns(
     """Top campaigns by spend (default: all time) with objective, totals, cpr and cpm."""
     check_limit(limit)
     agg = (
-        facts.where(in_period(F.col("full_date"), optional_period(start, end)))
+        filter_period(facts, optional_period(start, end))
         .groupBy("campaign_name")
         .agg(
             F.sum("amount_spent").cast("double").alias("total_spend"),
@@ -67,7 +67,7 @@ def top_regions(facts: DataFrame, start: DateLike = None, end: DateLike = None,
     """Top regions by spend (default: all time)."""
     check_limit(limit)
     agg = (
-        facts.where(in_period(F.col("full_date"), optional_period(start, end)))
+        filter_period(facts, optional_period(start, end))
         .groupBy("region_name")
         .agg(F.sum("spend").cast("double").alias("spend"))
     )
@@ -89,7 +89,7 @@ def ad_segment(
     goal word; channel tests overlap, so one campaign can be in both channels.
     """
     keys = ["campaign_name", "ad_name"] + (["full_date"] if by_day else [])
-    named = facts.where(in_period(F.col("full_date"), period)).where(
+    named = filter_period(facts, period).where(
         F.col("ad_name").isNotNull() & (F.col("ad_name") != "")
     )
     agg = named.groupBy(*keys).agg(

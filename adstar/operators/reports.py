@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstar.functions import classify as C
-from adstar.functions.dates import date_key, in_period, optional_period, previous_period, trailing_period
+from adstar.functions.dates import date_key, filter_period, optional_period, previous_period, trailing_period
 from adstar.functions.numbers import ratio
 from adstar.operators.dimensions import attach_campaign_attributes
 
@@ -74,7 +74,7 @@ def kpi_overview(facts: DataFrame, start: DateLike = None, end: DateLike = None)
             F.sum(F.when(flag, F.col("results"))).alias(f"{prefix}results"),
         ]
 
-    agg = facts.where(d.between(F.lit(prev[0]), F.lit(cur[1]))).agg(*sums(is_cur, "c_"), *sums(is_prev, "p_"))
+    agg = filter_period(facts, (prev[0], cur[1])).agg(*sums(is_cur, "c_"), *sums(is_prev, "p_"))
 
     def zero(c: str, t: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast(t)
@@ -110,7 +110,7 @@ def daily_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None)
     """Spend and impressions per day with facts, date ascending (default: trailing)."""
     period = trailing_period(start, end)
     return (
-        facts.where(in_period(F.col("full_date"), period))
+        filter_period(facts, period)
         .groupBy("full_date")
         .agg(F.sum("amount_spent").cast("double").alias("spend"), F.sum("impressions").cast("bigint").alias("impressions"))
         .orderBy("full_date")
@@ -127,7 +127,7 @@ def daily_trend_compare(facts: DataFrame, start: DateLike = None, end: DateLike
         d.between(F.lit(prev[0]), F.lit(prev[1])), F.lit("previous")
     )
     return (
-        facts.where(d.between(F.lit(prev[0]), F.lit(cur[1])))
+        filter_period(facts, (prev[0], cur[1]))
         .withColumn("period", label)
         .groupBy("period", "full_date")
         .agg(F.sum("amount_spent").cast("double").alias("spend"), F.sum("impressions").cast("bigint").alias("impressions"))
@@ -140,7 +140,7 @@ def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None)
     period = optional_period(start, end)
     d = F.col("full_date")
     return (
-        facts.where(in_period(d, period))
+        filter_period(facts, period)
         .groupBy(
             F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("iso_year"),
             F.weekofyear(d).cast("int").alias("iso_week"),
@@ -159,7 +159,7 @@ def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None)
 def _demographics(facts: DataFrame, keys: list[str], start: DateLike, end: DateLike) -> DataFrame:
     period = optional_period(start, end)
     return (
-        facts.where(in_period(F.col("full_date"), period))
+        filter_period(facts, period)
         .groupBy(*keys)
         .agg(F.sum("spend").cast("double").alias("spend"), F.sum("impressions").cast("bigint").alias("impressions"))
     )
@@ -190,7 +190,7 @@ def demographic_share_by_campaign(facts: DataFrame, start: DateLike = None, end:
 
 
 def _per_campaign(facts: DataFrame, period) -> DataFrame:
-    return facts.where(in_period(F.col("full_date"), period)).groupBy("campaign_name").agg(*_totals())
+    return filter_period(facts, period).groupBy("campaign_name").agg(*_totals())
 
 
 def breakdown_by_campaign(
@@ -213,7 +213,7 @@ def breakdown_by_campaign(
 def _per_campaign_exact(facts: DataFrame, period) -> DataFrame:
     """Per-campaign decimal sums, so a second roll-up stays exact."""
     return (
-        facts.where(in_period(F.col("full_date"), period))
+        filter_period(facts, period)
         .groupBy("campaign_name")
         .agg(
             F.sum("amount_spent").alias("total_spend"),
@@ -302,7 +302,7 @@ def campaign_period_growth(facts: DataFrame, start: DateLike = None, end: DateLi
     is_cur = d.between(F.lit(cur[0]), F.lit(cur[1]))
     is_prev = d.between(F.lit(prev[0]), F.lit(prev[1]))
     agg = (
-        facts.where(d.between(F.lit(prev[0]), F.lit(cur[1])))
+        filter_period(facts, (prev[0], cur[1]))
         .groupBy("campaign_name")
         .agg(
             F.coalesce(F.sum(F.when(is_cur, F.col("amount_spent"))), F.lit(0)).cast("double").alias("spend"),
@@ -440,7 +440,7 @@ def region_type_breakdown(
     time). Facts are summed per region before the dimension join."""
     period = optional_period(start, end)
     per_region = (
-        facts.where(in_period(F.col("full_date"), period))
+        filter_period(facts, period)
         .groupBy("region_name")
         .agg(F.sum("spend").alias("spend"), F.sum("impressions").alias("impressions"))
     )

@@ -166,3 +166,67 @@ def report_campaigns(wh: InsightWarehouse) -> DataFrame:
     return wh.known_campaigns.select("campaign_name", "objective", "platform")
 
 
+
+
+class StoredWarehouse(InsightWarehouse):
+    """The warehouse as the loads left it in a store: facts come from their
+    ``date_key``-partitioned tables (report periods then read only the days they
+    cover) and dimensions from the stored dimension tables."""
+
+    def __init__(self, store):
+        self.store = store
+        self.records = None
+        self.known_campaigns = store.read("dim_campaign")
+        self.known_regions = store.read("dim_region")
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
+    def _facts(self, feed: str) -> DataFrame:
+        from adstar.sources.store import FACT_TABLES
+
+        facts = self.store.read(FACT_TABLES[feed])
+        if facts is None:
+            raise ValueError(f"the store holds no {feed} facts")
+        return facts
+
+    @property
+    def performance(self) -> DataFrame:
+        return self._facts("performance")
+
+    @property
+    def demographics(self) -> DataFrame:
+        return self._facts("demographics")
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._facts("regions")
+
+    @property
+    def performance_facts(self) -> DataFrame:
+        return self.performance
+
+    @property
+    def region_facts(self) -> DataFrame:
+        return self.regions
+
+    @property
+    def campaign_dim(self) -> DataFrame:
+        return self.store.read("dim_campaign")
+
+    @property
+    def region_dim(self) -> DataFrame:
+        return self.store.read("dim_region")
+
+    @property
+    def date_dim(self) -> DataFrame:
+        return self.store.read("dim_date")
+
+    @property
+    def age_dim(self) -> DataFrame:
+        return self.store.read("dim_age_group")
+
+    @property
+    def gender_dim(self) -> DataFrame:
+        return self.store.read("dim_gender")

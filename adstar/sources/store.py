@@ -27,6 +27,47 @@ FACT_TABLES = {
 }
 
 
+# Where a fact row came from: a landed record, an export line or a posted element.
+LINEAGE_COLUMNS = {
+    "page_id": "bigint",
+    "record_pos": "int",
+    "entry_pos": "int",
+    "source_file": "string",
+    "line_no": "bigint",
+    "batch_id": "bigint",
+    "row_pos": "int",
+}
+
+# Stored columns of each fact table after the lineage columns (then load_id, created_at).
+FACT_COLUMNS = {
+    "fact_ads_performance": {
+        "full_date": "date", "campaign_id": "bigint", "campaign_name": "string", "adset_name": "string",
+        "ad_name": "string", "indicator": "string", "action_key": "string", "amount_spent": "decimal(18,4)",
+        "results": "bigint", "cost_per_result": "decimal(18,4)", "impressions": "bigint",
+    },
+    "fact_ads_demographics": {
+        "full_date": "date", "campaign_id": "bigint", "campaign_name": "string", "action_key": "string",
+        "age_range": "string", "gender": "string", "spend": "decimal(18,4)", "impressions": "bigint",
+    },
+    "fact_ads_regions": {
+        "full_date": "date", "campaign_id": "bigint", "campaign_name": "string", "region_id": "bigint",
+        "region_name": "string", "spend": "decimal(18,4)", "impressions": "bigint",
+    },
+}
+
+
+def uniform_facts(df: DataFrame, table: str) -> DataFrame:
+    """Fact rows in the table's full stored layout, absent columns as typed nulls, so
+    every file of a table has the same schema whichever load wrote it."""
+    if table not in FACT_COLUMNS:
+        return df
+    layout = {**LINEAGE_COLUMNS, **FACT_COLUMNS[table]}
+    return df.select(
+        *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in layout.items()],
+        *[c for c in df.columns if c not in layout],
+    )
+
+
 class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,7 +107,7 @@ class WarehouseStore:
         writes one file per date it holds and keeps one file open at a time."""
         if self.has_load(table, load_id):
             return False
-        rows = facts.withColumns(
+        rows = uniform_facts(facts, table).withColumns(
             {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
         ).sortWithinPartitions("date_key")
         self.append(rows, table, ["date_key"])
@@ -75,7 +116,7 @@ class WarehouseStore:
     def replace_days(self, facts: DataFrame, table: str, load_id: str) -> None:
         """Replace whole date partitions with ``facts``: every day present in ``facts``
         is overwritten, other days stay untouched (dynamic partition overwrite)."""
-        rows = facts.withColumns(
+        rows = uniform_facts(facts, table).withColumns(
             {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
         ).sortWithinPartitions("date_key")
         (
