@@ -166,9 +166,12 @@ def run_load(
     return load_id
 
 
-def loaded_facts(store: WarehouseStore, feed: str, load_id: str, key: list[str]) -> DataFrame:
+def loaded_facts(
+    store: WarehouseStore, feed: str, load_id: str, key: list[str], drop: tuple[str, ...] = ()
+) -> DataFrame:
+    """The fact rows one load wrote, keyed by their input position."""
     facts = store.read(FACT_TABLES[feed]).where(F.col("load_id") == load_id)
-    return facts.select(*key, *FACT_COLUMNS[feed])
+    return facts.select(*key, *[c for c in FACT_COLUMNS[feed] if c not in drop])
 
 
 def _store(spark: SparkSession, warehouse_dir: str | None) -> WarehouseStore:
@@ -235,7 +238,8 @@ def ingest_batches(
     store = _store(spark, warehouse_dir)
     updater = DimensionUpdater(store, src.table("known_campaigns"), src.table("known_regions"))
     load_id = run_load(store, updater, feed, "api", "feed_batches", valid, rejected)
-    return loaded_facts(store, feed, load_id, loads.BATCH_KEY)
+    # The posted-batch result keys rows by batch position and names campaigns only.
+    return loaded_facts(store, feed, load_id, loads.BATCH_KEY, drop=("campaign_id",))
 
 
 def api_performance_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -159,10 +159,455 @@ def render(sql: str, start: _dt.date | str | None = None, end: _dt.date | str |
     return sql.replace("$START", lo).replace("$END", hi)
 
 
-# Query name -> (SQL, whether its period defaults to the trailing window).
-DEFAULTS = {
-    "performance_feed": (PERFORMANCE_FEED, True),
-    "top_campaigns": (TOP_CAMPAIGNS, False),
-    "daily_trend": (DAILY_TREND, True),
-    "breakdown_by_channel": (BREAKDOWN_BY_CHANNEL, True),
-}
+
+def _fold(expr: str) -> str:
+    """Lower-case A-Z only."""
+    return f"translate({expr}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _has(expr: str, *words: str) -> str:
+    """Contains any of ``words``, ignoring the case of A-Z only."""
+    return "(" + " OR ".join(f"contains({_fold(expr)}, '{w.lower()}')" for w in words) + ")"
+
+
+def _round2(expr: str) -> str:
+    """Half-up rounding to cents of a double, through its decimal expansion."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+
+def _distinct_records(where: str) -> str:
+    return (f"SELECT * FROM insight_records WHERE {where} "
+            f"QUALIFY row_number() OVER (PARTITION BY page_id, record_pos ORDER BY landed_at) = 1")
+
+
+_CHANNEL = (f"CASE WHEN {_has('campaign_name', 'FB', 'Facebook')} THEN 'Facebook' "
+            f"WHEN {_has('campaign_name', 'IG', 'Instagram')} THEN 'Instagram' ELSE 'Other' END")
+
+
+def _breakdown_feed(breakdown: str, labels: list[str]) -> str:
+    first = "cost_per_result[1].indicator"
+    label_cols = ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in labels)
+    return f"""
+SELECT page_id, record_pos, coalesce(date_start, '') AS date, coalesce(campaign_name, '') AS campaign,
+  CASE WHEN coalesce({first}, '') = '' THEN 'Unknown' WHEN starts_with({first}, 'actions:') THEN substr({first}, 9)
+       ELSE {first} END AS action_key,
+  {label_cols},
+  CAST(round({_num('spend')}, 2) AS DECIMAL(18,4)) AS spend, CAST(trunc({_num('impressions')}) AS BIGINT) AS impressions
+FROM ({_distinct_records(f"breakdown = '{breakdown}'")}) r WHERE {_num('spend')} > 0
+"""
+
+
+# Age-and-gender feed: one row per distinct record with spend.
+DEMOGRAPHICS_FEED = _breakdown_feed("age_gender", ["age", "gender"])
+
+# Ad-level region feed: one row per distinct record with spend.
+REGION_AD_FEED = _breakdown_feed("region", ["region"])
+
+_REGION_GROUPS = f"""
+SELECT page_id, coalesce(date_start, '') AS date, coalesce(campaign_name, 'Unknown') AS campaign,
+  coalesce(region, 'Unknown') AS region, {_num('spend')} AS spend, {_num('impressions')} AS impressions
+FROM ({_distinct_records("breakdown = 'region'")}) r WHERE {_num('spend')} > 0
+"""
+
+# Region feed summed to date, campaign and region over all landed pages.
+REGION_ROLLUP_FEED = f"""
+SELECT date, campaign, region, CAST(round(sum(spend), 2) AS DECIMAL(18,4)) AS spend,
+  CAST(trunc(sum(impressions)) AS BIGINT) AS impressions
+FROM ({_REGION_GROUPS}) g GROUP BY date, campaign, region ORDER BY date, campaign, region
+"""
+
+# Largest value per record and action type, floored at 0.
+ACTION_MAX_BY_TYPE = f"""
+WITH a AS (SELECT page_id, record_pos, unnest(actions) AS a FROM ({_distinct_records('true')}) r)
+SELECT page_id, record_pos, a.action_type AS action_type, CAST(max(greatest({_num('a.value')}, 0)) AS DOUBLE) AS value
+FROM a WHERE a.action_type IS NOT NULL AND a.action_type <> '' GROUP BY page_id, record_pos, a.action_type
+"""
+
+_OBJECTIVE_OF_NAME = ("CASE WHEN contains({n}, 'Impression') THEN 'Impression' WHEN contains({n}, 'Visit') THEN 'Visit' "
+                      "WHEN contains({n}, 'Mess') THEN 'Message' ELSE 'Unknown' END")
+_PLATFORM_OF_NAME = "CASE WHEN contains(lower({n}), 'ig') OR contains(lower({n}), 'instagram') THEN 'Instagram' ELSE 'Facebook' END"
+
+# Every campaign name classified by objective (both rules), channel and platform.
+CAMPAIGN_CLASSIFICATION = f"""
+SELECT campaign_name, {_OBJECTIVE_OF_NAME.format(n='campaign_name')} AS objective_api,
+  CASE WHEN contains(lower(campaign_name), 'impression') THEN 'Impression' WHEN contains(lower(campaign_name), 'visit') THEN 'Visit'
+       WHEN contains(lower(campaign_name), 'mess') THEN 'Message' ELSE 'Unknown' END AS objective_csv,
+  {_CHANNEL} AS channel, {_PLATFORM_OF_NAME.format(n='campaign_name')} AS platform
+FROM (SELECT DISTINCT campaign_name FROM insight_records WHERE campaign_name IS NOT NULL) c
+"""
+
+# Product line of every named ad: the lowest-order rule whose keyword it contains.
+AD_PRODUCT_LINES = """
+WITH ads AS (SELECT DISTINCT ad_name FROM insight_records WHERE ad_name IS NOT NULL AND ad_name <> '')
+SELECT ads.ad_name, coalesce(arg_min(r.product_line, r.rule_order), 'Mix Product') AS product_line
+FROM ads LEFT JOIN product_rules r ON contains(upper(ads.ad_name), r.keyword) GROUP BY ads.ad_name
+"""
+
+# Demographic facts of the insight load.
+DEMOGRAPHIC_FACTS = f"""
+SELECT page_id, record_pos, {_feed_date('date')} AS full_date, campaign AS campaign_name, nullif(action_key, '') AS action_key,
+  CASE WHEN age = '' THEN '13-17' ELSE age END AS age_range,
+  CASE WHEN gender = '' THEN 'unknown' ELSE lower(gender) END AS gender, spend, impressions
+FROM ({DEMOGRAPHICS_FEED}) f WHERE {_feed_date('date')} IS NOT NULL AND campaign <> ''
+"""
+
+_REGION_VALID = f"""
+SELECT page_id, {_feed_date('date')} AS full_date, campaign AS campaign_name, region AS region_name,
+  CAST(round(sum(spend), 2) AS DECIMAL(18,4)) AS spend, CAST(trunc(sum(impressions)) AS BIGINT) AS impressions
+FROM ({_REGION_GROUPS}) g
+WHERE {_feed_date('date')} IS NOT NULL AND campaign <> '' AND region <> ''
+GROUP BY page_id, date, campaign, region
+"""
+
+# Region dimension: known regions plus new names of the region load, numbered in name order.
+DIM_REGION = f"""
+WITH new AS (
+  SELECT DISTINCT region_name FROM ({_REGION_VALID}) v
+  WHERE region_name NOT IN (SELECT region_name FROM known_regions)
+)
+SELECT region_id, region_name, region_type FROM known_regions
+UNION ALL
+SELECT CAST((SELECT max(region_id) FROM known_regions) + row_number() OVER (ORDER BY region_name) AS BIGINT),
+  region_name, CASE WHEN contains(region_name, 'City') THEN 'City' ELSE 'Province' END FROM new
+"""
+
+# Region facts of the insight load: per landed page, date, campaign and region.
+REGION_FACTS = f"""
+SELECT v.page_id, v.full_date, v.campaign_name, v.region_name, d.region_id, v.spend, v.impressions
+FROM ({_REGION_VALID}) v LEFT JOIN ({DIM_REGION}) d ON d.region_name = v.region_name
+"""
+
+_PERF_NEW_IDS = f"""
+SELECT campaign_name, CAST((SELECT max(campaign_id) FROM known_campaigns) + row_number() OVER (ORDER BY campaign_name) AS BIGINT) AS campaign_id
+FROM (SELECT DISTINCT campaign_name FROM ({PERFORMANCE_FACTS}) f
+      WHERE campaign_name NOT IN (SELECT campaign_name FROM known_campaigns)) n
+"""
+
+# Performance facts of the insight load with campaign keys (new names numbered after the known ones).
+PERFORMANCE_LOAD = f"""
+SELECT f.page_id, f.record_pos, f.entry_pos, f.full_date, coalesce(k.campaign_id, n.campaign_id) AS campaign_id,
+  f.campaign_name, f.adset_name, f.ad_name, f.indicator, f.action_key, f.amount_spent, f.results, f.cost_per_result, f.impressions
+FROM ({PERFORMANCE_FACTS}) f LEFT JOIN known_campaigns k ON k.campaign_name = f.campaign_name
+LEFT JOIN ({_PERF_NEW_IDS}) n ON n.campaign_name = f.campaign_name
+"""
+
+_ALL_DATES = f"""
+SELECT full_date FROM ({PERFORMANCE_FACTS}) a UNION SELECT full_date FROM ({DEMOGRAPHIC_FACTS}) b
+UNION SELECT full_date FROM ({_REGION_VALID}) c
+"""
+
+# Sparse date dimension over the dates of the three insight loads.
+DIM_DATE = f"""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+  CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+  CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(day(d) AS INTEGER) AS day_of_month,
+  CAST(isodow(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+  CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM (SELECT DISTINCT full_date AS d FROM ({_ALL_DATES}) x) y
+"""
+
+
+def _seeded_dim(id_col: str, name_col: str, seeds: list[str]) -> str:
+    values = ", ".join(f"({i + 1}, '{v}')" for i, v in enumerate(seeds))
+    return f"""
+WITH seeds({id_col}, {name_col}) AS (VALUES {values}),
+new AS (SELECT DISTINCT {name_col} FROM ({DEMOGRAPHIC_FACTS}) f WHERE {name_col} NOT IN (SELECT {name_col} FROM seeds))
+SELECT CAST({id_col} AS BIGINT) AS {id_col}, {name_col} FROM seeds
+UNION ALL SELECT CAST({len(seeds)} + row_number() OVER (ORDER BY {name_col}) AS BIGINT), {name_col} FROM new
+"""
+
+
+# Age dimension: seven seeded bands plus new labels of the demographics load.
+DIM_AGE_GROUP = _seeded_dim("age_id", "age_range", ["13-17", "18-24", "25-34", "35-44", "45-54", "55-64", "65+"])
+
+# Gender dimension: three seeded values plus new labels of the demographics load.
+DIM_GENDER = _seeded_dim("gender_id", "gender", ["female", "male", "unknown"])
+
+
+def _ratio(num: str, den: str, scale: str = "") -> str:
+    return f"CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE){scale} / {den} END"
+
+
+_PERF_IN_PERIOD = f"SELECT * FROM ({PERFORMANCE_FACTS}) f WHERE full_date BETWEEN $START AND $END"
+_DEMO_IN_PERIOD = f"SELECT * FROM ({DEMOGRAPHIC_FACTS}) f WHERE full_date BETWEEN $START AND $END"
+_REGION_IN_PERIOD = f"SELECT * FROM ({REGION_FACTS}) f WHERE full_date BETWEEN $START AND $END"
+
+# A campaign's objective and platform: the stored ones when known, else from its name.
+_ATTRS = f"""
+SELECT n.campaign_name,
+  CASE WHEN k.campaign_name IS NOT NULL THEN k.objective ELSE {_OBJECTIVE_OF_NAME.format(n='n.campaign_name')} END AS objective,
+  CASE WHEN k.campaign_name IS NOT NULL THEN k.platform ELSE {_PLATFORM_OF_NAME.format(n='n.campaign_name')} END AS platform
+FROM (SELECT DISTINCT campaign_name FROM ({PERFORMANCE_FACTS}) f) n LEFT JOIN known_campaigns k ON k.campaign_name = n.campaign_name
+"""
+
+
+def _demo_report(keys: str, order: bool) -> str:
+    return (f"SELECT {keys}, CAST(sum(spend) AS DOUBLE) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions "
+            f"FROM ({_DEMO_IN_PERIOD}) f GROUP BY {keys}" + (f" ORDER BY {keys}" if order else ""))
+
+
+# Spend and impressions by age label / gender / both (default: all dates).
+DEMOGRAPHICS_BY_AGE = _demo_report("age_range", True)
+DEMOGRAPHICS_BY_GENDER = _demo_report("gender", False)
+DEMOGRAPHICS_BY_AGE_GENDER = _demo_report("age_range, gender", True)
+
+# Each campaign's demographic spend split with its share of the campaign's total.
+DEMOGRAPHIC_SHARE_BY_CAMPAIGN = f"""
+WITH g AS (SELECT campaign_name, age_range, gender, sum(spend) AS s, sum(impressions) AS i
+           FROM ({_DEMO_IN_PERIOD}) f GROUP BY campaign_name, age_range, gender),
+t AS (SELECT campaign_name, sum(CAST(s AS DOUBLE)) AS total FROM g GROUP BY campaign_name)
+SELECT g.campaign_name, age_range, gender, CAST(s AS DOUBLE) AS spend, CAST(i AS BIGINT) AS impressions,
+  CASE WHEN total <> 0 THEN {_round2('CAST(s AS DOUBLE) * 100.0 / total')} END AS spend_pct
+FROM g JOIN t ON t.campaign_name = g.campaign_name
+"""
+
+# Spend by age and gender with the share of all demographic spend.
+DEMOGRAPHICS_SUMMARY_VIEW = f"""
+WITH g AS (SELECT age_range, gender, sum(spend) AS s, sum(impressions) AS i FROM ({DEMOGRAPHIC_FACTS}) f GROUP BY age_range, gender),
+t AS (SELECT sum(s) AS total FROM g)
+SELECT age_range, gender, CAST(s AS DOUBLE) AS total_spend, CAST(i AS BIGINT) AS total_impressions,
+  CASE WHEN total <> 0 THEN {_round2('CAST(s AS DOUBLE) * 100.0 / CAST(total AS DOUBLE)')} END AS spend_pct
+FROM g, t ORDER BY age_range, gender
+"""
+
+# Spend by region with the share of all region spend.
+REGION_SUMMARY_VIEW = f"""
+WITH g AS (SELECT region_name, sum(spend) AS s, sum(impressions) AS i FROM ({REGION_FACTS}) f GROUP BY region_name),
+t AS (SELECT sum(s) AS total FROM g)
+SELECT region_name, CAST(s AS DOUBLE) AS total_spend, CAST(i AS BIGINT) AS total_impressions,
+  CASE WHEN total <> 0 THEN {_round2('CAST(s AS DOUBLE) * 100.0 / CAST(total AS DOUBLE)')} END AS spend_pct
+FROM g, t ORDER BY total_spend DESC, region_name
+"""
+
+# Top regions by spend (limit 10).
+TOP_REGIONS = f"""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, region_name) AS INTEGER) AS rank, region_name, spend
+FROM (SELECT region_name, CAST(sum(spend) AS DOUBLE) AS spend FROM ({_REGION_IN_PERIOD}) f GROUP BY region_name) g
+ORDER BY spend DESC, region_name LIMIT 10
+"""
+
+# Spend, impressions, region count and share per region type.
+REGION_TYPE_BREAKDOWN = f"""
+WITH r AS (SELECT region_name, sum(spend) AS s, sum(impressions) AS i FROM ({_REGION_IN_PERIOD}) f GROUP BY region_name),
+g AS (SELECT coalesce(k.region_type, CASE WHEN contains(r.region_name, 'City') THEN 'City' ELSE 'Province' END) AS region_type,
+        sum(s) AS s, sum(i) AS i, count(*) AS n
+      FROM r LEFT JOIN known_regions k ON k.region_name = r.region_name GROUP BY 1),
+t AS (SELECT sum(s) AS total FROM g)
+SELECT region_type, CAST(s AS DOUBLE) AS spend, CAST(i AS BIGINT) AS impressions, CAST(n AS BIGINT) AS regions,
+  CASE WHEN total <> 0 THEN {_round2('CAST(s AS DOUBLE) * 100.0 / CAST(total AS DOUBLE)')} END AS spend_pct
+FROM g, t
+"""
+
+# Totals and ratios per ISO week.
+WEEKLY_TREND = f"""
+SELECT CAST(isoyear(full_date) AS INTEGER) AS iso_year, CAST(weekofyear(full_date) AS INTEGER) AS iso_week,
+  CAST(full_date - CAST(isodow(full_date) - 1 AS INTEGER) AS DATE) AS week_start,
+  CAST(sum(amount_spent) AS DOUBLE) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(sum(results) AS BIGINT) AS results,
+  {_ratio('sum(amount_spent)', 'sum(results)')} AS cpr, {_ratio('sum(amount_spent)', 'sum(impressions)', ' * 1000')} AS cpm
+FROM ({_PERF_IN_PERIOD}) f GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+
+def _by_attr(attr: str, names: tuple[str, str, str], ratios: tuple[bool, bool], order: str = "") -> str:
+    spend, imps, res = names
+    cols = [f"CAST(sum(amount_spent) AS DOUBLE) AS {spend}", f"CAST(sum(impressions) AS BIGINT) AS {imps}",
+            f"CAST(sum(results) AS BIGINT) AS {res}"]
+    if ratios[0]:
+        cols.append(f"{_ratio('sum(amount_spent)', 'sum(results)')} AS cpr")
+    if ratios[1]:
+        cols.append(f"{_ratio('sum(amount_spent)', 'sum(impressions)', ' * 1000')} AS cpm")
+    return (f"SELECT a.{attr}, {', '.join(cols)} FROM ({_PERF_IN_PERIOD}) f "
+            f"JOIN ({_ATTRS}) a ON a.campaign_name = f.campaign_name GROUP BY a.{attr} {order}")
+
+
+# Spend, impressions, results, cpr and cpm per objective / platform (default: all dates).
+OBJECTIVE_SUMMARY = _by_attr("objective", ("spend", "impressions", "results"), (True, True))
+PLATFORM_SUMMARY = _by_attr("platform", ("spend", "impressions", "results"), (True, False))
+
+# Totals per objective over a period, spend descending.
+BREAKDOWN_BY_OBJECTIVE = _by_attr(
+    "objective", ("total_spend", "total_impressions", "total_results"), (True, True), "ORDER BY total_spend DESC, objective"
+)
+
+# Per campaign totals with objective and channel, spend descending.
+BREAKDOWN_BY_CAMPAIGN = f"""
+SELECT f.campaign_name, a.objective, {_CHANNEL.replace('campaign_name', 'f.campaign_name')} AS channel,
+  CAST(sum(amount_spent) AS DOUBLE) AS total_spend, CAST(sum(impressions) AS BIGINT) AS total_impressions,
+  CAST(sum(results) AS BIGINT) AS total_results,
+  {_ratio('sum(amount_spent)', 'sum(results)')} AS cpr, {_ratio('sum(amount_spent)', 'sum(impressions)', ' * 1000')} AS cpm
+FROM ({_PERF_IN_PERIOD}) f JOIN ({_ATTRS}) a ON a.campaign_name = f.campaign_name
+GROUP BY f.campaign_name, a.objective ORDER BY total_spend DESC, f.campaign_name
+"""
+
+# Totals for every channel and objective pair.
+CHANNEL_OBJECTIVE_GRID = f"""
+SELECT {_CHANNEL.replace('campaign_name', 'f.campaign_name')} AS channel, a.objective,
+  CAST(sum(amount_spent) AS DOUBLE) AS total_spend, CAST(sum(impressions) AS BIGINT) AS total_impressions,
+  CAST(sum(results) AS BIGINT) AS total_results,
+  {_ratio('sum(amount_spent)', 'sum(results)')} AS cpr, {_ratio('sum(amount_spent)', 'sum(impressions)', ' * 1000')} AS cpm
+FROM ({_PERF_IN_PERIOD}) f JOIN ({_ATTRS}) a ON a.campaign_name = f.campaign_name GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+# Daily campaign spend of the three fact tables side by side.
+FACT_SPEND_RECONCILIATION = f"""
+WITH u AS (
+  SELECT full_date, campaign_name, amount_spent AS p, NULL AS d, NULL AS r FROM ({PERFORMANCE_FACTS}) a
+  WHERE coalesce(entry_pos, 0) = 0
+  UNION ALL SELECT full_date, campaign_name, NULL, spend, NULL FROM ({DEMOGRAPHIC_FACTS}) b
+  UNION ALL SELECT full_date, campaign_name, NULL, NULL, spend FROM ({REGION_FACTS}) c
+), g AS (
+  SELECT full_date, campaign_name, CAST(coalesce(sum(p), 0) AS DOUBLE) AS perf_spend,
+    CAST(coalesce(sum(d), 0) AS DOUBLE) AS demo_spend, CAST(coalesce(sum(r), 0) AS DOUBLE) AS region_spend
+  FROM u GROUP BY full_date, campaign_name
+)
+SELECT *, greatest(perf_spend, demo_spend, region_spend) - least(perf_spend, demo_spend, region_spend) AS max_gap FROM g
+"""
+
+_DAILY_SUMMARY = f"""
+SELECT full_date, sum(amount_spent) AS s, sum(impressions) AS i, sum(results) AS r FROM ({PERFORMANCE_FACTS}) f GROUP BY full_date
+"""
+
+# Every known date with zero-filled daily figures, newest first.
+DAILY_OVERVIEW_VIEW = f"""
+SELECT d.full_date, strftime(d.full_date, '%A') AS day_name, CAST(coalesce(s, 0) AS DOUBLE) AS spend,
+  CAST(coalesce(i, 0) AS BIGINT) AS impressions, CAST(coalesce(r, 0) AS BIGINT) AS results,
+  coalesce({_ratio('s', 'i', ' * 1000')}, 0) AS cpm, coalesce({_ratio('s', 'r')}, 0) AS cpr
+FROM (SELECT DISTINCT full_date FROM ({_ALL_DATES}) x) d LEFT JOIN ({_DAILY_SUMMARY}) s ON s.full_date = d.full_date
+ORDER BY d.full_date DESC
+"""
+
+_ALL_CAMPAIGN_NAMES = f"""
+SELECT campaign_name FROM ({PERFORMANCE_FACTS}) a UNION SELECT campaign_name FROM ({DEMOGRAPHIC_FACTS}) b
+UNION SELECT campaign_name FROM ({_REGION_VALID}) c
+"""
+
+# Every campaign of the merged dimension with all-time totals and rounded ratios.
+CAMPAIGN_PERFORMANCE_VIEW = f"""
+WITH dim AS (
+  SELECT campaign_name, objective FROM known_campaigns
+  UNION ALL SELECT campaign_name, {_OBJECTIVE_OF_NAME.format(n='campaign_name')} FROM ({_ALL_CAMPAIGN_NAMES}) n
+  WHERE campaign_name NOT IN (SELECT campaign_name FROM known_campaigns)
+), t AS (
+  SELECT campaign_name, sum(amount_spent) AS s, sum(impressions) AS i, sum(results) AS r FROM ({PERFORMANCE_FACTS}) f
+  GROUP BY campaign_name
+)
+SELECT dim.campaign_name, dim.objective, CAST(s AS DOUBLE) AS total_spend, CAST(i AS BIGINT) AS total_impressions,
+  CAST(r AS BIGINT) AS total_results,
+  CASE WHEN r > 0 THEN {_round2('CAST(s AS DOUBLE) / CAST(r AS DOUBLE)')} ELSE 0 END AS avg_cpr,
+  CASE WHEN i > 0 THEN {_round2('CAST(s AS DOUBLE) * 1000 / CAST(i AS DOUBLE)')} ELSE 0 END AS cpm
+FROM dim LEFT JOIN t ON t.campaign_name = dim.campaign_name
+"""
+
+
+def _segment(goal: str, channel: str | None) -> str:
+    word = {"Message": "Mess", "Impression": "Impression", "Visit": "Visit"}[goal]
+    cond = f"(coalesce(a.objective = '{goal}', false) OR {_has('f.campaign_name', word)})"
+    if channel == "Facebook":
+        cond += f" AND {_has('f.campaign_name', 'FB', 'Facebook')}"
+    elif channel == "Instagram":
+        cond += f" AND {_has('f.campaign_name', 'IG', 'Instagram')}"
+    return (f"SELECT f.* FROM ({_PERF_IN_PERIOD}) f JOIN ({_ATTRS}) a ON a.campaign_name = f.campaign_name "
+            f"WHERE f.ad_name IS NOT NULL AND f.ad_name <> '' AND {cond}")
+
+
+def _top_ads(goal: str, channel: str | None) -> str:
+    measure = "impressions" if goal == "Impression" else "results"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total_{measure} DESC, ad_name) AS INTEGER) AS rank, ad_name, campaign_name,
+  total_{measure}, total_spend
+FROM (SELECT ad_name, min(campaign_name) AS campaign_name, CAST(sum({measure}) AS BIGINT) AS total_{measure},
+        CAST(sum(amount_spent) AS DOUBLE) AS total_spend FROM ({_segment(goal, channel)}) s GROUP BY ad_name) g
+ORDER BY total_{measure} DESC, ad_name LIMIT 3
+"""
+
+
+TOP_ADS_MESSAGES_FB = _top_ads("Message", "Facebook")
+TOP_ADS_MESSAGES_IG = _top_ads("Message", "Instagram")
+TOP_ADS_IMPRESSIONS = _top_ads("Impression", None)
+TOP_ADS_VISITS = _top_ads("Visit", None)
+
+_LINE = ("coalesce((SELECT arg_min(r.product_line, r.rule_order) FROM product_rules r "
+         "WHERE contains(upper(s.ad_name), r.keyword)), 'Mix Product')")
+
+
+def _top_products(goal: str) -> str:
+    measure = "impressions" if goal == "Impression" else "results"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, product_line) AS INTEGER) AS rank, product_line, total, spend
+FROM (SELECT {_LINE} AS product_line, CAST(sum({measure}) AS BIGINT) AS total, CAST(sum(amount_spent) AS DOUBLE) AS spend
+      FROM ({_segment(goal, None)}) s GROUP BY 1) g
+ORDER BY total DESC, product_line LIMIT 5
+"""
+
+
+TOP_PRODUCTS_MESSAGES = _top_products("Message")
+TOP_PRODUCTS_IMPRESSIONS = _top_products("Impression")
+TOP_PRODUCTS_VISITS = _top_products("Visit")
+
+
+def _product_daily(channel: str) -> str:
+    return f"""
+WITH d AS (SELECT {_LINE} AS product_line, full_date, sum(results) AS results FROM ({_segment('Message', channel)}) s GROUP BY 1, 2),
+top AS (SELECT product_line, CAST(row_number() OVER (ORDER BY sum(results) DESC, product_line) AS INTEGER) AS rank
+        FROM d GROUP BY product_line ORDER BY sum(results) DESC, product_line LIMIT 5),
+axis AS (SELECT DISTINCT full_date FROM d WHERE product_line IN (SELECT product_line FROM top))
+SELECT top.product_line, top.rank, axis.full_date, CAST(coalesce(d.results, 0) AS BIGINT) AS results
+FROM top CROSS JOIN axis LEFT JOIN d ON d.product_line = top.product_line AND d.full_date = axis.full_date
+ORDER BY top.rank, axis.full_date
+"""
+
+
+PRODUCT_DAILY_FB = _product_daily("Facebook")
+PRODUCT_DAILY_IG = _product_daily("Instagram")
+
+# Daily spend of the period and of the period before it.
+DAILY_TREND_COMPARE = f"""
+SELECT CASE WHEN full_date BETWEEN $START AND $END THEN 'current' ELSE 'previous' END AS period, full_date,
+  CAST(sum(amount_spent) AS DOUBLE) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions
+FROM ({PERFORMANCE_FACTS}) f
+WHERE full_date BETWEEN $START - CAST(($END - $START) + 1 AS INTEGER) AND $END
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+# Per campaign spend and results of the period and of the period before it.
+CAMPAIGN_PERIOD_GROWTH = f"""
+WITH g AS (
+  SELECT campaign_name,
+    CAST(coalesce(sum(amount_spent) FILTER (WHERE full_date BETWEEN $START AND $END), 0) AS DOUBLE) AS spend,
+    CAST(coalesce(sum(amount_spent) FILTER (WHERE full_date < $START), 0) AS DOUBLE) AS prev_spend,
+    CAST(coalesce(sum(results) FILTER (WHERE full_date BETWEEN $START AND $END), 0) AS BIGINT) AS results,
+    CAST(coalesce(sum(results) FILTER (WHERE full_date < $START), 0) AS BIGINT) AS prev_results
+  FROM ({PERFORMANCE_FACTS}) f WHERE full_date BETWEEN $START - CAST(($END - $START) + 1 AS INTEGER) AND $END GROUP BY campaign_name
+)
+SELECT campaign_name, spend, prev_spend,
+  CASE WHEN prev_spend = 0 THEN 100.0 ELSE (spend - prev_spend) / prev_spend * 100 END AS growth_spend,
+  results, prev_results,
+  CASE WHEN prev_results = 0 THEN 100.0 ELSE (CAST(results AS DOUBLE) - prev_results) / prev_results * 100 END AS growth_results
+FROM g
+"""
+
+# Headline KPIs of the period with growth against the period before it.
+KPI_OVERVIEW = f"""
+WITH p AS (
+  SELECT
+    CAST(coalesce(sum(amount_spent) FILTER (WHERE full_date BETWEEN $START AND $END), 0) AS DOUBLE) AS cs,
+    CAST(coalesce(sum(impressions) FILTER (WHERE full_date BETWEEN $START AND $END), 0) AS BIGINT) AS ci,
+    CAST(coalesce(sum(results) FILTER (WHERE full_date BETWEEN $START AND $END), 0) AS BIGINT) AS cr,
+    CAST(coalesce(sum(amount_spent) FILTER (WHERE full_date < $START), 0) AS DOUBLE) AS ps,
+    CAST(coalesce(sum(impressions) FILTER (WHERE full_date < $START), 0) AS BIGINT) AS pi,
+    CAST(coalesce(sum(results) FILTER (WHERE full_date < $START), 0) AS BIGINT) AS pr
+  FROM ({PERFORMANCE_FACTS}) f WHERE full_date BETWEEN $START - CAST(($END - $START) + 1 AS INTEGER) AND $END
+), m AS (
+  SELECT *, CASE WHEN ci <> 0 THEN cs * 1000 / ci ELSE 0 END AS ccpm, CASE WHEN pi <> 0 THEN ps * 1000 / pi ELSE 0 END AS pcpm
+  FROM p
+)
+SELECT cs AS total_spend, ci AS total_impressions, cr AS total_results, ccpm AS avg_cpm,
+  CASE WHEN cr <> 0 THEN cs / cr ELSE 0 END AS avg_cpr,
+  CASE WHEN ps = 0 THEN 100.0 ELSE (cs - ps) / ps * 100 END AS growth_spend,
+  CASE WHEN pi = 0 THEN 100.0 ELSE (CAST(ci AS DOUBLE) - pi) / pi * 100 END AS growth_impressions,
+  CASE WHEN pr = 0 THEN 100.0 ELSE (CAST(cr AS DOUBLE) - pr) / pr * 100 END AS growth_results,
+  CASE WHEN pcpm = 0 THEN 100.0 ELSE (ccpm - pcpm) / pcpm * 100 END AS growth_cpm,
+  CAST($START - CAST(($END - $START) + 1 AS INTEGER) AS DATE) AS previous_start, CAST($START - CAST(1 AS INTEGER) AS DATE) AS previous_end
+FROM m
+"""
