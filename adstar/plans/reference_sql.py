@@ -147,13 +147,15 @@ FROM f GROUP BY channel ORDER BY total_spend DESC
 
 
 
-def render(sql: str, start: _dt.date | str | None = None, end: _dt.date | str | None = None, trailing: bool = True) -> str:
+def render(
+    sql: str, start: _dt.date | str | None = None, end: _dt.date | str | None = None, trailing: bool | None = True
+) -> str:
     """Fill in a period. Without bounds: the trailing 31 days when ``trailing``, else
     all time."""
     if start is not None and end is not None:
         lo, hi = f"DATE '{start}'", f"DATE '{end}'"
     elif trailing:
-        lo, hi = "(current_date - INTERVAL 30 DAY)", "current_date"
+        lo, hi = "CAST(current_date - INTERVAL 30 DAY AS DATE)", "current_date"
     else:
         lo, hi = "DATE '0001-01-01'", "DATE '9999-12-31'"
     return sql.replace("$START", lo).replace("$END", hi)
@@ -611,3 +613,288 @@ SELECT cs AS total_spend, ci AS total_impressions, cr AS total_results, ccpm AS
   CAST($START - CAST(($END - $START) + 1 AS INTEGER) AS DATE) AS previous_start, CAST($START - CAST(1 AS INTEGER) AS DATE) AS previous_end
 FROM m
 """
+
+
+# Every posted body judged: JSON array accepted, other JSON 'not_array', else 'malformed'.
+FEED_BATCH_VALIDATION = """
+SELECT batch_id, feed, coalesce(kind = 'ARRAY', false) AS accepted,
+  CASE WHEN kind IS NULL THEN 'malformed' WHEN kind <> 'ARRAY' THEN 'not_array' END AS reason,
+  CASE WHEN kind = 'ARRAY' THEN CAST(json_array_length(body) AS INTEGER) END AS row_count
+FROM (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) END AS kind FROM feed_batches) b
+"""
+
+# Every distinct record the insight loads refuse, with the first reason.
+INSIGHT_QUARANTINE = f"""
+SELECT page_id, record_pos, breakdown, reason FROM (
+  SELECT page_id, record_pos, breakdown,
+    CASE WHEN NOT ({_num('spend')} > 0) THEN 'no_spend'
+         WHEN {_feed_date("CASE WHEN breakdown = 'none' THEN coalesce(date_start, date) ELSE date_start END")} IS NULL THEN 'bad_date'
+         WHEN campaign_name = '' OR (campaign_name IS NULL AND breakdown <> 'region') THEN 'no_campaign'
+         WHEN breakdown = 'region' AND region = '' THEN 'no_region' END AS reason
+  FROM ({_distinct_records('true')}) r
+) x WHERE reason IS NOT NULL
+"""
+
+_ISO_DAY = ("CASE WHEN regexp_full_match(coalesce(date_start, date), '\\d{4}-\\d{2}-\\d{2}') "
+            "THEN TRY_CAST(try_strptime(coalesce(date_start, date), '%Y-%m-%d') AS DATE) END")
+
+# Per landed page: records, first and last day, landing time and lag at UTC+7.
+LANDING_LAG_REPORT = f"""
+SELECT page_id, any_value(breakdown) AS breakdown, CAST(count(*) AS BIGINT) AS records, min(day) AS first_day,
+  max(day) AS last_day, max(landed_at) AS landed_at,
+  CAST(CAST(max(landed_at) AT TIME ZONE 'UTC' + INTERVAL 7 HOUR AS DATE) - max(day) AS INTEGER) AS lag_days
+FROM (SELECT page_id, breakdown, landed_at, {_ISO_DAY} AS day FROM ({_distinct_records('true')}) r) x
+GROUP BY page_id
+"""
+
+# Pages whose set of record identities equals an earlier-landed page's.
+RELANDED_PAGES = f"""
+WITH r AS ({_distinct_records('true')}),
+p AS (
+  SELECT page_id, max(landed_at) AS landed_at, sum({_num('spend')}) AS spend,
+    list_sort(list(struct_pack(record_pos := record_pos, breakdown := breakdown, date_start := date_start, date := date,
+      campaign_name := campaign_name, adset_name := adset_name, ad_name := ad_name, ad_id := ad_id, age := age,
+      gender := gender, region := region))) AS ids
+  FROM r GROUP BY page_id
+),
+o AS (SELECT b.page_id, a.page_id AS original_page_id, b.landed_at, a.landed_at AS original_landed_at,
+        b.spend - a.spend AS change,
+        row_number() OVER (PARTITION BY b.page_id ORDER BY a.landed_at, a.page_id) AS k
+      FROM p b JOIN p a ON a.ids = b.ids AND a.landed_at < b.landed_at)
+SELECT page_id, original_page_id, landed_at, original_landed_at,
+  CAST(floor(epoch_us(landed_at) - epoch_us(original_landed_at)) // 86400000000 AS INTEGER) AS lag_days,
+  CAST(change AS DOUBLE) AS spend_change
+FROM o WHERE k = 1
+"""
+
+
+def _trim(expr: str) -> str:
+    return f"regexp_replace(coalesce({expr}, ''), '^\\s+|\\s+$', '', 'g')"
+
+
+def _xnum(expr: str) -> str:
+    """Export number: trim, drop '.', ',' -> '.', read; blank or junk is 0."""
+    return f"coalesce(TRY_CAST(replace(replace({_trim(expr)}, '.', ''), ',', '.') AS DECIMAL(28,8)), 0)"
+
+
+def _export_rows(table: str) -> str:
+    day = _feed_date("coalesce(date, '')")
+    return f"SELECT *, {day} AS full_date FROM (SELECT DISTINCT * FROM {table}) r"
+
+
+def _export_valid(table: str) -> str:
+    return f"SELECT * FROM ({_export_rows(table)}) x WHERE full_date IS NOT NULL AND {_trim('campaign')} <> ''"
+
+
+def _new_ids(names_sql: str, key: str, id_col: str, known: str) -> str:
+    return (f"SELECT {key}, CAST((SELECT max({id_col}) FROM {known}) + row_number() OVER (ORDER BY {key}) AS BIGINT) AS {id_col} "
+            f"FROM (SELECT DISTINCT {key} FROM ({names_sql}) n WHERE {key} NOT IN (SELECT {key} FROM {known})) m")
+
+
+_PERF_CSV = f"""
+SELECT source_file, line_no, full_date, {_trim('campaign')} AS campaign_name, {_trim('ad_set')} AS adset_name,
+  {_trim('ad')} AS ad_name, {_trim('indicator')} AS indicator, {_trim('action_key')} AS action_key,
+  CAST({_xnum('amount_spent')} AS DECIMAL(18,4)) AS amount_spent, CAST(trunc({_xnum('results')}) AS BIGINT) AS results,
+  CAST({_xnum('cost_per_result')} AS DECIMAL(18,4)) AS cost_per_result, CAST(trunc({_xnum('impressions')}) AS BIGINT) AS impressions
+FROM ({_export_valid('perf_csv_rows')}) v
+"""
+
+# Spreadsheet performance import: cleaned export rows with campaign keys.
+CSV_PERFORMANCE_IMPORT = f"""
+SELECT f.source_file, f.line_no, f.full_date, coalesce(k.campaign_id, n.campaign_id) AS campaign_id, f.campaign_name,
+  f.adset_name, f.ad_name, f.indicator, f.action_key, f.amount_spent, f.results, f.cost_per_result, f.impressions
+FROM ({_PERF_CSV}) f LEFT JOIN known_campaigns k ON k.campaign_name = f.campaign_name
+LEFT JOIN ({_new_ids(_PERF_CSV, 'campaign_name', 'campaign_id', 'known_campaigns')}) n ON n.campaign_name = f.campaign_name
+"""
+
+# Spreadsheet age-and-gender import.
+CSV_DEMOGRAPHICS_IMPORT = f"""
+SELECT source_file, line_no, full_date, {_trim('campaign')} AS campaign_name, {_trim('action_key')} AS action_key,
+  {_trim('age')} AS age_range, lower({_trim('gender')}) AS gender, CAST({_xnum('spend')} AS DECIMAL(18,4)) AS spend,
+  CAST(trunc({_xnum('impressions')}) AS BIGINT) AS impressions
+FROM ({_export_valid('demo_csv_rows')}) v
+"""
+
+_REGION_CSV = f"""
+SELECT source_file, line_no, full_date, {_trim('campaign')} AS campaign_name, {_trim('region')} AS region_name,
+  CAST({_xnum('spend')} AS DECIMAL(18,4)) AS spend, CAST(trunc({_xnum('impressions')}) AS BIGINT) AS impressions
+FROM ({_export_valid('region_csv_rows')}) v
+"""
+
+# Spreadsheet region import with region keys.
+CSV_REGIONS_IMPORT = f"""
+SELECT f.source_file, f.line_no, f.full_date, f.campaign_name, f.region_name, coalesce(k.region_id, n.region_id) AS region_id,
+  f.spend, f.impressions
+FROM ({_REGION_CSV}) f LEFT JOIN known_regions k ON k.region_name = f.region_name
+LEFT JOIN ({_new_ids(_REGION_CSV, 'region_name', 'region_id', 'known_regions')}) n ON n.region_name = f.region_name
+"""
+
+_ELEMENTS = """
+SELECT batch_id, feed, CAST(i AS INTEGER) AS row_pos, json_extract(body, '$[' || i || ']') AS el
+FROM (SELECT batch_id, feed, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+      FROM (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) END AS kind FROM feed_batches) v
+      WHERE kind = 'ARRAY') b
+"""
+
+
+def _jtext(key: str) -> str:
+    return f"json_extract_string(el, '$.{key}')"
+
+
+def _jtype(key: str) -> str:
+    return f"json_type(el, '$.{key}')"
+
+
+def _jlabel(key: str) -> str:
+    return f"nullif({_jtext(key)}, '')"
+
+
+def _jmoney(key: str) -> str:
+    text = f"regexp_replace(replace({_jtext(key)}, '.', ''), ',', '.')"
+    lead = f"regexp_extract({text}, '^\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)', 1)"
+    return (f"CAST(coalesce(CASE WHEN {_jtype(key)} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN TRY_CAST({_jtext(key)} AS DECIMAL(28,8)) "
+            f"WHEN {_jtype(key)} = 'VARCHAR' AND {lead} <> '' THEN TRY_CAST({lead} AS DECIMAL(28,8)) END, 0) AS DECIMAL(18,4))")
+
+
+def _jcount(key: str) -> str:
+    lead = f"regexp_extract({_jtext(key)}, '^\\s*([+-]?\\d+)', 1)"
+    return (f"CAST(coalesce(CASE WHEN {_jtype(key)} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN trunc(TRY_CAST({_jtext(key)} AS DECIMAL(28,8))) "
+            f"WHEN {_jtype(key)} = 'VARCHAR' AND {lead} <> '' THEN TRY_CAST({lead} AS BIGINT) END, 0) AS BIGINT)")
+
+
+def _posted(feed: str, require_region: bool = False) -> str:
+    date = f"CASE WHEN {_jtype('Date')} = 'VARCHAR' THEN {_feed_date(_jtext('Date'))} END"
+    reason = (f"CASE WHEN {date} IS NULL THEN 'bad_date' WHEN coalesce({_jtext('Campaign')}, '') = '' THEN 'no_campaign' "
+              + (f"WHEN coalesce({_jtext('Region')}, '') = '' THEN 'no_region' " if require_region else "") + "END")
+    return f"SELECT *, {date} AS full_date, {reason} AS reason FROM ({_ELEMENTS}) e WHERE feed = '{feed}'"
+
+
+# Posted performance rows that load, keyed by batch and position.
+API_PERFORMANCE_INGEST = f"""
+SELECT batch_id, row_pos, full_date, {_jtext('Campaign')} AS campaign_name, {_jlabel('AdSet')} AS adset_name,
+  {_jlabel('Ad')} AS ad_name, {_jlabel('Indicator')} AS indicator, {_jlabel('ActionKey')} AS action_key,
+  {_jmoney('AmountSpent')} AS amount_spent, {_jcount('Results')} AS results, {_jmoney('CostPerResult')} AS cost_per_result,
+  {_jcount('Impressions')} AS impressions
+FROM ({_posted('performance')}) p WHERE reason IS NULL
+"""
+
+# Posted age-and-gender rows that load, with the defaults for blank labels.
+API_DEMOGRAPHICS_INGEST = f"""
+SELECT batch_id, row_pos, full_date, {_jtext('Campaign')} AS campaign_name, {_jlabel('ActionKey')} AS action_key,
+  coalesce({_jlabel('Age')}, '13-17') AS age_range, coalesce(lower({_jlabel('Gender')}), 'unknown') AS gender,
+  {_jmoney('Spend')} AS spend, {_jcount('Impressions')} AS impressions
+FROM ({_posted('demographics')}) p WHERE reason IS NULL
+"""
+
+_API_REGIONS = f"""
+SELECT batch_id, row_pos, full_date, {_jtext('Campaign')} AS campaign_name, {_jtext('Region')} AS region_name,
+  {_jmoney('Spend')} AS spend, {_jcount('Impressions')} AS impressions
+FROM ({_posted('regions', True)}) p WHERE reason IS NULL
+"""
+
+# Posted region rows that load, with region keys.
+API_REGIONS_INGEST = f"""
+SELECT f.batch_id, f.row_pos, f.full_date, f.campaign_name, f.region_name, coalesce(k.region_id, n.region_id) AS region_id,
+  f.spend, f.impressions
+FROM ({_API_REGIONS}) f LEFT JOIN known_regions k ON k.region_name = f.region_name
+LEFT JOIN ({_new_ids(_API_REGIONS, 'region_name', 'region_id', 'known_regions')}) n ON n.region_name = f.region_name
+"""
+
+
+def _export_rejects(table: str) -> str:
+    return (f"SELECT '{table}' AS source_table, source_file, line_no, CAST(NULL AS BIGINT) AS batch_id, "
+            f"CAST(NULL AS INTEGER) AS row_pos, CASE WHEN full_date IS NULL THEN 'bad_date' ELSE 'no_campaign' END AS reason "
+            f"FROM ({_export_rows(table)}) x WHERE full_date IS NULL OR {_trim('campaign')} = ''")
+
+
+def _posted_rejects(feed: str, require_region: bool = False) -> str:
+    return (f"SELECT 'feed_batches' AS source_table, CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS BIGINT) AS line_no, "
+            f"batch_id, row_pos, reason FROM ({_posted(feed, require_region)}) p WHERE reason IS NOT NULL")
+
+
+# Every row the export and batch loads refuse, with origin and reason.
+LOAD_REJECT_QUARANTINE = " UNION ALL ".join(
+    [_export_rejects(t) for t in ("perf_csv_rows", "demo_csv_rows", "region_csv_rows")]
+    + [_posted_rejects("performance"), _posted_rejects("demographics"), _posted_rejects("regions", True)]
+)
+
+
+# Running daily spend, impressions and contributing pages of the performance facts.
+STREAMING_DAILY_SPEND = f"""
+SELECT full_date, CAST(sum(amount_spent) AS DOUBLE) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+  CAST(count(DISTINCT page_id) AS BIGINT) AS pages
+FROM ({PERFORMANCE_FACTS}) f GROUP BY full_date
+"""
+
+# Region fact rows before and after collapsing day, campaign and region duplicates.
+REGION_DEDUPE_REPORT = f"""
+SELECT CAST(count(*) AS BIGINT) AS before, CAST(count(DISTINCT (full_date, campaign_name, region_name)) AS BIGINT) AS after,
+  CAST(count(*) - count(DISTINCT (full_date, campaign_name, region_name)) AS BIGINT) AS removed
+FROM ({REGION_FACTS}) f
+"""
+
+# Query name -> (SQL, period default: True trailing 31 days, False all dates, None no period).
+DEFAULTS = {
+    "performance_feed": (PERFORMANCE_FEED, None),
+    "demographics_feed": (DEMOGRAPHICS_FEED, None),
+    "region_ad_feed": (REGION_AD_FEED, None),
+    "region_rollup_feed": (REGION_ROLLUP_FEED, None),
+    "action_max_by_type": (ACTION_MAX_BY_TYPE, None),
+    "campaign_classification": (CAMPAIGN_CLASSIFICATION, None),
+    "ad_product_lines": (AD_PRODUCT_LINES, None),
+    "performance_stream_load": (PERFORMANCE_LOAD, None),
+    "demographics_stream_load": (DEMOGRAPHIC_FACTS, None),
+    "region_stream_load": (REGION_FACTS, None),
+    "insights_backfill_restate": (PERFORMANCE_LOAD, None),
+    "streaming_daily_spend": (STREAMING_DAILY_SPEND, None),
+    "region_dedupe_report": (REGION_DEDUPE_REPORT, None),
+    "dim_date_build": (DIM_DATE, None),
+    "dim_age_group_build": (DIM_AGE_GROUP, None),
+    "dim_gender_build": (DIM_GENDER, None),
+    "dim_region_merge": (DIM_REGION, None),
+    "csv_performance_import": (CSV_PERFORMANCE_IMPORT, None),
+    "csv_demographics_import": (CSV_DEMOGRAPHICS_IMPORT, None),
+    "csv_regions_import": (CSV_REGIONS_IMPORT, None),
+    "api_performance_ingest": (API_PERFORMANCE_INGEST, None),
+    "api_demographics_ingest": (API_DEMOGRAPHICS_INGEST, None),
+    "api_regions_ingest": (API_REGIONS_INGEST, None),
+    "feed_batch_validation": (FEED_BATCH_VALIDATION, None),
+    "load_reject_quarantine": (LOAD_REJECT_QUARANTINE, None),
+    "insight_quarantine": (INSIGHT_QUARANTINE, None),
+    "landing_lag_report": (LANDING_LAG_REPORT, None),
+    "relanded_pages": (RELANDED_PAGES, None),
+    "fact_spend_reconciliation": (FACT_SPEND_RECONCILIATION, None),
+    "daily_overview_view": (DAILY_OVERVIEW_VIEW, None),
+    "campaign_performance_view": (CAMPAIGN_PERFORMANCE_VIEW, None),
+    "demographics_summary_view": (DEMOGRAPHICS_SUMMARY_VIEW, None),
+    "region_summary_view": (REGION_SUMMARY_VIEW, None),
+    "demographics_by_age": (DEMOGRAPHICS_BY_AGE, False),
+    "demographics_by_gender": (DEMOGRAPHICS_BY_GENDER, False),
+    "demographics_by_age_gender": (DEMOGRAPHICS_BY_AGE_GENDER, False),
+    "demographic_share_by_campaign": (DEMOGRAPHIC_SHARE_BY_CAMPAIGN, False),
+    "top_regions": (TOP_REGIONS, False),
+    "region_type_breakdown": (REGION_TYPE_BREAKDOWN, False),
+    "weekly_trend": (WEEKLY_TREND, False),
+    "objective_summary": (OBJECTIVE_SUMMARY, False),
+    "platform_summary": (PLATFORM_SUMMARY, False),
+    "top_campaigns": (TOP_CAMPAIGNS, False),
+    "kpi_overview": (KPI_OVERVIEW, True),
+    "daily_trend": (DAILY_TREND, True),
+    "daily_trend_compare": (DAILY_TREND_COMPARE, True),
+    "campaign_period_growth": (CAMPAIGN_PERIOD_GROWTH, True),
+    "breakdown_by_campaign": (BREAKDOWN_BY_CAMPAIGN, True),
+    "breakdown_by_channel": (BREAKDOWN_BY_CHANNEL, True),
+    "breakdown_by_objective": (BREAKDOWN_BY_OBJECTIVE, True),
+    "channel_objective_grid": (CHANNEL_OBJECTIVE_GRID, True),
+    "top_ads_messages_fb": (TOP_ADS_MESSAGES_FB, True),
+    "top_ads_messages_ig": (TOP_ADS_MESSAGES_IG, True),
+    "top_ads_impressions": (TOP_ADS_IMPRESSIONS, True),
+    "top_ads_visits": (TOP_ADS_VISITS, True),
+    "top_products_messages": (TOP_PRODUCTS_MESSAGES, True),
+    "top_products_impressions": (TOP_PRODUCTS_IMPRESSIONS, True),
+    "top_products_visits": (TOP_PRODUCTS_VISITS, True),
+    "product_daily_fb": (PRODUCT_DAILY_FB, True),
+    "product_daily_ig": (PRODUCT_DAILY_IG, True),
+}

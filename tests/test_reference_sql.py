@@ -1,21 +1,48 @@
 """Each job with reference SQL returns what the SQL states, over the real tables, for
-its default parameters and for a period that covers the data."""
+its default parameters and, where it takes a period, for one that covers the data."""
 
 from __future__ import annotations
 
 import pytest
 
-from adstar.plans import feeds, reference_sql, reporting
+from adstar.plans import diagnostics, feeds, incremental, loading, reference_sql, reporting
 from tests.compare import assert_same, duck
 
 PERIOD = ("2026-03-01", "2026-04-26")
 
 JOBS = {
     "performance_feed": feeds.performance_feed,
-    "top_campaigns": reporting.top_campaigns,
-    "daily_trend": reporting.daily_trend,
-    "breakdown_by_channel": reporting.breakdown_by_channel,
+    "demographics_feed": feeds.demographics_feed,
+    "region_ad_feed": feeds.region_ad_feed,
+    "region_rollup_feed": feeds.region_rollup_feed,
+    "action_max_by_type": feeds.action_max_by_type,
+    "campaign_classification": feeds.campaign_classification,
+    "ad_product_lines": feeds.ad_product_lines,
+    "performance_stream_load": incremental.performance_stream_load,
+    "demographics_stream_load": incremental.demographics_stream_load,
+    "region_stream_load": incremental.region_stream_load,
+    "insights_backfill_restate": incremental.insights_backfill_restate,
+    "streaming_daily_spend": incremental.streaming_daily_spend,
+    "region_dedupe_report": incremental.region_dedupe_report,
+    "dim_date_build": feeds.dim_date_build,
+    "dim_age_group_build": feeds.dim_age_group_build,
+    "dim_gender_build": feeds.dim_gender_build,
+    "dim_region_merge": feeds.dim_region_merge,
+    "csv_performance_import": loading.csv_performance_import,
+    "csv_demographics_import": loading.csv_demographics_import,
+    "csv_regions_import": loading.csv_regions_import,
+    "api_performance_ingest": loading.api_performance_ingest,
+    "api_demographics_ingest": loading.api_demographics_ingest,
+    "api_regions_ingest": loading.api_regions_ingest,
+    "feed_batch_validation": loading.feed_batch_validation,
+    "load_reject_quarantine": loading.load_reject_quarantine,
+    "insight_quarantine": diagnostics.insight_quarantine,
+    "landing_lag_report": diagnostics.landing_lag_report,
+    "relanded_pages": diagnostics.relanded_pages,
 }
+REPORTS = [name for name in reference_sql.DEFAULTS if name not in JOBS]
+JOBS.update({name: getattr(reporting, name) for name in REPORTS})
+WITH_PERIOD = [name for name, (_, trailing) in reference_sql.DEFAULTS.items() if trailing is not None]
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.DEFAULTS))
@@ -24,7 +51,7 @@ def test_defaults(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), duck(sf001, reference_sql.render(sql, trailing=trailing)))
 
 
-@pytest.mark.parametrize("name", ["top_campaigns", "daily_trend", "breakdown_by_channel"])
+@pytest.mark.parametrize("name", sorted(WITH_PERIOD))
 def test_with_period(spark, sf001, name):
     sql, _ = reference_sql.DEFAULTS[name]
     got = JOBS[name](spark, sf001, start=PERIOD[0], end=PERIOD[1])
