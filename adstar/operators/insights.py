@@ -92,44 +92,40 @@ def max_actions_by_type(records: DataFrame) -> DataFrame:
     )
 
 
-def _value_of(name: str | Column) -> Column:
-    """Text value for an action name: the record's last action of that type, else the
-    record's same-named top-level field (an action of that name hides the field).
-
-    A literal name reads its field directly; a name held in the data goes through a
-    CASE over the record's fields.
-    """
-    if isinstance(name, str):
-        target = F.lit(name)
-        field = F.col(name) if name in RECORD_TEXT_FIELDS else F.lit(None).cast("string")
-    else:
-        target = name
-        field = None
-        for f in RECORD_TEXT_FIELDS:
-            field = F.when(name == f, F.col(f)) if field is None else field.when(name == f, F.col(f))
-    last = F.try_element_at(F.filter("actions", lambda a: a["action_type"] == target), F.lit(-1))
-    # The last matching action (even with a null value) wins; without one, the field.
-    return F.coalesce(last, F.struct(F.lit(None).cast("string").alias("action_type"), field.alias("value")))["value"]
-
-
-def resolve_result_text(action_key: Column) -> Column:
-    """Text of the result count for an action key: the key, then its aliases in order;
-    per name the last action of that type, else the top-level field. The first non-null
-    hit wins. Null when nothing is found.
+def action_lookup() -> Column:
+    """Per record, a map from name to text value: the last action of each type, plus
+    every top-level field that no action of the same name hides. Built once per record,
+    so resolving a name afterwards is a plain map lookup."""
+    actions = F.coalesce(F.col("actions"), F.array().cast("array<struct<action_type:string,value:string>>"))
+    kept = F.transform(_last_of_each_type(actions), lambda a: F.struct(a["action_type"].alias("key"), a["value"].alias("value")))
+    fields = F.array(*[F.struct(F.lit(f).alias("key"), F.col(f).alias("value")) for f in RECORD_TEXT_FIELDS])
+    visible = F.filter(fields, lambda f: ~F.exists(actions, lambda a: a["action_type"].eqNullSafe(f["key"])))
+    return F.map_from_entries(F.concat(kept, visible))
+
+
+def resolve_result_text(action_key: Column, lookup: Column | None = None) -> Column:
+    """Text of the result count for an action key: the key, then its aliases in order,
+    each looked up in :func:`action_lookup` (default: the ``_lookup`` column). The
+    first non-null value wins. Null when nothing is found.
 
     The alias table is fixed, so each known key unrolls into a short-circuiting
-    ``coalesce`` over literal names; other keys are looked up by value.
+    ``coalesce`` over literal names.
     """
+    lookup = F.col("_lookup") if lookup is None else lookup
+
+    def value(name: str | Column) -> Column:
+        return F.try_element_at(lookup, F.lit(name) if isinstance(name, str) else name)
+
     hit = None
     for key, aliases in ACTION_ALIASES.items():
-        found = F.coalesce(*[_value_of(n) for n in [key, *aliases]])
+        found = F.coalesce(*[value(n) for n in [key, *aliases]])
         hit = F.when(action_key == key, found) if hit is None else hit.when(action_key == key, found)
-    return F.when(action_key.isNotNull(), hit.otherwise(_value_of(action_key)))
+    return F.when(action_key.isNotNull(), hit.otherwise(value(action_key)))
 
 
-def resolve_result_count(action_key: Column) -> Column:
+def resolve_result_count(action_key: Column, lookup: Column | None = None) -> Column:
     """:func:`resolve_result_text` read as a number (junk is 0, even 0 wins)."""
-    return insight_number_or_null(resolve_result_text(action_key))
+    return insight_number_or_null(resolve_result_text(action_key, lookup))
 
 
 def attributed_cost(entry: Column) -> Column:
@@ -168,9 +164,9 @@ def flatten_actions(records: DataFrame, types: list[str] | None = None) -> DataF
     shuffle); without, the fields are returned as the map column ``action_fields``.
     """
     if types:
-        wide = {t: _value_of(t) for t in types}
-        rest = [c for c in records.columns if c != "actions" and c not in wide]
-        return records.select(*rest, *[v.alias(t) for t, v in wide.items()])
+        with_lookup = records.withColumn("_lookup", action_lookup())
+        rest = [c for c in records.columns if c != "actions" and c not in types]
+        return with_lookup.select(*rest, *[F.try_element_at(F.col("_lookup"), F.lit(t)).alias(t) for t in types])
     kept = _last_of_each_type(F.col("actions"))
     fields = F.map_from_entries(F.transform(kept, lambda a: F.struct(a["action_type"], a["value"])))
     return records.withColumn("action_fields", fields).drop("actions")
@@ -217,7 +213,7 @@ def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     entries counts twice in spend sums; ``entry_pos`` lets callers keep one.
     """
     base = records.where(F.col("breakdown") == "none").withColumn("_spend", insight_number("spend"))
-    base = base.where(F.col("_spend") > 0)
+    base = base.where(F.col("_spend") > 0).withColumn("_lookup", action_lookup())
     # Each heavy expression is computed once in its own projection and referred to by
     # name afterwards, so it is never evaluated twice per row.
     keyed = explode_cost_per_result(base)

@@ -29,6 +29,26 @@ RAW_TABLES = [
 ]
 
 
+# Keys that identify a row of each growing table; copies share a key.
+ROW_KEYS = {
+    "insight_records": ["page_id", "record_pos"],
+    "perf_csv_rows": ["source_file", "line_no"],
+    "demo_csv_rows": ["source_file", "line_no"],
+    "region_csv_rows": ["source_file", "line_no"],
+    "feed_batches": ["batch_id"],
+}
+
+
+def spread(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by its row key over the cluster when it comes from fewer
+    files than the cluster runs tasks: a few files with large row groups would
+    otherwise leave the per-row parsing to one or two tasks. Inputs of many files are
+    already split across tasks and pass through unchanged. Hashing (unlike round-robin)
+    needs no sort to stay deterministic on retries."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target, *key) if len(df.inputFiles()) < target else df
+
+
 class RawSources:
     """Parquet tables of one source folder, read by name (``<dir>/<name>.parquet``)."""
 
@@ -40,7 +60,8 @@ class RawSources:
         return f"{self.source_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df, ROW_KEYS[name]) if name in ROW_KEYS else df
 
     def product_rules(self) -> list:
         return C.product_rules_list(self.table("product_rules"))
@@ -56,11 +77,7 @@ class InsightWarehouse:
 
     @classmethod
     def from_sources(cls, sources: RawSources) -> InsightWarehouse:
-        return cls(
-            sources.table("insight_records"),
-            sources.table("known_campaigns"),
-            sources.table("known_regions"),
-        )
+        return _LazySourceWarehouse(sources)
 
     @property
     def spark(self) -> SparkSession:
@@ -160,6 +177,30 @@ class InsightWarehouse:
         return dims.build_genders(self.spark, self.demographics.select("gender"))
 
 
+class _LazySourceWarehouse(InsightWarehouse):
+    """An :class:`InsightWarehouse` over a source folder that opens each table only
+    when a job first needs it."""
+
+    def __init__(self, sources: RawSources):
+        self.sources = sources
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self.sources.table("insight_records")
+
+    @cached_property
+    def known_campaigns(self) -> DataFrame:
+        return self.sources.table("known_campaigns")
+
+    @cached_property
+    def known_regions(self) -> DataFrame:
+        return self.sources.table("known_regions")
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.sources.spark
+
+
 def report_campaigns(wh: InsightWarehouse) -> DataFrame:
     """Campaign attributes for reports: the stored dimension rows; names missing from it
     get the attributes a merge would give them (see attach_campaign_attributes)."""

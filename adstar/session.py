@@ -12,12 +12,15 @@ log = logging.getLogger(__name__)
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from runtime
 # sizes (small dimension sides become broadcasts, skewed partitions are split) and
-# coalesces small shuffle partitions; UTC keeps timestamps unambiguous.
+# coalesces small shuffle partitions; UTC keeps timestamps unambiguous. The jobs build
+# large column expressions, and recording the Python call site of every column
+# (an error-reporting aid) costs several JVM round trips per column, so it is off.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
