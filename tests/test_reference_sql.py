@@ -56,3 +56,12 @@ def test_with_period(spark, sf001, name):
     sql, _ = reference_sql.DEFAULTS[name]
     got = JOBS[name](spark, sf001, start=PERIOD[0], end=PERIOD[1])
     assert_same(got, duck(sf001, reference_sql.render(sql, *PERIOD)))
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.DEFAULTS))
+def test_odd_tables(spark, odd, name):
+    """Nulls, repeated rows and repeated keys give the same answers as the SQL."""
+    sql, trailing = reference_sql.DEFAULTS[name]
+    params = {} if trailing is None else {"start": "2026-02-01", "end": "2026-04-30"}
+    got = JOBS[name](spark, odd, **params)
+    assert_same(got, duck(odd, reference_sql.render(sql, params.get("start"), params.get("end"), trailing=trailing)))
