@@ -835,9 +835,27 @@ SELECT CAST(count(*) AS BIGINT) AS before, CAST(count(DISTINCT (full_date, campa
 FROM ({REGION_FACTS}) f
 """
 
+def _sheet(feed_sql: str, labels: list[tuple[str, str]]) -> str:
+    cols = ", ".join(f'{src} AS "{dst}"' for src, dst in labels)
+    return (f"SELECT {cols}, replace(CAST(CAST(spend AS DECIMAL(38,2)) AS VARCHAR), '.', ',') AS \"Spend\", "
+            f"CAST(impressions AS VARCHAR) AS \"Impressions\" FROM ({feed_sql}) f")
+
+
+# The age-and-gender feed as exported text: decimal comma, two places.
+DEMOGRAPHICS_SHEET_EXPORT = _sheet(
+    DEMOGRAPHICS_FEED, [("date", "Date"), ("campaign", "Campaign"), ("action_key", "ActionKey"), ("age", "Age"), ("gender", "Gender")]
+)
+
+# The ad-level region feed as exported text.
+REGION_SHEET_EXPORT = _sheet(
+    REGION_AD_FEED, [("date", "Date"), ("campaign", "Campaign"), ("action_key", "ActionKey"), ("region", "Region")]
+)
+
 # Query name -> (SQL, period default: True trailing 31 days, False all dates, None no period).
 DEFAULTS = {
     "performance_feed": (PERFORMANCE_FEED, None),
+    "demographics_sheet_export": (DEMOGRAPHICS_SHEET_EXPORT, None),
+    "region_sheet_export": (REGION_SHEET_EXPORT, None),
     "demographics_feed": (DEMOGRAPHICS_FEED, None),
     "region_ad_feed": (REGION_AD_FEED, None),
     "region_rollup_feed": (REGION_ROLLUP_FEED, None),

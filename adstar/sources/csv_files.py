@@ -82,13 +82,20 @@ def export_feed(df: DataFrame, path: str, feed: str) -> None:
     )
 
 
+# A cell text that cannot occur in the files, so that no cell is read as null.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_export_text(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read an export folder back as text, one string column per header."""
+    """Read an export folder back as text, one string column per header; an empty
+    cell is the empty string (exports hold no nulls)."""
     schema = ", ".join(f"`{h}` string" for h in FEED_HEADERS[feed])
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", _NO_NULL_TEXT)
+        .option("emptyValue", "")
         .schema(schema)
         .csv(path)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from adstar.plans import diagnostics, feeds, incremental, loading, reference_sql, reporting
+from adstar.plans import diagnostics, exports, feeds, incremental, loading, reference_sql, reporting
 from tests.compare import assert_same, duck
 
 PERIOD = ("2026-03-01", "2026-04-26")
@@ -39,6 +39,8 @@ JOBS = {
     "insight_quarantine": diagnostics.insight_quarantine,
     "landing_lag_report": diagnostics.landing_lag_report,
     "relanded_pages": diagnostics.relanded_pages,
+    "demographics_sheet_export": exports.demographics_sheet_export,
+    "region_sheet_export": exports.region_sheet_export,
 }
 REPORTS = [name for name in reference_sql.DEFAULTS if name not in JOBS]
 JOBS.update({name: getattr(reporting, name) for name in REPORTS})
