@@ -24,7 +24,8 @@ from adstar.operators import loads
 from adstar.plans.warehouse import RawSources
 from adstar.session import run_dir
 from adstar.sources import batches
-from adstar.sources.store import FACT_TABLES, WarehouseStore
+from adstar.sources.store import FACT_COLUMNS as STORED_FACT_COLUMNS
+from adstar.sources.store import FACT_TABLES, LINEAGE_COLUMNS, WarehouseStore
 
 FACT_COLUMNS = {
     "performance": [
@@ -151,10 +152,13 @@ def run_load(
     if feed == "regions":
         region_dim = updater.regions(valid.select("region_name"))
         facts = dims.lookup_join(facts, region_dim.select("region_id", "region_name"), "region_name")
-    store.append_facts(facts, table, load_id)
-    rejects = normalized_rejects(rejected, source_table).withColumn("load_id", F.lit(load_id))
-    store.append(rejects, "rejects")
-    processed = store.read(table).where(F.col("load_id") == load_id).count()
+    date_keys = store.append_facts(facts, table, load_id)
+    stored_rejects = store.read("rejects")
+    if stored_rejects is None or not stored_rejects.where(F.col("load_id") == load_id).limit(1).collect():
+        rejects = normalized_rejects(rejected, source_table).withColumn("load_id", F.lit(load_id))
+        store.append(rejects, "rejects", ["load_id"])
+    loaded = store.load_rows(table, load_id, date_keys)
+    processed = loaded.count() if loaded is not None and date_keys else 0
     failed = store.read("rejects").where(F.col("load_id") == load_id).count()
     log = store.spark.createDataFrame(
         [(load_id, source, table, processed, failed, "success" if failed == 0 else "partial", started,
@@ -170,7 +174,12 @@ def loaded_facts(
     store: WarehouseStore, feed: str, load_id: str, key: list[str], drop: tuple[str, ...] = ()
 ) -> DataFrame:
     """The fact rows one load wrote, keyed by their input position."""
-    facts = store.read(FACT_TABLES[feed]).where(F.col("load_id") == load_id)
+    facts = store.read(FACT_TABLES[feed])
+    if facts is None:
+        types = {**LINEAGE_COLUMNS, **STORED_FACT_COLUMNS[FACT_TABLES[feed]]}
+        schema = ", ".join(f"{c} {types[c]}" for c in [*key, *FACT_COLUMNS[feed]] if c not in drop)
+        return store.spark.createDataFrame([], schema)
+    facts = facts.where(F.col("load_id") == load_id)
     return facts.select(*key, *[c for c in FACT_COLUMNS[feed] if c not in drop])
 
 

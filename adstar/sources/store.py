@@ -95,23 +95,34 @@ class WarehouseStore:
         df.write.mode("overwrite").parquet(self.path(table))
 
     # ---------------------------------------------------------------- facts
-    def has_load(self, table: str, load_id: str) -> bool:
-        """True when some rows of ``load_id`` are already stored (Parquet statistics
-        let the scan skip row groups of other loads)."""
+    def load_rows(self, table: str, load_id: str, date_keys: list[int] | None = None) -> DataFrame | None:
+        """Stored rows of one load. With ``date_keys`` only those day partitions are
+        read, so the cost does not grow with the table."""
         existing = self.read(table)
-        return existing is not None and bool(existing.where(F.col("load_id") == load_id).limit(1).collect())
-
-    def append_facts(self, facts: DataFrame, table: str, load_id: str) -> bool:
-        """Append fact rows under ``load_id``, partitioned by date; skipped when that
-        load is already stored. Rows are sorted by date inside each task, so a task
-        writes one file per date it holds and keeps one file open at a time."""
-        if self.has_load(table, load_id):
-            return False
+        if existing is None:
+            return None
+        if date_keys is not None:
+            existing = existing.where(F.col("date_key").isin(date_keys))
+        return existing.where(F.col("load_id") == load_id)
+
+    def has_load(self, table: str, load_id: str, date_keys: list[int] | None = None) -> bool:
+        """True when some rows of ``load_id`` are already stored."""
+        rows = self.load_rows(table, load_id, date_keys)
+        return rows is not None and bool(rows.limit(1).collect())
+
+    def append_facts(self, facts: DataFrame, table: str, load_id: str) -> list[int]:
+        """Append fact rows under ``load_id``, partitioned by date, and return the day
+        keys the load covers. Nothing is written when that load is already stored
+        (a replay); only the covered days are checked. Rows are sorted by date inside
+        each task, so a task writes one file per date it holds, one file at a time."""
+        keys = [r[0] for r in facts.select(date_key(F.col("full_date"))).distinct().collect()]
+        if not keys or self.has_load(table, load_id, keys):
+            return keys
         rows = uniform_facts(facts, table).withColumns(
             {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
         ).sortWithinPartitions("date_key")
         self.append(rows, table, ["date_key"])
-        return True
+        return keys
 
     def replace_days(self, facts: DataFrame, table: str, load_id: str) -> None:
         """Replace whole date partitions with ``facts``: every day present in ``facts``
