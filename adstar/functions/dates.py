@@ -86,14 +86,6 @@ def as_date(value: _dt.date | str) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
-def in_period(col: Column, period: tuple[_dt.date, _dt.date] | None) -> Column:
-    """Inclusive range test with literal bounds (so Parquet and partition filters can
-    use it); always true for an all-time period."""
-    if period is None:
-        return F.lit(True)
-    return col.between(F.lit(period[0]), F.lit(period[1]))
-
-
 def filter_period(df, period: tuple[_dt.date, _dt.date] | None):
     """Keep rows whose ``full_date`` lies in an inclusive period (all rows for None).
     Stored fact tables are partitioned by ``date_key``; when that column is present the

@@ -36,8 +36,3 @@ def contains_any_ascii_ci(col: Column, words: Iterable[str]) -> Column:
 def blank_to_null(col: Column) -> Column:
     """Empty text becomes null."""
     return F.when(col != "", col)
-
-
-def default_if_blank(col: Column, default: str) -> Column:
-    """Null or empty text becomes ``default``."""
-    return F.when(F.coalesce(col, F.lit("")) == "", F.lit(default)).otherwise(col)
