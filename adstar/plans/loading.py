@@ -3,7 +3,8 @@
 Every load runs the same steps in the same order:
 
 1. clean the input and split valid rows from rejected ones (first failing check);
-2. cut the lineage of the valid rows with ``checkpoint`` (they feed several steps);
+2. stage the valid rows as a table in the store (they feed several steps, and the
+   staged copy cuts their lineage); the staging folder is removed at the end;
 3. add unseen members to the dimensions from valid rows only, and read them back;
 4. append facts partitioned by date under the load's id (a replay writes nothing);
 5. store the rejected rows with their reason and write one load-log row.
@@ -142,7 +143,7 @@ def run_load(
     load_id = load_id or f"{source}-{feed}-{uuid.uuid4().hex[:12]}"
     started = _dt.datetime.now(_dt.timezone.utc)
     table = FACT_TABLES[feed]
-    valid = valid.checkpoint()
+    valid, staged = store.stage(valid, load_id)
     campaign_dim = updater.campaigns(valid.select("campaign_name"), objective)
     updater.dates(valid.select("full_date"))
     facts = dims.lookup_join(valid, campaign_dim.select("campaign_id", "campaign_name"), "campaign_name")
@@ -167,6 +168,7 @@ def run_load(
         "status string, started_at timestamp, completed_at timestamp",
     )
     store.append(log, "etl_logs")
+    store.drop_staged(staged)
     return load_id
 
 

@@ -94,6 +94,20 @@ class WarehouseStore:
     def overwrite(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
 
+    def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Write ``df`` to a staging folder of this store and read it back: the result
+        no longer depends on the input's lineage (a lost executor recomputes nothing
+        upstream). Returns the staged frame and its folder."""
+        path = f"{self.root}/_staging/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def drop_staged(self, path: str) -> None:
+        """Remove a staging folder that :meth:`stage` wrote in this run."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     # ---------------------------------------------------------------- facts
     def load_rows(self, table: str, load_id: str, date_keys: list[int] | None = None) -> DataFrame | None:
         """Stored rows of one load. With ``date_keys`` only those day partitions are
