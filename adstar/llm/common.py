@@ -24,10 +24,24 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Only the key and the text, under fixed names; a null text becomes ''. Other
-    columns, whatever they are called, cannot clash with what an operator adds."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    columns, whatever they are called, cannot clash with what an operator adds; with
+    ``carry`` the whole input row goes along as the struct ``row``."""
+    whole = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if carry else []
+    return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *whole)
+
+
+def result_schema(keyed: DataFrame, added: str) -> str:
+    """Types of a result that has the key (and the carried row) of ``keyed`` and ``added``."""
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in keyed.schema if f.name != "text"]
+    return ", ".join([*kept, added])
+
+
+def result(batch: pa.RecordBatch, **added: pa.Array) -> pa.RecordBatch:
+    """The key (and the carried row) of ``batch`` with new columns."""
+    kept = [n for n in batch.schema.names if n != "text"]
+    return pa.record_batch([*[batch.column(n) for n in kept], *added.values()], [*kept, *added])
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:

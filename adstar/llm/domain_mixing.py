@@ -68,9 +68,9 @@ def assigned(docs: DataFrame, model: DomainClassifier) -> DataFrame:
         for batch in common.slices(batches):
             found = [traits(t) for t in common.utf8(batch.column("text"))]
             p = [shared.value.posterior(f) for f, _ in found]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([n for _, n in found], pa.int64()), pa.array(p, pa.list_(pa.float64()))], ["doc_id", "n_tokens", "p"])
+            yield common.result(batch, n_tokens=pa.array([n for _, n in found], pa.int64()), p=pa.array(p, pa.list_(pa.float64())))
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, p array<double>")
+    return docs.mapInArrow(run, common.result_schema(docs, "n_tokens long, p array<double>"))
 
 
 def fit_rates(docs: DataFrame, weights: list[float], least: float, steps: int = 12, close: float = 1e-3) -> tuple[F.Column, list[float]]:
@@ -101,7 +101,7 @@ def fit_rates(docs: DataFrame, weights: list[float], least: float, steps: int =
     return rate, target.tolist()
 
 
-def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least: float = 0.0, rows: int = 1500, passage: int = 4000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least: float = 0.0, rows: int = 1500, passage: int = 4000, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """How often to take each document so that the expected words per domain have the
     shares in ``weights``: (doc_id, n_tokens, p_<domain>..., rate, copies).
 
@@ -111,7 +111,8 @@ def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least:
     is right on average and the same in every run.
 
     Null and empty texts have no words and do not count towards the totals; a domain that
-    nothing belongs to stays empty; repeated rows and null ids are kept."""
+    nothing belongs to stays empty; repeated rows and null ids are kept. With ``carry`` the
+    input row comes along as ``row``, at the price of classifying the texts twice."""
     domains = sorted(weights)
     known = domain_of.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     keyed = common.keyed_texts(docs, id_col, text_col)
@@ -121,8 +122,9 @@ def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least:
     parts = common.stage(assigned(keyed, model), "domain-posteriors")
     rate, _ = fit_rates(parts, [weights[d] for d in domains], least)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return parts.withColumn("rate", rate).select(
-        "doc_id", "n_tokens", *[F.col("p")[i].alias(f"p_{d}") for i, d in enumerate(domains)], "rate", F.floor(F.col("rate") + chance).cast("long").alias("copies")
+    whole = assigned(common.keyed_texts(docs, id_col, text_col, carry), model) if carry else parts
+    return whole.withColumn("rate", rate).select(
+        "doc_id", *(["row"] if carry else []), "n_tokens", *[F.col("p")[i].alias(f"p_{d}") for i, d in enumerate(domains)], "rate", F.floor(F.col("rate") + chance).cast("long").alias("copies")
     )
 
 

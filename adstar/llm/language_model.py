@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from adstar.llm import common, labelled
 
-CLASSES, MEMBERS = 90, 90  # the softmax picks a class, then a word of that class
+CLASSES, MEMBERS = 64, 64  # the softmax picks a class, then a word of that class
 SYMBOLS = CLASSES * MEMBERS
 END, RARE = 0, 1
 HIDDEN = 32
-LANES, STEPS = 64, 24  # texts side by side and words per window while learning
-END_WORD = ""  # no word is empty, so the end of a text is counted under this name
+LANES, STEPS = 128, 32  # texts side by side and words per window while learning
+COUNTED = 50_000  # words whose counts every task knows; the counts of others are joined
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -83,9 +83,15 @@ class Network:
     def step(self, symbols: np.ndarray, h: np.ndarray) -> tuple:
         """One word further: the new state, and what the way back needs."""
         given, turned = self.inputs[symbols], h @ self.turns
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + turned[:, : 2 * HIDDEN])))
+        gates, fresh = given[:, : 2 * HIDDEN], given[:, 2 * HIDDEN :]
+        gates += turned[:, : 2 * HIDDEN]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * turned[:, 2 * HIDDEN :])
+        fresh += reset * turned[:, 2 * HIDDEN :]
+        np.tanh(fresh, out=fresh)
         return fresh + keep * (h - fresh), (keep, reset, fresh, turned[:, 2 * HIDDEN :], h)
 
     def log_probabilities(self, h: np.ndarray, target: np.ndarray, gradients: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -93,14 +99,13 @@ class Network:
         adds to them and returns the gradient of the sum by the states."""
         h1 = np.concatenate([h, np.ones((len(h), 1), np.float32)], 1)
         group, member, rows = target // MEMBERS, target % MEMBERS, np.arange(len(h))
-        back = np.zeros_like(h1) if gradients else None
+        back, ones = np.zeros_like(h1) if gradients else None, np.ones(MEMBERS, np.float32)
 
         def softmax(x: np.ndarray, weights: np.ndarray, hit: np.ndarray, own: np.ndarray | None, at) -> np.ndarray:
-            scores = x @ weights
-            scores -= scores.max(1)[:, None]
+            scores = x @ weights  # states lie between -1 and 1, so these stay in range
             right = scores[np.arange(len(x)), hit]
             np.exp(scores, out=scores)
-            total = scores.sum(1)
+            total = scores @ ones
             if own is not None:
                 scores /= -total[:, None]
                 scores[np.arange(len(x)), hit] += 1
@@ -127,16 +132,20 @@ class Network:
             states.append(h)
             notes.append(note)
         back = self.log_probabilities(np.concatenate(states), lines[1:].ravel(), gradients)[1].reshape(len(states), -1, HIDDEN)
-        flow = np.zeros_like(h)
+        flow, given = np.zeros_like(h), [None] * len(states)
         for t in range(len(states) - 1, -1, -1):
             flow = flow + back[t]
             keep, reset, fresh, turned, before = notes[t]
             by_fresh = flow * (1 - keep) * (1 - fresh * fresh)
             into = np.concatenate([flow * (before - fresh) * keep * (1 - keep), by_fresh * turned * reset * (1 - reset)], 1)
-            np.add.at(gradients.inputs, lines[t], np.concatenate([into, by_fresh], 1))
+            given[t] = np.concatenate([into, by_fresh], 1)
             into = np.concatenate([into, by_fresh * reset], 1)
             gradients.turns += before.T @ into
             flow = (flow * keep + into @ self.turns.T) * (lines[t] != END)[:, None]
+        read = lines[:-1].ravel()
+        order = np.argsort(read, kind="stable")
+        used, starts = np.unique(read[order], return_index=True)
+        gradients.inputs[used] = np.add.reduceat(np.concatenate(given)[order], starts)
         size = lines[1:].size
         for p, g, s in zip(self.parts(), gradients.parts(), squares.parts()):
             g /= size
@@ -161,11 +170,17 @@ def learn_locally(network: Network, texts: Iterator[list[int]], rate: float) ->
             h = network.learn(np.array([lane[: STEPS + 1] for lane in lanes]).T, h, squares, rate)
             for lane in lanes:
                 del lane[:STEPS]
-    if max(map(len, lanes)) > 1:  # the rest, with short lanes filled by empty texts
-        length = max(map(len, lanes))
-        rest = np.array([lane + [END] * (length - len(lane)) for lane in lanes]).T
-        for at in range(0, length - 1, STEPS):
-            h = network.learn(rest[at : at + STEPS + 1], h, squares, rate)
+    while True:  # what is left: fewer lanes, so longer windows
+        left = [i for i, lane in enumerate(lanes) if len(lane) > 1]
+        if not left:
+            break
+        lanes, h = [lanes[i] for i in left], h[left]
+        steps = min(max(map(len, lanes)) - 1, 16 * STEPS, LANES * STEPS // len(left))
+        window = np.full((steps + 1, len(left)), END)
+        for i, lane in enumerate(lanes):
+            window[: min(len(lane), steps + 1), i] = lane[: steps + 1]
+        h = network.learn(window, h, squares, rate)
+        lanes = [lane[steps:] for lane in lanes]
     return seen
 
 
@@ -194,7 +209,7 @@ def mean_network(learned: DataFrame, parts: int, fan_in: int = 16) -> Network |
     return Network(*[flat[e - p.size : e].reshape(p.shape).astype(np.float32) for e, p in zip(ends, empty.parts())])
 
 
-def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share: int = 8, rounds: int = 2, rate: float = 0.05) -> Network:
+def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share: int = 16, rounds: int = 1, rate: float = 0.2) -> Network:
     """Learn from one in ``share`` of the texts, chosen by a hash, so from more of them as
     the corpus grows. In each round every task adjusts its own copy of the network to its
     texts, and the mean of the copies is where the next round starts."""
@@ -215,7 +230,7 @@ def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share:
     return network
 
 
-def log_likelihoods(network: Network, texts: list[list[int]], lanes: int = 256, steps: int = 32) -> np.ndarray:
+def log_likelihoods(network: Network, texts: list[np.ndarray], lanes: int = 512, steps: int = 32) -> np.ndarray:
     """log10 probability of each whole text with its end. Texts of similar length run side
     by side; the state goes from window to window until a text ends."""
     result = np.zeros(len(texts))
@@ -229,8 +244,8 @@ def log_likelihoods(network: Network, texts: list[list[int]], lanes: int = 256,
             window = np.full((steps + 1, active), END)
             for lane in range(active):
                 text = texts[group[lane]]
-                piece = text[at - 1 : at + steps] if at else [END, *text[:steps]]
-                window[: len(piece), lane] = piece
+                piece = text[max(0, at - 1) : at + steps]
+                window[at == 0 :, lane][: len(piece)] = piece
             h, states, targets, owners = h[:active], [], [], []
             for t in range(min(steps, sizes[0] - at)):
                 on = int((sizes > at + t).sum())
@@ -244,14 +259,14 @@ def log_likelihoods(network: Network, texts: list[list[int]], lanes: int = 256,
 
 
 # ---------------------------------------------------------------------------- scoring
-def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], share: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], share: int = 16, at_once: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-likelihood of every whole text under a model of the rows ``train_on`` selects:
     (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
     ``score`` is the log10 probability that the network gives the text and its end;
     ``base_score`` is that of single-word counts with one added to each. Words are counted
     over all training texts; rare words meet their counts in a join, so no task or driver
-    holds the vocabulary.
+    holds the vocabulary. A task runs the network over about ``at_once`` words at a time.
 
     Null and empty texts have only their end. Repeated rows and null ids are kept. Without
     training texts every word is unknown and the scores are those of an untrained model."""
@@ -259,47 +274,61 @@ def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], sha
     learning = train_on(keyed)
     counts = common.stage(word_counts(learning), "language-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where("word <> ''").orderBy(F.desc("c"), "word").limit(SYMBOLS - 2).collect()
+    frequent = counts.where("word <> ''").orderBy(F.desc("c"), "word").limit(COUNTED).collect()
     ends = counts.where("word = ''").first()
-    lexicon = {r["word"].encode(): i + 2 for i, r in enumerate(frequent)}
+    codes = {r["word"].encode(): i + 2 for i, r in enumerate(frequent)}
+    times = np.array([ends["c"] if ends else 0, 0, *[r["c"] for r in frequent]], float)
     known = np.zeros(SYMBOLS)
-    known[END], known[2 : 2 + len(frequent)] = ends["c"] if ends else 0, [r["c"] for r in frequent]
-    rest = total - int(known.sum())
-    known[RARE] = rest
-    network = train(learning, lexicon, known, share)
-    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps((network, lexicon, np.log10(np.where(np.arange(SYMBOLS) == RARE, 1, known + 1)))))
+    known[: len(times)] = times[:SYMBOLS]
+    known[RARE] = outside = total - int(known.sum())
+    network = train(learning, {w: i for w, i in codes.items() if i < SYMBOLS}, known, share)
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps((network, codes, np.log10(times + 1))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, codes, logs = pickle.loads(shared.value)
         row = TaskContext.get().partitionId() << 40
-        for batch in common.slices(batches, 2048):
+        waiting, symbols, size = [], [], 0
+
+        def score() -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting).append_column("score", pa.array(log_likelihoods(model, symbols), pa.float64()))
+            return table.combine_chunks().to_batches()[0]
+
+        for batch in common.slices(batches):
             texts = [words_of(t) for t in common.utf8(batch.column("text"))]
-            spelled = [[codes.get(w, RARE) for w in words] for words in texts]
-            rare = [Counter([w for w, s in zip(words, symbols) if s == RARE]) for words, symbols in zip(texts, spelled)]
+            coded = [np.array([codes.get(w, RARE) for w in words], np.int32) for words in texts]
+            rare = [Counter([words[i] for i in np.flatnonzero(c == RARE)]) for words, c in zip(texts, coded)]
             columns = {
                 "row": pa.array(range(row, row + len(texts)), pa.int64()),
                 "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array([len(s) + 1 for s in spelled], pa.int64()),
+                "n_tokens": pa.array([len(c) + 1 for c in coded], pa.int64()),
                 "n_rare": pa.array([sum(r.values()) for r in rare], pa.int64()),
-                "base": pa.array([logs[s].sum() + logs[END] if s else logs[END] for s in spelled], pa.float64()),
-                "score": pa.array(log_likelihoods(model, spelled), pa.float64()),
+                "n_outside": pa.array([int(((c == RARE) | (c >= SYMBOLS)).sum()) for c in coded], pa.int64()),
+                "base": pa.array([logs[c].sum() + logs[END] for c in coded], pa.float64()),
+                "outside": pa.array([logs[c[c >= SYMBOLS]].sum() for c in coded], pa.float64()),
                 "rare": pa.array([list(r) for r in rare], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
                 "times": pa.array([list(r.values()) for r in rare], pa.list_(pa.int32())),
             }
             row += len(texts)
-            yield pa.record_batch(list(columns.values()), list(columns))
+            waiting.append(pa.record_batch(list(columns.values()), list(columns)))
+            symbols += [np.where(c < SYMBOLS, c, RARE).astype(np.int32) for c in coded]
+            size += sum(map(len, coded))
+            if size >= at_once:
+                yield score()
+                waiting, symbols, size = [], [], 0
+        if waiting:
+            yield score()
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    scored = common.stage(keyed.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_rare long, base double, score double, rare array<string>, times array<int>"), "language-scores")
+    scored = common.stage(keyed.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_rare long, n_outside long, base double, outside double, rare array<string>, times array<int>, score double"), "language-scores")
     words = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
     seen = words.join(counts, "word").groupBy("row").agg(F.sum("times").alias("n"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("logs"))
     n, logs = F.coalesce("n", F.lit(0)), F.coalesce("logs", F.lit(0.0))
-    end_known = F.lit(0 if known[END] else 1)
-    rare_types = distinct - len(frequent) - (1 if ends else 0)
+    end_unknown = F.lit(0 if ends else 1)
+    outside_types = distinct - min(len(frequent), SYMBOLS - 2) - (1 if ends else 0)
     return scored.drop("rare", "times").join(seen, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + n - end_known).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        "doc_id", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + n - end_unknown).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + logs - F.col("n_rare") * float(np.log10(rest + rare_types + 1))).alias("score"),
+        (F.col("score") + F.col("outside") + logs - F.col("n_outside") * float(np.log10(outside + outside_types + 1))).alias("score"),
     )
 
 

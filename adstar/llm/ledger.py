@@ -33,8 +33,9 @@ def complete(
     docs: DataFrame, folder: str, version: str, schema: str,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
 ) -> DataFrame:
-    """Process the distinct texts of ``docs`` (doc_id, text) that the ledger lacks under
-    ``version``, append them, and return (doc_id, n_bytes, ``schema``) for every row.
+    """Process the distinct texts of ``docs`` that the ledger lacks under ``version``,
+    append them, and return the columns of ``docs`` without ``text``, the size of the text
+    as ``n_bytes``, and the columns of ``schema``, for every row.
 
     ``compute`` turns batches of (digest, text) into batches of (digest, ``schema``).
     Copies of a text are reduced to one inside each task before the shuffle, so a text
@@ -45,5 +46,5 @@ def complete(
     known = stored(docs, folder, version, schema).select("digest")
     distinct.join(known, "digest", "left_anti").mapInArrow(compute, f"digest binary, {schema}").write.mode("append").parquet(f"{folder}/version={version}")
     results = stored(docs, folder, version, schema).dropDuplicates(["digest"])
-    keys = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest().alias("digest"))
+    keys = docs.withColumns({"n_bytes": F.octet_length("text").cast("long"), "digest": digest()}).drop("text")
     return keys.join(results, "digest", "left").drop("digest")

@@ -146,14 +146,15 @@ def fit(content: list[str], boilerplate: list[str], steps: int = 300, rate: floa
     return LineField(params[:-4], params[-4:].reshape(2, 2))
 
 
-MEASURED = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long", "content_words": "long"}
+MEASURED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_words"]
 
 
-def measure_lines(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measure_lines(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Word and line counts of every whole text, with the words in content lines:
     (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content_words).
 
-    Null and empty texts count 0 everywhere; repeated rows and null ids are kept."""
+    Null and empty texts count 0 everywhere; repeated rows and null ids are kept. With
+    ``carry`` the input row comes along as ``row``."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +167,10 @@ def measure_lines(docs: DataFrame, field: LineField, id_col: str = "doc_id", tex
                     sum(counts), len(visible.decode()), len(text) - len(text.translate(None, SYMBOLS)), repeats, repeated_words(text.split()),
                     sum(n for n, state in zip(counts, shared.value.label(lines)) if state),
                 ))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", *MEASURED])
+            yield common.result(batch, **{name: pa.array(c, pa.int64()) for name, c in zip(MEASURED, zip(*rows))})
 
-    keyed = common.keyed_texts(docs, id_col, text_col)
-    columns = ", ".join(f"{k} {v}" for k, v in MEASURED.items())
-    return keyed.mapInArrow(run, f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, {columns}")
+    keyed = common.keyed_texts(docs, id_col, text_col, carry)
+    return keyed.mapInArrow(run, common.result_schema(keyed, ", ".join(f"{name} long" for name in MEASURED)))
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, rows: int = 1000, passage: int = 6000) -> LineField:

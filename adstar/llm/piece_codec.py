@@ -157,12 +157,12 @@ def encoder(model: bytes) -> BacktrackingEncoder:
     return _ENCODERS[key]
 
 
-def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Encode every whole text with a SentencePiece BPE model, add its end id, and decode
     the ids again: (doc_id, ids array<int>, decoded string), one row per input row.
 
     Null and empty texts have only the end id and decode to ''. Repeated rows and null
-    ids are kept; other columns are not read."""
+    ids are kept. With ``carry`` the input row comes along as ``row``."""
     with open(model_path, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -174,10 +174,10 @@ def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded)))
             decoded = pa.array([codec.library.decode(c.tolist()) for c in coded], pa.string())
-            yield pa.record_batch([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+            yield common.result(batch, ids=ids, decoded=decoded)
 
-    keyed = common.keyed_texts(docs, id_col, text_col)
-    return keyed.mapInArrow(convert, f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+    keyed = common.keyed_texts(docs, id_col, text_col, carry)
+    return keyed.mapInArrow(convert, common.result_schema(keyed, "ids array<int>, decoded string"))
 
 
 def document_pieces(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:

@@ -89,10 +89,10 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, id_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.slices(batches):
-            yield pa.record_batch([batch.column("doc_id"), pa.array(shared.value.score(common.utf8(batch.column("text"))))], ["doc_id", "score"])
+            yield common.result(batch, score=pa.array(shared.value.score(common.utf8(batch.column("text")))))
 
     keyed = common.keyed_texts(docs, id_col, text_col)
-    return keyed.mapInArrow(run, f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, score double")
+    return keyed.mapInArrow(run, common.result_schema(keyed, "score double"))
 
 
 def document_quality(spark: SparkSession, source_dir: str, rows: int = 1500, passage: int = 4000, least: float = 0.3) -> DataFrame:

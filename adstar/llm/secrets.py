@@ -46,7 +46,7 @@ def find_spans(text: str, rules: list[tuple]) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def scan_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: list[tuple] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: list[tuple] = RULES, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Secrets in every whole text: (doc_id, n_bytes, spans), one row per input row.
 
     Each row is one version of a path. Its text is addressed by content; only pairs of
@@ -55,7 +55,8 @@ def scan_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: list[tup
     which scans everything anew. ``ledger_dir`` is a folder on shared storage that later
     runs can reuse (default: a new one for this run).
 
-    Null and empty texts have no spans; repeated rows and null ids are kept."""
+    Null and empty texts have no spans; repeated rows and null ids are kept. With ``carry``
+    the input row comes along as ``row``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = [(kind, re.compile(quick_form(p, group, least), re.ASCII | (re.IGNORECASE if folded else 0)), group, least) for kind, p, folded, group, least in rules]
@@ -66,7 +67,7 @@ def scan_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: list[tup
 
     version = hashlib.sha256(json.dumps(rules).encode()).hexdigest()
     folder = ledger_dir or run_dir(docs.sparkSession, "secret-ledger")
-    return ledger.complete(common.keyed_texts(docs, id_col, text_col), folder, version, f"spans {SPANS}", scan)
+    return ledger.complete(common.keyed_texts(docs, id_col, text_col, carry), folder, version, f"spans {SPANS}", scan)
 
 
 def joined(spans: F.Column) -> F.Column:
