@@ -18,6 +18,9 @@ PERCENT = 75
 # which leaves out fewer than one such pair in 100,000.
 BANDS, ROWS = 44, 5
 SIZE = BANDS * ROWS
+# One bit of each coordinate differs with probability (1 - similarity) / 2. Of pairs at the
+# least similarity, fewer than one in ten million differ in more than APART bits.
+APART = 60
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64((1 << 44) - 1)
 
@@ -71,21 +74,27 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def outline(bins: np.ndarray) -> np.ndarray:
+    """One bit of each coordinate, packed into 64-bit integers."""
+    return np.packbits(np.pad((bins & np.uint64(1)).astype(bool), (0, -SIZE % 64))).view(np.int64)
+
+
+OUTLINE = [f"bits{i}" for i in range(-(-SIZE // 64))]
+
+
 def sketched(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands) of every row; ``set_key`` is equal for equal
-    sets and null for an empty one."""
+    """(doc_id, n_shingles, set_key, bands, outline) of every row; ``set_key`` is equal for
+    equal sets and null for an empty one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.slices(batches):
             sets = [shingles(t) for t in common.utf8(batch.column("text"))]
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            bands = [band_keys(sketch(s)) if len(s) else None for s in sets]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands"],
-            )
+            bins = [sketch(s) if len(s) else None for s in sets]
+            longs = lambda of: pa.array([None if b is None else of(b) for b in bins], pa.list_(pa.int64()))
+            yield common.result(batch, n_shingles=pa.array(map(len, sets), pa.int64()), set_key=pa.array(keys, pa.binary()), bands=longs(band_keys), outline=longs(outline))
 
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key binary, bands array<long>")
+    return docs.mapInArrow(run, common.result_schema(docs, "n_shingles long, set_key binary, bands array<long>, outline array<long>"))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -124,9 +133,10 @@ def labelled(members: DataFrame, components: DataFrame | None) -> DataFrame:
     return found.withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
 
 
-def fits(a: str, b: str, percent: int = PERCENT) -> F.Column:
-    """Sets whose sizes differ too much cannot be similar."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def may_link(a: str, b: str) -> F.Column:
+    """False for pairs of classes (structs) whose set sizes or outlines rule a link out."""
+    sizes = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * PERCENT
+    return sizes & (sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE), F.lit(0)) <= APART)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are one class from the start. Classes that share a band are
     candidates. First each class is checked against the most similar of its bands' smallest
     members, twice; that joins nearly all of a large group with one check per member. Then
-    every pair that shares a band and is still in different groups is checked, so no link
+    every pair that shares a band, is still in different groups and looks alike is checked, so no link
     between groups is missed, while a group of thousands never yields all its pairs.
 
     Null and empty texts are linked with nothing. Ids are integers; rows with a null id get
@@ -147,10 +157,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = common.keyed_texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketches = common.stage(sketched(keyed), "near-sketches")
     usable = sketches.where("set_key is not null and doc_id is not null")
-    classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = classes.select("id", "n", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("band")
-    members = common.stage(members.join(shared, "band", "left_semi"), "near-bands")
+    classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("outline").alias("outline"))
+    every = classes.select("id", F.explode("bands").alias("band"))
+    shared = every.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("band")
+    about = classes.select("id", F.struct("id", "n", *[F.col("outline")[i].alias(c) for i, c in enumerate(OUTLINE)]).alias("own"))
+    members = common.stage(every.join(shared, "band", "left_semi").join(about, "id"), "near-bands")
 
     links, components = None, None
 
@@ -162,22 +173,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     for _ in range(2):
         now = labelled(members, components)
-        centres = now.groupBy("band").agg(F.min(F.struct("component", "id", "n")).alias("c"), F.max("component").alias("last")).where("c.component < last").select("band", "c")
-        offers = now.join(centres, "band").where("component <> c.component").where(fits("n", "c.n"))
-        best = offers.groupBy("id", F.col("c.id").alias("centre")).count().groupBy("id").agg(F.max(F.struct("count", "centre")).alias("best"))
+        centres = now.groupBy("band").agg(F.min(F.struct("component", "own")).alias("c"), F.max("component").alias("last")).where("c.component < last").select("band", "c")
+        offers = now.join(centres, "band").where("component <> c.component").where(may_link("own", "c.own"))
+        best = offers.groupBy("id", F.col("c.own.id").alias("centre")).count().groupBy("id").agg(F.max(F.struct("count", "centre")).alias("best"))
         checked(best.select(F.col("best.centre").alias("a"), F.col("id").alias("b")))
 
     now = common.stage(labelled(members, components), "near-members")
     centres = now.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("band", "main")
     apart = now.join(centres, "band")
-    strays = apart.where("component <> main").select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    others = apart.select("band", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"))
-    left = strays.join(others, "band").where("of_a <> of_b").where(fits("n_a", "n_b"))
-    checked(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    strays = apart.where("component <> main").select("band", F.col("own").alias("a"), F.col("component").alias("of_a"))
+    others = apart.select("band", F.col("own").alias("b"), F.col("component").alias("of_b"))
+    left = strays.join(others, "band").where("of_a <> of_b").where(may_link("a", "b"))
+    checked(left.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
     of_class = labelled(classes.select("set_key", "id"), components).select("set_key", F.col("component").alias("class_component"))
     component = F.coalesce("class_component", "doc_id")
-    return sketches.drop("bands").join(of_class, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return sketches.drop("bands", "outline").join(of_class, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ piece goes through the tokenizers library once per worker and is then looked up.
 from __future__ import annotations
 
 import re
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A space with a visible character on both sides.
@@ -17,24 +17,32 @@ CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
 class PieceCache(dict):
-    """Token ids (little-endian unsigned 32-bit) of pieces, emptied when it outgrows
-    ``budget`` bytes of pieces and ids."""
+    """Token ids (little-endian unsigned 32-bit) of pieces. When it outgrows ``budget``
+    bytes, its content becomes the older half, from which pieces still in use come back."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, budget: int = 100 << 20):
+    def __init__(self, tokenizer: Tokenizer, lead: str, budget: int = 90 << 20):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer, self.lead, self.budget, self.held = tokenizer, lead, budget, 0
 
     def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self]
+        new = pieces.difference(self)
         if not new:
             return
         if self.held > self.budget:
+            self.older = dict(self)
             self.clear()
-            self.held, new = 0, list(pieces)
-        found = self.tokenizer.encode_batch_fast([self.lead + p for p in new], add_special_tokens=False)
-        for piece, encoding in zip(new, found):
-            self[piece] = ids = np.array(encoding.ids, "<u4").tobytes()
-            self.held += len(piece) + len(ids) + 150
+            self.held, new = 0, pieces
+        for piece in new.intersection(self.older):
+            self.put(piece, self.older[piece])
+        new = list(new.difference(self.older))
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast([self.lead + p for p in new], add_special_tokens=False)):
+            ids = encoding.ids
+            self.put(piece, pack(f"<{len(ids)}I", *ids))
+
+    def put(self, piece: str, ids: bytes) -> None:
+        self[piece] = ids
+        self.held += len(piece) + len(ids) + 150
 
 
 class WholeTextEncoder:
