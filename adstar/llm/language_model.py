@@ -159,12 +159,30 @@ def spell(lexicon: dict[bytes, int], text: bytes) -> list[int]:
     return [get(w, RARE) for w in words_of(text)]
 
 
-def learn_locally(network: Network, texts: Iterator[list[int]], rate: float) -> int:
-    """Adjust ``network`` to the texts, each ended by END, laid end to end in lanes."""
+def learn_locally(network: Network, texts: Iterator[list[int]], rate: float, least: int = 40) -> int:
+    """Adjust ``network`` to the texts and return their words and ends. Texts that fill fewer
+    than ``least`` windows are read again until that many have been learned."""
+    kept, seen = [], 0
+
+    def noted() -> Iterator[list[int]]:
+        nonlocal seen
+        for text in texts:
+            seen += len(text) + 1
+            if seen < least * LANES * STEPS:
+                kept.append(text)
+            yield text
+
+    learn_pass(network, noted(), rate)
+    for _ in range(min(least, least * LANES * STEPS // max(1, seen)) if seen else 0):
+        learn_pass(network, iter(kept), rate)
+    return seen
+
+
+def learn_pass(network: Network, texts: Iterator[list[int]], rate: float) -> None:
+    """One pass over the texts, each ended by END and laid end to end in lanes."""
     squares = Network(*[np.full_like(p, 1e-6) for p in network.parts()])
-    lanes, h, seen = [[END] for _ in range(LANES)], np.zeros((LANES, HIDDEN), np.float32), 0
+    lanes, h = [[END] for _ in range(LANES)], np.zeros((LANES, HIDDEN), np.float32)
     for text in texts:
-        seen += len(text) + 1
         min(lanes, key=len).extend([*text, END])
         while min(map(len, lanes)) > STEPS:
             h = network.learn(np.array([lane[: STEPS + 1] for lane in lanes]).T, h, squares, rate)
@@ -181,7 +199,6 @@ def learn_locally(network: Network, texts: Iterator[list[int]], rate: float) ->
             window[: min(len(lane), steps + 1), i] = lane[: steps + 1]
         h = network.learn(window, h, squares, rate)
         lanes = [lane[steps:] for lane in lanes]
-    return seen
 
 
 def mean_network(learned: DataFrame, parts: int, fan_in: int = 16) -> Network | None:
@@ -209,7 +226,7 @@ def mean_network(learned: DataFrame, parts: int, fan_in: int = 16) -> Network |
     return Network(*[flat[e - p.size : e].reshape(p.shape).astype(np.float32) for e, p in zip(ends, empty.parts())])
 
 
-def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share: int = 16, rounds: int = 1, rate: float = 0.2) -> Network:
+def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share: int = 8, rounds: int = 1, rate: float = 0.2) -> Network:
     """Learn from one in ``share`` of the texts, chosen by a hash, so from more of them as
     the corpus grows. In each round every task adjusts its own copy of the network to its
     texts, and the mean of the copies is where the next round starts."""
@@ -259,7 +276,7 @@ def log_likelihoods(network: Network, texts: list[np.ndarray], lanes: int = 512,
 
 
 # ---------------------------------------------------------------------------- scoring
-def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], share: int = 16, at_once: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], share: int = 8, at_once: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-likelihood of every whole text under a model of the rows ``train_on`` selects:
     (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
