@@ -48,7 +48,7 @@ def export_number(col: Column | str) -> Column:
 
 def export_count(col: Column | str) -> Column:
     """Count cell of a spreadsheet export: :func:`export_number` truncated toward zero."""
-    return export_number(col).cast("bigint")
+    return F.coalesce(export_number(col).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def is_json_number(value_type: Column) -> Column:
@@ -75,15 +75,21 @@ def posted_count(text: Column, value_type: Column) -> Column:
     """Count field of a posted JSON row: a number's integer part, a string's leading
     integer, else 0."""
     lead = F.regexp_extract(text, _LEADING_INTEGER, 1)
-    parsed = F.when(is_json_number(value_type), _to_decimal(text).cast("bigint")).when(
+    parsed = F.when(is_json_number(value_type), _to_decimal(text).try_cast("bigint")).when(
         value_type == "STRING", F.when(lead != "", lead.try_cast("bigint"))
     )
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
 def money(col: Column) -> Column:
-    """Round half up to cents and store as ``decimal(18,4)``."""
-    return F.round(col, 2).cast(MONEY)
+    """Round half up to cents and store as ``decimal(18,4)``; see :func:`storable`."""
+    return storable(F.round(col, 2))
+
+
+def storable(col: Column) -> Column:
+    """An amount as ``decimal(18,4)``. One too large for it counts as unreadable, so 0;
+    null stays null."""
+    return F.when(col.isNotNull(), F.coalesce(col.try_cast(MONEY), F.lit(0).cast(MONEY)))
 
 
 def ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:

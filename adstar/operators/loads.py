@@ -129,9 +129,9 @@ def export_performance_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         trim_ws(_cell("ad")).alias("ad_name"),
         trim_ws(_cell("indicator")).alias("indicator"),
         trim_ws(_cell("action_key")).alias("action_key"),
-        N.export_number("amount_spent").cast(N.MONEY).alias("amount_spent"),
+        N.storable(N.export_number("amount_spent")).alias("amount_spent"),
         N.export_count("results").alias("results"),
-        N.export_number("cost_per_result").cast(N.MONEY).alias("cost_per_result"),
+        N.storable(N.export_number("cost_per_result")).alias("cost_per_result"),
         N.export_count("impressions").alias("impressions"),
     )
     return facts, rejected.select(*EXPORT_KEY, "reason")
@@ -147,7 +147,7 @@ def export_demographic_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         trim_ws(_cell("action_key")).alias("action_key"),
         trim_ws(_cell("age")).alias("age_range"),
         F.lower(trim_ws(_cell("gender"))).alias("gender"),
-        N.export_number("spend").cast(N.MONEY).alias("spend"),
+        N.storable(N.export_number("spend")).alias("spend"),
         N.export_count("impressions").alias("impressions"),
     )
     return facts, rejected.select(*EXPORT_KEY, "reason")
@@ -161,7 +161,7 @@ def export_region_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         "full_date",
         trim_ws(_cell("campaign")).alias("campaign_name"),
         trim_ws(_cell("region")).alias("region_name"),
-        N.export_number("spend").cast(N.MONEY).alias("spend"),
+        N.storable(N.export_number("spend")).alias("spend"),
         N.export_count("impressions").alias("impressions"),
     )
     return facts, rejected.select(*EXPORT_KEY, "reason")
@@ -200,7 +200,7 @@ def _posted_split(elements: DataFrame, require_region: bool = False) -> tuple[Da
 
 def _money_field(name: str) -> Column:
     text, kind = _field(name)
-    return N.posted_money(text, kind).cast(N.MONEY)
+    return N.storable(N.posted_money(text, kind))
 
 
 def _count_field(name: str) -> Column:

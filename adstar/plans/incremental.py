@@ -71,7 +71,7 @@ def restate_performance_days(
     campaign_dim = updater.campaigns(rebuilt.select("campaign_name"))
     updater.dates(rebuilt.select("full_date"))
     facts = dims.lookup_join(rebuilt, campaign_dim.select("campaign_id", "campaign_name"), "campaign_name")
-    store.replace_days(facts, FACT_TABLES["performance"], load_id)
+    store.replace_days(facts, FACT_TABLES["performance"], load_id, days)
 
 
 def insights_backfill_restate(
@@ -82,7 +82,7 @@ def insights_backfill_restate(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Load the performance facts, then restate the days of [start, end] (default:
-    trailing 31 days) twice; the table equals a single clean load either way."""
+    trailing 31 days); the table equals a single clean load."""
     src = RawSources(spark, source_dir)
     wh = InsightWarehouse.from_sources(src)
     root = warehouse_dir or run_dir(spark, "warehouse")
@@ -90,8 +90,7 @@ def insights_backfill_restate(
     if store.read(FACT_TABLES["performance"]) is None:
         _stream_load(spark, source_dir, "performance", root)
     lo, hi = (as_date(start), as_date(end)) if start is not None and end is not None else trailing_period(None, None)
-    for attempt in range(2):
-        restate_performance_days(wh, store, lo, hi, f"restate-{lo}-{hi}-{attempt}")
+    restate_performance_days(wh, store, lo, hi, f"restate-{lo}-{hi}")
     return store.read(FACT_TABLES["performance"]).select(
         *ingest.STREAM_KEYS["performance"], *ingest.FACT_COLUMNS["performance"]
     )
@@ -115,7 +114,6 @@ def region_dedupe(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     """Collapse the region fact table to one row per day, campaign and region."""
     store = _region_store(spark, source_dir, warehouse_dir)
     maintenance.dedupe_regions(store)
-    maintenance.dedupe_regions(store)
     return store.read(FACT_TABLES["regions"]).select(
         "full_date", "campaign_name", "region_name", "spend", "impressions", "created_at"
     )

@@ -160,28 +160,34 @@ def run_load(
         store.append(rejects, "rejects", ["load_id"])
     loaded = store.load_rows(table, load_id, date_keys)
     processed = loaded.count() if loaded is not None and date_keys else 0
-    failed = store.read("rejects").where(F.col("load_id") == load_id).count()
+    stored_rejects = store.read("rejects")
+    failed = 0 if stored_rejects is None else stored_rejects.where(F.col("load_id") == load_id).count()
     log = store.spark.createDataFrame(
         [(load_id, source, table, processed, failed, "success" if failed == 0 else "partial", started,
           _dt.datetime.now(_dt.timezone.utc))],
         "load_id string, source string, table_name string, rows_processed bigint, rows_failed bigint, "
         "status string, started_at timestamp, completed_at timestamp",
     )
-    store.append(log, "etl_logs")
+    logged = store.read("etl_logs")
+    if logged is None or not logged.where(F.col("load_id") == load_id).limit(1).collect():
+        store.append(log, "etl_logs")
     store.drop_staged(staged)
     return load_id
 
 
+def fact_table(store: WarehouseStore, feed: str) -> DataFrame:
+    """The fact table of a feed, without rows when nothing has been loaded yet."""
+    table = FACT_TABLES[feed]
+    types = {**LINEAGE_COLUMNS, **STORED_FACT_COLUMNS[table], "load_id": "string", "created_at": "timestamp"}
+    facts = store.read(table)
+    return facts if facts is not None else store.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in types.items()))
+
+
 def loaded_facts(
     store: WarehouseStore, feed: str, load_id: str, key: list[str], drop: tuple[str, ...] = ()
 ) -> DataFrame:
     """The fact rows one load wrote, keyed by their input position."""
-    facts = store.read(FACT_TABLES[feed])
-    if facts is None:
-        types = {**LINEAGE_COLUMNS, **STORED_FACT_COLUMNS[FACT_TABLES[feed]]}
-        schema = ", ".join(f"{c} {types[c]}" for c in [*key, *FACT_COLUMNS[feed]] if c not in drop)
-        return store.spark.createDataFrame([], schema)
-    facts = facts.where(F.col("load_id") == load_id)
+    facts = fact_table(store, feed).where(F.col("load_id") == load_id)
     return facts.select(*key, *[c for c in FACT_COLUMNS[feed] if c not in drop])
 
 

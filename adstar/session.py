@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +36,14 @@ def build_session(master: str | None = None, app: str = "adstar", conf: dict | N
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. When it is unset (a local run or a
-    test), a fresh local folder is created and registered as the checkpoint folder.
-    """
+    When it is unset, a folder under ``spark.sql.warehouse.dir`` is registered instead,
+    which executors share too."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="adstar-checkpoints-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s (local mode only)", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
+        log.warning("spark.checkpoint.dir is unset; using %s", root)
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -6,50 +6,56 @@ spreadsheet import rules read the same amount back.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.schemas import FEED_HEADERS
 
-_ROW_BITS = (1 << 33) - 1
-
 
 def cell_name(header: str) -> str:
     """Snake-case cell name of a header: 'AmountSpent' -> 'amount_spent', 'AdSet' -> 'ad_set'."""
     return re.sub(r"(?<!^)(?=[A-Z])", "_", header.strip()).lower()
 
 
+def parse_records(content: str, header: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Records of one file with their number (the header is 1), cells in the order of
+    ``header`` whatever the file's own order. Missing cells are blank, others ignored;
+    empty lines do not count."""
+    csv.field_size_limit(sys.maxsize)
+    text = content.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n")
+    records = enumerate((r for r in csv.reader(io.StringIO(text, newline="")) if r), 1)
+    names = [name.strip() for name in next(records, (1, []))[1]]
+    places = [names.index(h) if h in names else len(names) for h in header]
+    for number, cells in records:
+        yield number, [cells[i] if i < min(len(cells), len(names)) else "" for i in places]
+
+
 def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read headed UTF-8 CSV files of one feed (an optional byte-order mark is
-    dropped) into text cells bound by header name: ``source_file``, ``line_no`` and
-    one string column per feed column. Absent columns are blank, extra ones ignored.
+    """Read headed UTF-8 CSV files of one feed into text cells: ``source_file``,
+    ``line_no`` and one string column per feed column.
 
-    Files are read whole (quoted fields may hold line breaks), so each file is one
-    task; ``line_no`` is the record's ordinal plus one (the header is line 1).
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    by_header = {c.lstrip("﻿").strip(): c for c in raw.columns}
-    row_in_file = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
-    cells = [
-        (F.col(f"`{by_header[h]}`") if h in by_header else F.lit("")).cast("string").alias(
-            cell_name(h)
-        )
-        for h in FEED_HEADERS[feed]
-    ]
-    return raw.select(
-        F.input_file_name().alias("source_file"),
-        (row_in_file + F.lit(2)).cast("bigint").alias("line_no"),
-        *cells,
-    )
+    Each file's cells are bound by its own header, so files may differ in column order.
+    Quoted fields may hold line breaks, so a file is read as a whole, by one task;
+    ``line_no`` is the record's ordinal plus one (the header is line 1)."""
+    header = FEED_HEADERS[feed]
+    names = ["source_file", "line_no", *map(cell_name, header)]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("source_file"), batch.column("value")):
+                rows = [(name.as_py(), number, *cells) for number, cells in parse_records(content.as_py(), header)]
+                if rows:
+                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
+
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source_file"), "value")
+    return files.mapInArrow(parse, ", ".join(f"{n} {'long' if n == 'line_no' else 'string'}" for n in names))
 
 
 def decimal_comma(amount: Column) -> Column:

@@ -8,8 +8,9 @@ Layout under the root folder::
     rejects/  etl_logs/  summary_daily/  summary_campaign/
 
 Facts are partitioned by ``date_key`` so date filters prune whole folders. Every fact
-row carries the ``load_id`` of the load that wrote it; a replayed load finds its id
-already present and writes nothing. Dimensions only ever gain rows.
+row carries the ``load_id`` of the load that wrote it. ``committed_loads`` lists finished
+loads; its entry is written last, so a replayed load that is listed writes nothing and one
+that broke off is written anew. Dimensions only ever gain rows.
 """
 
 from __future__ import annotations
@@ -79,7 +80,8 @@ class WarehouseStore:
     def read(self, table: str) -> DataFrame | None:
         """The table, or None when nothing has been written to it yet."""
         try:
-            return self.spark.read.parquet(self.path(table))
+            found = self.spark.read.parquet(self.path(table))
+            return found.where("full_date is not null") if table in FACT_COLUMNS else found
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
@@ -119,33 +121,53 @@ class WarehouseStore:
             existing = existing.where(F.col("date_key").isin(date_keys))
         return existing.where(F.col("load_id") == load_id)
 
-    def has_load(self, table: str, load_id: str, date_keys: list[int] | None = None) -> bool:
-        """True when some rows of ``load_id`` are already stored."""
-        rows = self.load_rows(table, load_id, date_keys)
-        return rows is not None and bool(rows.limit(1).collect())
+    def is_committed(self, table: str, load_id: str) -> bool:
+        """True when ``load_id`` has finished writing to ``table``, whatever became of its
+        rows since."""
+        ledger = self.read("committed_loads")
+        return ledger is not None and bool(ledger.where((F.col("load_id") == load_id) & (F.col("table_name") == table)).limit(1).collect())
+
+    def commit(self, table: str, load_id: str) -> None:
+        entry = self.spark.createDataFrame([(load_id, table)], "load_id string, table_name string")
+        self.append(entry.withColumn("committed_at", F.current_timestamp()), "committed_loads")
 
     def append_facts(self, facts: DataFrame, table: str, load_id: str) -> list[int]:
         """Append fact rows under ``load_id``, partitioned by date, and return the day
-        keys the load covers. Nothing is written when that load is already stored
-        (a replay); only the covered days are checked. Rows are sorted by date inside
-        each task, so a task writes one file per date it holds, one file at a time."""
+        keys the load covers. Nothing is written when that load is committed (a replay).
+        Rows that an interrupted attempt left behind are replaced. Each day is written by
+        as few tasks as its size allows."""
         keys = [r[0] for r in facts.select(date_key(F.col("full_date"))).distinct().collect()]
-        if not keys or self.has_load(table, load_id, keys):
+        if self.is_committed(table, load_id):
             return keys
         rows = uniform_facts(facts, table).withColumns(
             {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
-        ).sortWithinPartitions("date_key")
-        self.append(rows, table, ["date_key"])
+        ).hint("rebalance", "date_key")
+        left = self.load_rows(table, load_id, keys) if keys else None
+        if left is not None and left.limit(1).collect():
+            days = self.read(table).where(F.col("date_key").isin(keys) & (F.col("load_id") != load_id))
+            others, staged = self.stage(days, f"others-{load_id}")
+            self._overwrite_days(others.unionByName(rows, allowMissingColumns=True), table)
+            self.drop_staged(staged)
+        elif keys:
+            self.append(rows, table, ["date_key"])
+        self.commit(table, load_id)
         return keys
 
-    def replace_days(self, facts: DataFrame, table: str, load_id: str) -> None:
-        """Replace whole date partitions with ``facts``: every day present in ``facts``
-        is overwritten, other days stay untouched (dynamic partition overwrite)."""
-        rows = uniform_facts(facts, table).withColumns(
-            {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
-        ).sortWithinPartitions("date_key")
+    def replace_days(self, facts: DataFrame, table: str, load_id: str, days: DataFrame | None = None) -> None:
+        """Replace whole date partitions with ``facts``: every day present in ``facts`` or
+        in ``days`` (``full_date``) is overwritten, other days stay untouched. A day that
+        is left without facts keeps one row without a date, which readers skip."""
+        stamped = lambda key: {"date_key": key, "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
+        rows = uniform_facts(facts, table).withColumns(stamped(date_key(F.col("full_date"))))
+        if days is not None:
+            emptied = days.join(facts.select("full_date").distinct(), "full_date", "left_anti")
+            rows = rows.unionByName(emptied.select(*[c.alias(n) for n, c in stamped(date_key(F.col("full_date"))).items()]), allowMissingColumns=True)
+        self._overwrite_days(rows, table)
+
+    def _overwrite_days(self, rows: DataFrame, table: str) -> None:
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "date_key")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key")
             .parquet(self.path(table))
