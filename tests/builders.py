@@ -39,17 +39,7 @@ def records(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 # Product keyword rules used by the report tests: (rule order, product line, keyword).
 PRODUCT_RULES = [
-    (1, "DIRTY MILK", "DIRTY MILK"),
-    (2, "MATCHA", "MATCHA"),
-    (3, "LENGLINH", "LENGLINH"),
-    (4, "WHITE CRUSH", "WHITE CRUSH"),
-    (5, "CHOCO LOCO", "CHOCO LOCO"),
-    (6, "GOLD JUICE", "GOLD JUICE"),
-    (7, "EXTRAIT EXTREME", "EXTRAIT"),
-    (8, "MAISON DE AMALRIC", "MAISON DE AMALRIC"),
-    (9, "BLACK FRIDAY", "BLACK FRIDAY"),
-    (10, "CHRISTMAS", "GIÁNG SINH"),
-    (11, "CHRISTMAS", "CHRISTMAS"),
-    (12, "CHRISTMAS", "LỄ HỘI"),
-    (13, "CHRISTMAS", "MÙA LỄ"),
+    (1, "PEBBLE", "PEBBLE"),
+    (2, "HARVEST", "MÙA GẶT"),
+    (3, "HARVEST", "HARVEST"),
 ]

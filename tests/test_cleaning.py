@@ -88,11 +88,11 @@ def test_classifiers(spark):
 
 
 def test_product_line_priority_and_unicode(spark):
-    rules = [(1, "MATCHA", "MATCHA"), (2, "CHRISTMAS", "GIÁNG SINH"), (3, "CHRISTMAS", "CHRISTMAS")]
+    rules = [(1, "PEBBLE", "PEBBLE"), (2, "HARVEST", "MÙA GẶT"), (3, "HARVEST", "HARVEST")]
     decomposed = "giáng sinh"
-    df = spark.createDataFrame([("Christmas Matcha",), ("giáng sinh",), (decomposed,), ("Gift",)], "ad_name string")
+    df = spark.createDataFrame([("Harvest Pebble",), ("mùa gặt",), (decomposed,), ("Gift",)], "ad_name string")
     got = [r[0] for r in df.select(C.product_line(F.col("ad_name"), rules)).collect()]
-    assert got == ["MATCHA", "CHRISTMAS", "Mix Product", "Mix Product"]
+    assert got == ["PEBBLE", "HARVEST", "Mix Product", "Mix Product"]
 
 
 def test_calendar_weeks_and_names(spark):

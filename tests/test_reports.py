@@ -12,12 +12,12 @@ from tests.builders import PRODUCT_RULES
 
 # (date, campaign, ad, spend, results, impressions); made-up figures.
 FACTS = [
-    ("2025-10-13", "Mess FB", "Matcha A", 100, 0, 1000),
-    ("2025-10-14", "Mess FB", "Matcha A", 200, 4, 1000),
-    ("2025-10-14", "Mess FB IG", "Christmas Matcha", 100, 2, 500),
+    ("2025-10-13", "Mess FB", "Pebble A", 100, 0, 1000),
+    ("2025-10-14", "Mess FB", "Pebble A", 200, 4, 1000),
+    ("2025-10-14", "Mess FB IG", "Harvest Pebble", 100, 2, 500),
     ("2025-10-15", "Night Mess", "Gift set", 50, 1, 250),
     ("2025-10-15", "Impression FB", "Extrait", 300, 0, 7000),
-    ("2025-10-16", "Mess FB", "giáng sinh", 150, 5, 500),
+    ("2025-10-16", "Mess FB", "mùa gặt", 150, 5, 500),
     ("2025-10-16", "Visit IG", None, 200, 8, 750),
 ]
 PERIOD = ("2025-10-14", "2025-10-16")
@@ -67,20 +67,20 @@ def test_breakdowns_sum_to_kpi(facts, campaigns):
 def test_top_ads(facts, campaigns):
     fb = rankings.top_ads(facts, campaigns, "Message", "Facebook", "results", *PERIOD)
     assert [(r["rank"], r.ad_name, r.total_results) for r in fb.collect()] == [
-        (1, "giáng sinh", 5), (2, "Matcha A", 4), (3, "Christmas Matcha", 2)]
+        (1, "mùa gặt", 5), (2, "Pebble A", 4), (3, "Harvest Pebble", 2)]
     ig = rankings.top_ads(facts, campaigns, "Message", "Instagram", "results", *PERIOD)
-    assert [(r.ad_name, r.total_results) for r in ig.collect()] == [("Christmas Matcha", 2), ("Gift set", 1)]
+    assert [(r.ad_name, r.total_results) for r in ig.collect()] == [("Harvest Pebble", 2), ("Gift set", 1)]
     assert rankings.top_ads(facts, campaigns, "Visit", None, "results", *PERIOD).count() == 0
 
 
 def test_top_products_and_daily_grid(facts, campaigns):
     top = rankings.top_products(facts, campaigns, PRODUCT_RULES, "Message", "results", *PERIOD)
     assert [(r.product_line, r.total, r.spend) for r in top.collect()] == [
-        ("MATCHA", 6, 300.0), ("CHRISTMAS", 5, 150.0), ("Mix Product", 1, 50.0)]
+        ("PEBBLE", 6, 300.0), ("HARVEST", 5, 150.0), ("Mix Product", 1, 50.0)]
     grid = rankings.product_daily_grid(facts, campaigns, PRODUCT_RULES, "Facebook", *PERIOD)
     assert [(r.product_line, r["rank"], str(r.full_date), r.results) for r in grid.collect()] == [
-        ("MATCHA", 1, "2025-10-14", 6), ("MATCHA", 1, "2025-10-16", 0),
-        ("CHRISTMAS", 2, "2025-10-14", 0), ("CHRISTMAS", 2, "2025-10-16", 5)]
+        ("PEBBLE", 1, "2025-10-14", 6), ("PEBBLE", 1, "2025-10-16", 0),
+        ("HARVEST", 2, "2025-10-14", 0), ("HARVEST", 2, "2025-10-16", 5)]
     one = rankings.product_daily_grid(facts, campaigns, PRODUCT_RULES, "Facebook", *PERIOD, limit=1)
     assert [str(r.full_date) for r in one.collect()] == ["2025-10-14"]
 
