@@ -139,6 +139,40 @@ def may_link(a: str, b: str) -> F.Column:
     return sizes & (sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE), F.lit(0)) <= APART)
 
 
+def rare_shingles(docs: DataFrame, wanted: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rarest shingles of each wanted document: (shingle, component, own), where ``own``
+    has the id, the set's size and how many rarer shingles the set holds.
+
+    With all sets in one order, from rare to frequent, two similar sets share a shingle
+    within the first 100 - ``percent`` percent of each. So a document whose edits are its
+    own meets nobody here, however many others resemble it. Shingles of one document only
+    count for the order and are not returned."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.slices(batches, 64):
+            sets = [shingles(t).view(np.int64) for t in common.utf8(batch.column("text"))]
+            yield common.result(batch, n=pa.array(map(len, sets), pa.int64()), members=pa.array(sets, pa.list_(pa.int64())))
+
+    one_each = docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    sets = common.stage(one_each.mapInArrow(run, common.result_schema(docs, "n long, members array<long>")), "near-sets")
+    # Two texts may carry one id; the hash keeps their sets apart.
+    each = sets.select(F.col("doc_id").alias("id"), "n", F.xxhash64("members").alias("of"), F.explode("members").alias("shingle"))
+    # A written table of its own, so that Spark can split the join at a frequent shingle.
+    counts = common.stage(each.groupBy("shingle").agg(F.count("*").alias("c")).where("c > 1"), "near-shingle-counts")
+    order = each.join(counts, "shingle").groupBy("id", "n", "of").agg(F.array_sort(F.collect_list(F.struct("c", "shingle"))).alias("order"))
+    alone = F.col("n") - F.size("order")
+    first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
+    early = order.where(first > 0).select("id", "n", alone.alias("alone"), F.posexplode(F.slice("order", F.lit(1), first.cast("int"))).alias("at", "s"))
+    own = F.struct("id", "n", (F.col("alone") + F.col("at")).alias("before")).alias("own")
+    return early.join(wanted, "id").select(F.col("s.shingle").alias("shingle"), "component", own)
+
+
+def may_overlap(a: str, b: str, percent: int = PERCENT) -> F.Column:
+    """False if this can't be the first shingle that two similar sets share: too few follow."""
+    rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.before"), F.col(f"{b}.n") - F.col(f"{b}.before"))
+    return rest * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of near-duplicate documents: (doc_id, n_shingles, component_id, kept).
 
@@ -149,8 +183,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are one class from the start. Classes that share a band are
     candidates. First each class is checked against the most similar of its bands' smallest
     members, twice; that joins nearly all of a large group with one check per member. Then
-    every pair that shares a band, is still in different groups and looks alike is checked, so no link
-    between groups is missed, while a group of thousands never yields all its pairs.
+    the classes that still share a band with another group are compared through their rarest
+    shingles, which finds every link between groups, while thousands of documents that
+    merely resemble each other never yield all their pairs.
 
     Null and empty texts are linked with nothing. Ids are integers; rows with a null id get
     their own row with a null component. Repeated rows are kept."""
@@ -179,11 +214,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         checked(best.select(F.col("best.centre").alias("a"), F.col("id").alias("b")))
 
     now = common.stage(labelled(members, components), "near-members")
-    centres = now.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("band", "main")
-    apart = now.join(centres, "band")
-    strays = apart.where("component <> main").select("band", F.col("own").alias("a"), F.col("component").alias("of_a"))
-    others = apart.select("band", F.col("own").alias("b"), F.col("component").alias("of_b"))
-    left = strays.join(others, "band").where("of_a <> of_b").where(may_link("a", "b"))
+    split = now.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
+    undecided = now.join(split, "band", "left_semi").select("id", "component").distinct()
+    rare = common.stage(rare_shingles(keyed, undecided), "near-rare")
+    centres = rare.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("shingle", "main")
+    apart = rare.join(centres, "shingle")
+    strays = apart.where("component <> main").select("shingle", F.col("own").alias("a"), F.col("component").alias("of_a"))
+    others = apart.select("shingle", F.col("own").alias("b"), F.col("component").alias("of_b"))
+    left = strays.join(others, "shingle").where("of_a <> of_b").where(may_overlap("a", "b"))
     checked(left.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
     of_class = labelled(classes.select("set_key", "id"), components).select("set_key", F.col("component").alias("class_component"))
