@@ -139,8 +139,8 @@ def may_link(a: str, b: str) -> F.Column:
     return sizes & (sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE), F.lit(0)) <= APART)
 
 
-def rare_shingles(docs: DataFrame, wanted: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The rarest shingles of each wanted document: (shingle, component, own), where ``own``
+def rare_shingles(docs: DataFrame, components: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rarest shingles of each document of ``docs``: (shingle, component, own), where ``own``
     has the id, the set's size and how many rarer shingles the set holds.
 
     With all sets in one order, from rare to frequent, two similar sets share a shingle
@@ -151,12 +151,13 @@ def rare_shingles(docs: DataFrame, wanted: DataFrame, percent: int = PERCENT) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.slices(batches, 64):
             sets = [shingles(t).view(np.int64) for t in common.utf8(batch.column("text"))]
-            yield common.result(batch, n=pa.array(map(len, sets), pa.int64()), members=pa.array(sets, pa.list_(pa.int64())))
+            # Two texts may carry one id; a hash keeps their sets apart.
+            of = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets], pa.int64())
+            yield common.result(batch, n=pa.array(map(len, sets), pa.int64()), of=of, members=pa.array(sets, pa.list_(pa.int64())))
 
-    one_each = docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    sets = common.stage(one_each.mapInArrow(run, common.result_schema(docs, "n long, members array<long>")), "near-sets")
-    # Two texts may carry one id; the hash keeps their sets apart.
-    each = sets.select(F.col("doc_id").alias("id"), "n", F.xxhash64("members").alias("of"), F.explode("members").alias("shingle"))
+    once = docs.dropDuplicates(["doc_id", "text"])
+    sets = common.stage(once.mapInArrow(run, common.result_schema(docs, "n long, of long, members array<long>")), "near-sets")
+    each = sets.select(F.col("doc_id").alias("id"), "n", "of", F.explode("members").alias("shingle"))
     # A written table of its own, so that Spark can split the join at a frequent shingle.
     counts = common.stage(each.groupBy("shingle").agg(F.count("*").alias("c")).where("c > 1"), "near-shingle-counts")
     order = each.join(counts, "shingle").groupBy("id", "n", "of").agg(F.array_sort(F.collect_list(F.struct("c", "shingle"))).alias("order"))
@@ -164,7 +165,7 @@ def rare_shingles(docs: DataFrame, wanted: DataFrame, percent: int = PERCENT) ->
     first = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
     early = order.where(first > 0).select("id", "n", alone.alias("alone"), F.posexplode(F.slice("order", F.lit(1), first.cast("int"))).alias("at", "s"))
     own = F.struct("id", "n", (F.col("alone") + F.col("at")).alias("before")).alias("own")
-    return early.join(wanted, "id").select(F.col("s.shingle").alias("shingle"), "component", own)
+    return early.join(components, "id").select(F.col("s.shingle").alias("shingle"), "component", own)
 
 
 def may_overlap(a: str, b: str, percent: int = PERCENT) -> F.Column:
@@ -200,9 +201,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links, components = None, None
 
-    def checked(pairs: DataFrame) -> None:
+    def checked(pairs: DataFrame, texts: DataFrame) -> None:
         nonlocal links, components
-        found = confirm(pairs, keyed)
+        found = confirm(pairs, texts)
         links = found if links is None else links.union(found)
         components = common.stage(common.connected_components(links), "near-components")
 
@@ -211,18 +212,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         centres = now.groupBy("band").agg(F.min(F.struct("component", "own")).alias("c"), F.max("component").alias("last")).where("c.component < last").select("band", "c")
         offers = now.join(centres, "band").where("component <> c.component").where(may_link("own", "c.own"))
         best = offers.groupBy("id", F.col("c.own.id").alias("centre")).count().groupBy("id").agg(F.max(F.struct("count", "centre")).alias("best"))
-        checked(best.select(F.col("best.centre").alias("a"), F.col("id").alias("b")))
+        checked(best.select(F.col("best.centre").alias("a"), F.col("id").alias("b")), keyed)
 
     now = common.stage(labelled(members, components), "near-members")
     split = now.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
     undecided = now.join(split, "band", "left_semi").select("id", "component").distinct()
-    rare = common.stage(rare_shingles(keyed, undecided), "near-rare")
+    texts = common.stage(keyed.join(undecided.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "near-undecided")
+    rare = common.stage(rare_shingles(texts, undecided), "near-rare")
     centres = rare.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("shingle", "main")
     apart = rare.join(centres, "shingle")
     strays = apart.where("component <> main").select("shingle", F.col("own").alias("a"), F.col("component").alias("of_a"))
     others = apart.select("shingle", F.col("own").alias("b"), F.col("component").alias("of_b"))
     left = strays.join(others, "shingle").where("of_a <> of_b").where(may_overlap("a", "b"))
-    checked(left.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+    checked(left.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct(), texts)
 
     of_class = labelled(classes.select("set_key", "id"), components).select("set_key", F.col("component").alias("class_component"))
     component = F.coalesce("class_component", "doc_id")
