@@ -220,7 +220,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = common.stage(keyed.join(undecided.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "near-undecided")
     rare = common.stage(rare_shingles(texts, undecided), "near-rare")
     centres = rare.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last").select("shingle", "main")
-    apart = rare.join(centres, "shingle")
+    # Both are written, so that Spark can split the joins at a frequent shingle.
+    apart = common.stage(rare.join(common.stage(centres, "near-centres"), "shingle"), "near-apart")
     strays = apart.where("component <> main").select("shingle", F.col("own").alias("a"), F.col("component").alias("of_a"))
     others = apart.select("shingle", F.col("own").alias("b"), F.col("component").alias("of_b"))
     left = strays.join(others, "shingle").where("of_a <> of_b").where(may_overlap("a", "b"))
