@@ -226,12 +226,10 @@ def mean_network(learned: DataFrame, parts: int, fan_in: int = 16) -> Network |
     return Network(*[flat[e - p.size : e].reshape(p.shape).astype(np.float32) for e, p in zip(ends, empty.parts())])
 
 
-def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share: int = 8, rounds: int = 1, rate: float = 0.2) -> Network:
-    """Learn from one in ``share`` of the texts, chosen by a hash, so from more of them as
-    the corpus grows. In each round every task adjusts its own copy of the network to its
-    texts, and the mean of the copies is where the next round starts."""
-    spark, network = docs.sparkSession, Network.start(counts)
-    chosen = common.stage(docs.where(F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(share)) == 0).select("text"), "language-texts")
+def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, rounds: int = 1, rate: float = 0.2) -> Network:
+    """Learn from all texts. In each round every task adjusts its own copy of the network to
+    its texts, and the mean of the copies is where the next round starts."""
+    spark, network, texts = docs.sparkSession, Network.start(counts), docs.select("text")
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(pickle.dumps((network, lexicon)))
 
@@ -242,8 +240,8 @@ def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, share:
                 flat = np.concatenate([p.ravel() for p in own.parts()]) * np.float32(words)
                 yield pa.record_batch([pa.array([flat.tobytes()], pa.binary()), pa.array([words], pa.int64())], ["network", "words"])
 
-        parts = chosen.rdd.getNumPartitions()
-        network = mean_network(chosen.mapInArrow(run, "network binary, words long"), parts) or network
+        parts = texts.rdd.getNumPartitions()
+        network = mean_network(texts.mapInArrow(run, "network binary, words long"), parts) or network
     return network
 
 
@@ -276,7 +274,7 @@ def log_likelihoods(network: Network, texts: list[np.ndarray], lanes: int = 512,
 
 
 # ---------------------------------------------------------------------------- scoring
-def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], share: int = 8, at_once: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], at_once: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-likelihood of every whole text under a model of the rows ``train_on`` selects:
     (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
@@ -298,7 +296,7 @@ def score_texts(docs: DataFrame, train_on: Callable[[DataFrame], DataFrame], sha
     known = np.zeros(SYMBOLS)
     known[: len(times)] = times[:SYMBOLS]
     known[RARE] = outside = total - int(known.sum())
-    network = train(learning, {w: i for w, i in codes.items() if i < SYMBOLS}, known, share)
+    network = train(learning, {w: i for w, i in codes.items() if i < SYMBOLS}, known)
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps((network, codes, np.log10(times + 1))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
