@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from adstar.llm import common, labelled
 
-CLASSES, MEMBERS = 64, 64  # the softmax picks a class, then a word of that class
+CLASSES, MEMBERS = 224, 224  # the softmax picks a class, then a word of that class
 SYMBOLS = CLASSES * MEMBERS
 END, RARE = 0, 1
 HIDDEN = 32
 LANES, STEPS = 128, 32  # texts side by side and words per window while learning
-COUNTED = 50_000  # words whose counts every task knows; the counts of others are joined
+COUNTED = SYMBOLS - 2  # words whose counts every task knows; the counts of others are joined
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -124,7 +124,7 @@ class Network:
     def learn(self, lines: np.ndarray, h: np.ndarray, squares: Network, rate: float) -> np.ndarray:
         """Truncated backpropagation over one window (steps + 1, lanes) of symbols; the
         state at its end is returned for the next window. A state is cleared after END."""
-        gradients = Network(*[np.zeros_like(p) for p in self.parts()])
+        gradients = Network(*[np.zeros_like(p) for p in (self.inputs[:0], *self.parts()[1:])])
         states, notes = [], []
         for symbols in lines[:-1]:
             h = h * (symbols != END)[:, None]
@@ -134,7 +134,7 @@ class Network:
         back = self.log_probabilities(np.concatenate(states), lines[1:].ravel(), gradients)[1].reshape(len(states), -1, HIDDEN)
         flow, given = np.zeros_like(h), [None] * len(states)
         for t in range(len(states) - 1, -1, -1):
-            flow = flow + back[t]
+            flow = np.clip(flow + back[t], -10, 10)  # or it can grow without bound in long windows
             keep, reset, fresh, turned, before = notes[t]
             by_fresh = flow * (1 - keep) * (1 - fresh * fresh)
             into = np.concatenate([flow * (before - fresh) * keep * (1 - keep), by_fresh * turned * reset * (1 - reset)], 1)
@@ -145,12 +145,12 @@ class Network:
         read = lines[:-1].ravel()
         order = np.argsort(read, kind="stable")
         used, starts = np.unique(read[order], return_index=True)
-        gradients.inputs[used] = np.add.reduceat(np.concatenate(given)[order], starts)
+        gradients.inputs = np.add.reduceat(np.concatenate(given)[order], starts)
         size = lines[1:].size
-        for p, g, s in zip(self.parts(), gradients.parts(), squares.parts()):
+        for p, g, s, at in zip(self.parts(), gradients.parts(), squares.parts(), (used, ..., ..., ...)):
             g /= size
-            s += g * g
-            p += rate * g / (np.sqrt(s) + 1e-6)
+            s[at] += g * g
+            p[at] += rate * g / (np.sqrt(s[at]) + 1e-6)
         return h
 
 
@@ -201,27 +201,30 @@ def learn_pass(network: Network, texts: Iterator[list[int]], rate: float) -> Non
         lanes = [lane[steps:] for lane in lanes]
 
 
-def mean_network(learned: DataFrame, parts: int, fan_in: int = 16) -> Network | None:
-    """The mean of the tasks' networks, weighted by the words each has seen. Tasks add them
-    up in levels, so the driver gets ``fan_in`` of them at most."""
+def packed(network: np.ndarray, words: int) -> pa.RecordBatch:
+    """A flat network in half precision, which is far finer than the tasks' networks differ."""
+    return pa.record_batch([pa.array([network.astype(np.float16).tobytes()], pa.binary()), pa.array([words], pa.int64())], ["network", "words"])
+
+
+def mean_network(learned: DataFrame, parts: int, fan_in: int = 8) -> Network | None:
+    """The mean of the tasks' networks, weighted by the words each has seen. Tasks average
+    them in levels, ``fan_in`` at a time, so the driver gets a single one."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, words = None, 0
+        total, words = 0.0, 0
         for batch in common.slices(batches, 1):
-            flat = np.frombuffer(batch.column("network")[0].as_py(), np.float32)
-            total, words = flat.astype(np.float64) if total is None else total + flat, words + batch.column("words")[0].as_py()
-        if total is not None:
-            yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary()), pa.array([words], pa.int64())], ["network", "words"])
+            own = batch.column("words")[0].as_py()
+            total, words = total + np.frombuffer(batch.column("network")[0].as_py(), np.float16) * np.float64(own), words + own
+        if words:
+            yield packed(total / words, words)
 
-    while parts > fan_in:
+    while parts > 1:
         parts = -(-parts // fan_in)
         learned = learned.repartition(parts).mapInArrow(add, "network binary, words long")
-    found = learned.collect()
-    words = sum(r["words"] for r in found)
-    if not words:
+    found = learned.first()
+    if found is None:
         return None
-    flat = sum(np.frombuffer(r["network"], np.float32).astype(np.float64) for r in found) / words
-    empty = Network.start(np.ones(SYMBOLS))
+    flat, empty = np.frombuffer(found["network"], np.float16), Network.start(np.ones(SYMBOLS))
     ends = np.cumsum([p.size for p in empty.parts()])
     return Network(*[flat[e - p.size : e].reshape(p.shape).astype(np.float32) for e, p in zip(ends, empty.parts())])
 
@@ -237,8 +240,7 @@ def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, rounds
             own, known = pickle.loads(shared.value)
             words = learn_locally(own, (spell(known, t) for b in common.slices(batches) for t in common.utf8(b.column("text"))), rate)
             if words:
-                flat = np.concatenate([p.ravel() for p in own.parts()]) * np.float32(words)
-                yield pa.record_batch([pa.array([flat.tobytes()], pa.binary()), pa.array([words], pa.int64())], ["network", "words"])
+                yield packed(np.concatenate([p.ravel() for p in own.parts()]), words)
 
         parts = texts.rdd.getNumPartitions()
         network = mean_network(texts.mapInArrow(run, "network binary, words long"), parts) or network
