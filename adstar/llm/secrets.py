@@ -21,9 +21,17 @@ BASE_RULES = [
     ("access", r"AKIA[A-Z0-9]+", False, 0, 16),
     ("hex", r"[0-9a-f]+", False, 0, 32),
 ]
+# A private key goes up to its END line. Where that is missing, it has its header fields,
+# the long runs of base64 after them and one short last line. Line breaks can be escaped.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:"
+    r"(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[rn])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:(?:\s|\\[rn])*+[A-Za-z0-9+/]{16,}+=*+)++(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/]++=*+(?![^\s\\]))?)?)"
+)
 # Publicly documented credential formats that the base rules do not name.
 FORMAT_RULES = [
-    ("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", False, 0, 1),
+    ("private_key", PRIVATE_KEY, False, 0, 1),
     ("forge_token", r"gh[pousr]_[A-Za-z0-9]+", False, 0, 40),
     ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", False, 0, 40),
 ]
