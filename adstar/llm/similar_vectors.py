@@ -15,10 +15,14 @@ from adstar.llm import common
 ROTATIONS = 4  # learned from different starts; together they give the code's bits
 
 
-def learn_rotations(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotations(sample: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Iterative quantisation: centre the vectors, turn them to their principal axes, then
     alternate between binary codes and the rotation that brings the vectors closest to
-    them. Returns the centre and one projection to code bits."""
+    them. Returns one projection to code bits.
+
+    The centre serves the learning only. Codes are signs of the vectors as they are: taking
+    a centre off widens the angle between similar vectors, without bound when they are near
+    it, and they would no longer share keys."""
     centre = sample.mean(0)
     axes = np.linalg.svd(np.cov((sample - centre).T) + 1e-12 * np.eye(sample.shape[1]))[0]
     turned, found = (sample - centre) @ axes, []
@@ -28,7 +32,7 @@ def learn_rotations(sample: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, n
             left, _, right = np.linalg.svd(turned.T @ np.where(turned @ rotation > 0, 1.0, -1.0))
             rotation = left @ right
         found.append(axes @ rotation)
-    return centre, np.concatenate(found, 1)
+    return np.concatenate(found, 1)
 
 
 def key_tables(rows: int, bits: int, least: float, missed: float = 0.01) -> list[np.ndarray]:
@@ -65,7 +69,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, sample: int = 5000,
     chosen = classes.where(F.size("v") == length)
     examples = np.array([r.v for r in chosen.select("v", F.xxhash64("id").alias("o")).orderBy("o").limit(sample).collect()])
     examples /= np.linalg.norm(examples, axis=1)[:, None]
-    centre, projection = learn_rotations(examples)
+    projection = learn_rotations(examples)
     bits = projection.shape[1]
     tables = key_tables(count, bits, least)
     longs = -(-bits // 64)
@@ -73,7 +77,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, sample: int = 5000,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in common.slices(batches, 2048):
             x = np.array(batch.column("v").to_pylist())
-            code = (x / np.linalg.norm(x, axis=1)[:, None] - centre) @ projection > 0
+            code = x @ projection > 0
             packed = np.packbits(np.pad(code, ((0, 0), (0, longs * 64 - bits))), axis=1).view(np.int64)
             keys = np.stack([code[:, t] @ (1 << np.arange(len(t), dtype=np.int64)) for t in tables], 1)
             yield pa.record_batch([batch.column("id"), pa.array(list(packed), pa.list_(pa.int64())), pa.array(list(keys), pa.list_(pa.int64()))], ["id", "code", "keys"])

@@ -25,6 +25,19 @@ def test_vector_links_match_all_pairs(spark):
     assert similar_vectors.similar_vectors(nothing).count() == 0
 
 
+def test_vector_links_hold_away_from_the_origin_and_in_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    hot = unit(rng.normal(size=(1, 48))) + unit(rng.normal(size=(500, 48))) * 0.33
+    apart = unit(unit(rng.normal(size=(500, 48))) + unit(np.ones((1, 48))))
+    x = unit(np.concatenate([hot, apart, apart + unit(rng.normal(size=(500, 48))) * 0.45]))
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors.similar_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()}
+    near = (x @ x.T >= 0.9).sum(1) - 1
+    for part in (range(500), range(500, 1500)):
+        got, want = sum(found[i] for i in part), near[part].sum()
+        assert want > 100 and 0.97 * want <= got <= want
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     found = dict(common.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
