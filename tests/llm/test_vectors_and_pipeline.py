@@ -38,6 +38,18 @@ def test_vector_links_hold_away_from_the_origin_and_in_a_large_group(spark):
         assert want > 100 and 0.97 * want <= got <= want
 
 
+def test_keys_of_a_large_table_find_similar_vectors_away_from_the_origin():
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    x = unit(unit(rng.normal(size=(2000, 48))) + unit(np.ones((1, 48))))
+    aside = rng.normal(size=x.shape)
+    y = 0.9 * x + 0.19**0.5 * unit(aside - (aside * x).sum(1)[:, None] * x)
+    projection = similar_vectors.learn_rotations(x)
+    a, b = x @ projection > 0, y @ projection > 0
+    found = np.any([(a[:, t] == b[:, t]).all(1) for t in similar_vectors.key_tables(1_000_000, projection.shape[1], 0.9)], 0)
+    assert found.mean() >= 0.9
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     found = dict(common.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
