@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm import common
+from adstar.llm import common, labelled
 
 BUCKETS = 1 << 15
 
@@ -37,11 +37,11 @@ class DomainClassifier:
         return p / p.sum()
 
 
-def fit(examples: list[tuple[str, str]], domains: list[str], shares: np.ndarray, passes: int = 12, rate: float = 0.5) -> DomainClassifier:
-    """Learn from (domain, text) by stochastic gradient steps that count every domain as
+def fit(examples: list[tuple[str, np.ndarray]], domains: list[str], shares: np.ndarray, passes: int = 12, rate: float = 0.5) -> DomainClassifier:
+    """Learn from (domain, traits) by stochastic gradient steps that count every domain as
     often as its share of the labelled table. Without examples the posterior is the shares."""
     model = DomainClassifier(domains, np.zeros((BUCKETS, len(domains)), np.float32), np.log(shares))
-    found = [(domains.index(d), traits(t.encode())[0]) for d, t in examples]
+    found = [(domains.index(d), own) for d, own in examples]
     seen = np.bincount([k for k, _ in found], minlength=len(domains))
     rng = np.random.default_rng(0)
     for step in range(passes):
@@ -54,10 +54,15 @@ def fit(examples: list[tuple[str, str]], domains: list[str], shares: np.ndarray,
     return model
 
 
-def labelled_examples(docs: DataFrame, domain_of: DataFrame, domains: list[str], rows: int, passage: int) -> list[tuple[str, str]]:
-    """The first ``passage`` characters of up to ``rows`` documents of each domain, by hash."""
-    texts = docs.join(domain_of, "doc_id").where("text <> ''").select("domain", F.substring("text", 1, passage).alias("text"), F.xxhash64("doc_id").alias("o"))
-    return [(r.domain, r.text) for d in domains for r in texts.where(F.col("domain") == d).orderBy("o").limit(rows).collect()]
+def labelled_traits(docs: DataFrame, domain_of: DataFrame, rows: int) -> list[tuple[str, np.ndarray]]:
+    """Domain and traits of up to ``rows`` whole documents of each domain. Tasks read the
+    texts; the driver gets at most ``BUCKETS`` numbers of each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.slices(batches):
+            yield pa.record_batch([batch.column("label"), pa.array([traits(t)[0] for t in common.utf8(batch.column("text"))], pa.list_(pa.int64()))], ["label", "traits"])
+
+    found = labelled.examples(docs, domain_of.withColumnRenamed("domain", "label"), rows).mapInArrow(run, "label string, traits array<long>").collect()
+    return sorted(((r["label"], np.array(r["traits"], np.int64)) for r in found), key=lambda x: (x[0], x[1].tobytes()))
 
 
 def assigned(docs: DataFrame, model: DomainClassifier) -> DataFrame:
@@ -101,7 +106,7 @@ def fit_rates(docs: DataFrame, weights: list[float], least: float, steps: int =
     return rate, target.tolist()
 
 
-def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least: float = 0.0, rows: int = 1500, passage: int = 4000, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least: float = 0.0, rows: int = 1500, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """How often to take each document so that the expected words per domain have the
     shares in ``weights``: (doc_id, n_tokens, p_<domain>..., rate, copies).
 
@@ -118,7 +123,7 @@ def mix(docs: DataFrame, domain_of: DataFrame, weights: dict[str, float], least:
     keyed = common.keyed_texts(docs, id_col, text_col)
     seen = dict(known.groupBy("domain").count().collect())
     shares = np.array([seen.get(d, 0) + 1.0 for d in domains])
-    model = fit(labelled_examples(keyed, known, domains, rows, passage), domains, shares / shares.sum())
+    model = fit(labelled_traits(keyed, known, rows), domains, shares / shares.sum())
     parts = common.stage(assigned(keyed, model), "domain-posteriors")
     rate, _ = fit_rates(parts, [weights[d] for d in domains], least)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)

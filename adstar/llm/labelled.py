@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,23 @@ def bucket(doc_id: F.Column, folds: int) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def sample(docs: DataFrame, labels: DataFrame, label: str, value: int, rows: int, passage: int) -> list[str]:
-    """Texts of up to ``rows`` documents whose ``label`` is ``value``, chosen by a hash of
-    the id. Of a text longer than ``passage`` characters, one passage of that length is
-    taken at a place that the hash chooses, which bounds what reaches the driver."""
-    order = F.xxhash64("doc_id")
-    span = F.greatest(F.length("text") - passage, F.lit(0)) + 1
-    chosen = labels.where((F.col(label) == value) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    texts = docs.where("text is not null").join(chosen, "doc_id", "left_semi")
-    found = texts.select(order.alias("o"), "doc_id", F.substring(F.col("text"), (F.pmod(order, span) + 1).cast("int"), F.lit(passage)).alias("text"))
-    return [r.text for r in found.orderBy("o", "doc_id").limit(rows).collect() if r.text]
+def examples(docs: DataFrame, known: DataFrame, rows: int) -> DataFrame:
+    """(label, text) of up to ``rows`` documents of each label, whole and not empty, chosen
+    by a hash of the id.
+
+    ``known`` (doc_id, label) may hold several labels per document; the least counts. Only
+    ids are compared to choose the sample. The texts are then read in one scan that looks
+    for at most ``rows`` ids per label, so no text is shuffled."""
+    labelled = known.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows)
+    picked = chosen.select("doc_id", "label").collect()
+    ids = docs.sparkSession.createDataFrame(picked, labelled.schema)
+    found = docs.where(F.col("doc_id").isin([r["doc_id"] for r in picked])) if picked else docs.limit(0)
+    return found.where("text <> ''").join(F.broadcast(ids), "doc_id").select("label", "text")
+
+
+def quality_texts(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[str], list[str]]:
+    """Texts of good and of bad quality, up to ``rows`` each, in the same order every time."""
+    found = examples(docs, labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)"), rows).collect()
+    return tuple(sorted(r["text"] for r in found if r["label"] == value) for value in (1, 0))

@@ -173,9 +173,9 @@ def measure_lines(docs: DataFrame, field: LineField, id_col: str = "doc_id", tex
     return keyed.mapInArrow(run, common.result_schema(keyed, ", ".join(f"{name} long" for name in MEASURED)))
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, rows: int = 1000, passage: int = 6000) -> LineField:
+def fit_from_labels(docs: DataFrame, labels: DataFrame, rows: int = 1000) -> LineField:
     """A field learned from up to ``rows`` labelled documents of each quality."""
-    return fit(*[labelled.sample(docs, labels, "quality", value, rows, passage) for value in (1, 0)])
+    return fit(*labelled.quality_texts(docs, labels, rows))
 
 
 def verdicts(measured: DataFrame, least_words: int = 50, most_repeats: int = 50, least_content: int = 50) -> DataFrame:

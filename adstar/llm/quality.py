@@ -3,6 +3,7 @@ it more than examples of bad text do."""
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -56,6 +57,13 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(self.difference(texts) @ (self.slope, self.shift) + self.offset, -30, 30)))
 
 
+def dictionary(lines: list[bytes], size: int, part: int = 500) -> bytes:
+    """About ``size`` bytes of the lines' parts, in the order of a hash."""
+    parts = sorted((x[i : i + part] for x in lines for i in range(0, len(x), part)), key=zlib.crc32)
+    ends = np.cumsum([len(x) + 1 for x in parts]) if parts else np.zeros(0)
+    return b"\n".join(parts[: int(np.searchsorted(ends, size))]).ljust(8)
+
+
 def fit(good: list[str], bad: list[str], good_share: float = 0.5, size: int = 400 << 10) -> CompressionClassifier:
     """Build each dictionary from half of the examples of its kind and fit the curve on
     the other half, weighted to ``good_share``, the share of good texts where the scores
@@ -64,9 +72,10 @@ def fit(good: list[str], bad: list[str], good_share: float = 0.5, size: int = 40
     if min(map(len, kinds)) < 2:
         return CompressionClassifier(b" " * 8, b" " * 8, offset=float(np.log((good_share + 0.01) / (1.01 - good_share))))
     # Lines that several examples share say nothing about quality, only which kind happened
-    # to show them; examples are cut so that many fit into a dictionary.
+    # to show them. The other lines are drawn by hash from whole texts until a dictionary is
+    # full, long ones in parts, so that it shows many examples.
     lines = Counter(line for texts in kinds for t in texts[::2] for line in set(t.split(b"\n")))
-    dictionaries = [b"\n".join(b"\n".join(x for x in t.split(b"\n") if lines[x] == 1)[:1000] for t in texts[::2])[-size:].ljust(8) for texts in kinds]
+    dictionaries = [dictionary([x for t in texts[::2] for x in t.split(b"\n") if lines[x] == 1], size) for texts in kinds]
     model = CompressionClassifier(*dictionaries)
     x = np.concatenate([model.difference(texts[1::2]) for texts in kinds])
     y = np.concatenate([np.full(len(texts[1::2]), 1.0 - i) for i, texts in enumerate(kinds)])
@@ -95,13 +104,13 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, id_col: str = "
     return keyed.mapInArrow(run, common.result_schema(keyed, "score double"))
 
 
-def document_quality(spark: SparkSession, source_dir: str, rows: int = 1500, passage: int = 4000, least: float = 0.3) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str, rows: int = 1500, least: float = 0.3) -> DataFrame:
     """Quality scores of all documents, learned from up to ``rows`` labelled documents of
     each kind outside the held-out fifth."""
     docs, labels = common.table(spark, source_dir, "documents"), common.table(spark, source_dir, "labels")
     known = labels.where(labelled.bucket(F.col("doc_id"), 5) != 0)
     share = known.agg(F.avg("quality")).first()[0]
-    model = fit(*[labelled.sample(docs, known, "quality", value, rows, passage) for value in (1, 0)], good_share=0.5 if share is None else share)
+    model = fit(*labelled.quality_texts(docs, known, rows), good_share=0.5 if share is None else share)
     scored = score_quality(docs, model)
     return scored.select(
         "doc_id", (labelled.bucket(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
