@@ -109,14 +109,15 @@ class WordAligner:
         a, b = np.array([i for x in a for i in x], np.int64), np.array([i for x in b for i in x], np.int64)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         word_end = np.cumsum([len(w) for w in want])
-        shared = np.intersect1d(a_end, b_end, assume_unique=True)
-        every = np.union1d(a_end, b_end)  # between two neighbouring ends lies one overlap
+        every = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        again = np.append(every[1:] == every[:-1], False)
+        shared, every = every[again], every[~again]  # between two neighbouring ends lies one overlap
         links = (b[np.searchsorted(b_end, every)] << ID_BITS) | a[np.searchsorted(a_end, every)]
         until = lambda ends: np.searchsorted(ends, word_end, "right")
         n_groups, n_links = np.diff(until(shared), prepend=0), np.diff(until(every), prepend=0)
         # Ids in written order: by group, the first side before the second.
         group = np.concatenate([2 * np.searchsorted(shared, a_end), 2 * np.searchsorted(shared, b_end) + 1])
-        closing = np.concatenate([np.isin(a_end, shared, assume_unique=True), np.isin(b_end, shared, assume_unique=True)])
+        closing = np.concatenate([shared[np.searchsorted(shared, ends)] == ends for ends in (a_end, b_end)]) if len(shared) else np.zeros(0, bool)
         offset = np.concatenate([a, b + 2 * len(self.a_bytes)]) + closing * np.concatenate([np.full(len(a), len(self.a_bytes)), np.full(len(b), len(self.b_bytes))])
         written = [self.marked[i] for i in offset[np.argsort(group, kind="stable")].tolist()]
         ends = np.cumsum(n_a + n_b).tolist()
