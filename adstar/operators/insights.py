@@ -18,6 +18,7 @@ from adstar.functions.numbers import MONEY, insight_number, insight_number_or_nu
 from adstar.schemas import RECORD_TEXT_FIELDS
 
 RECORD_KEY = ["page_id", "record_pos"]
+SUM_DECIMAL = "decimal(38,8)"  # exact sums of record figures
 
 # Result-count aliases: for a cost entry's action key, the other action names tried,
 # in order, after the key itself.
@@ -275,36 +276,43 @@ def region_ad_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     return _breakdown_feed(records, "region", ["region"], deduplicate)
 
 
-def _region_groups(records: DataFrame, by_page: bool) -> DataFrame:
+def region_sums(records: DataFrame, by: tuple[str, ...] = (), deduplicate: bool = True) -> DataFrame:
+    """Exact sums of region records per date, campaign and region, and per column in
+    ``by``. Sums of parts of a page add up to those of the whole; see
+    :func:`rounded_sums` for the figures that a load stores."""
     base = records.where(F.col("breakdown") == "region").where(insight_number("spend") > 0)
     narrow = base.select(
-        *RECORD_KEY,
+        *dict.fromkeys([*RECORD_KEY, *by]),
         F.coalesce(F.col("date_start"), F.lit("")).alias("date"),
         F.coalesce(F.col("campaign_name"), F.lit("Unknown")).alias("campaign"),
         F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"),
         insight_number("spend").alias("spend"),
         insight_number("impressions").alias("impressions"),
     )
-    keys = (["page_id"] if by_page else []) + ["date", "campaign", "region"]
-    return (
-        distinct_records(narrow)
-        .groupBy(*keys)
-        .agg(
-            money(F.sum("spend")).alias("spend"),
-            F.sum("impressions").cast("bigint").alias("impressions"),
-        )
+    return add_sums(distinct_records(narrow) if deduplicate else narrow, by)
+
+
+def add_sums(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Records or partial sums added up per date, campaign, region and column in ``by``."""
+    return parts.groupBy(*by, "date", "campaign", "region").agg(
+        F.sum("spend").cast(SUM_DECIMAL).alias("spend"), F.sum("impressions").cast(SUM_DECIMAL).alias("impressions")
     )
 
 
+def rounded_sums(sums: DataFrame) -> DataFrame:
+    """Sums as stored: spend in cents, impressions as a whole number."""
+    return sums.withColumns({"spend": money(F.col("spend")), "impressions": F.col("impressions").cast("bigint")})
+
+
 def region_rollup_feed(records: DataFrame) -> DataFrame:
     """Region feed rolled up to date, campaign and region over every landed page
     (absent campaign or region is 'Unknown'), ordered by key."""
-    return _region_groups(records, by_page=False).orderBy("date", "campaign", "region")
+    return rounded_sums(region_sums(records)).orderBy("date", "campaign", "region")
 
 
 def region_page_rollup(records: DataFrame) -> DataFrame:
     """Region feed rolled up within each landed page: what one page's load receives."""
-    return _region_groups(records, by_page=True)
+    return rounded_sums(region_sums(records, ("page_id",)))
 
 
 __all__ = [

@@ -23,35 +23,29 @@ def day_windows(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFram
     )
 
 
-def deduped_regions(facts: DataFrame) -> DataFrame:
+def deduped_regions(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per day, campaign and region: the mean spend (half up to 4 places), the
-    integer mean of impressions and the earliest creation time."""
+    integer mean of impressions and the earliest creation time. Columns in ``keep`` belong
+    to the campaign or region and come along."""
     return facts.groupBy(*REGION_KEY).agg(
         F.round(F.sum("spend") / F.count(F.lit(1)), 4).cast("decimal(18,4)").alias("spend"),
         (F.sum("impressions") / F.count(F.lit(1))).cast("bigint").alias("impressions"),
         F.min("created_at").alias("created_at"),
+        *[F.min(c).alias(c) for c in keep],
     )
 
 
 def dedupe_regions(store) -> None:
-    """Replace the stored region facts with :func:`deduped_regions`, day partition by
-    day partition (each day is swapped whole). Rerunning changes nothing."""
+    """Replace the stored region facts with :func:`deduped_regions`, the whole table at
+    once: a job that stops halfway leaves the old table. Rerunning changes nothing."""
     table = "fact_ads_regions"
     facts = store.read(table)
-    ids = facts.groupBy("campaign_name", "region_name").agg(
-        F.min("region_id").alias("region_id"), F.min("campaign_id").alias("campaign_id")
-    )
-    out = deduped_regions(facts).join(ids, ["campaign_name", "region_name"], "left").checkpoint()
-    out = uniform_facts(out, table).withColumns(
+    if facts is None:
+        return
+    out = uniform_facts(deduped_regions(facts, ("region_id", "campaign_id")), table).withColumns(
         {"load_id": F.lit("region-dedupe"), "date_key": date_key(F.col("full_date"))}
     )
-    (
-        out.select(*[c for c in facts.columns])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_key")
-        .parquet(store.path(table))
-    )
+    store.replace(out.select(*facts.columns).hint("rebalance", "date_key"), table, ["date_key"])
 
 
 def dedupe_report(facts: DataFrame) -> DataFrame:

@@ -113,6 +113,6 @@ def warehouse_full_build(spark: SparkSession, source_dir: str, warehouse_dir: st
         valid, rejected = split(batches.batch_elements(posted, feed))
         loading.run_load(store, updater, feed, "api", "feed_batches", valid, rejected)
     perf = store.read(FACT_TABLES["performance"])
-    store.overwrite(reports.summary_daily(perf), "summary_daily")
-    store.overwrite(reports.summary_campaign(perf), "summary_campaign")
+    store.replace(reports.summary_daily(perf), "summary_daily")
+    store.replace(reports.summary_campaign(perf), "summary_campaign")
     return store.read("etl_logs")

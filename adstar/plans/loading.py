@@ -46,6 +46,9 @@ REJECT_COLUMNS = {
     "page_id": "bigint",
     "record_pos": "int",
     "entry_pos": "int",
+    "date": "string",
+    "campaign": "string",
+    "region": "string",
     "reason": "string",
 }
 
@@ -62,7 +65,7 @@ class DimensionUpdater:
     def _existing(self, table: str, seed: Callable[[], DataFrame]) -> DataFrame:
         current = self.store.read(table)
         if current is None:
-            self.store.overwrite(seed(), table)
+            self.store.append(seed(), table)
             current = self.store.read(table)
         return current
 
@@ -138,8 +141,10 @@ def run_load(
     rejected: DataFrame,
     load_id: str | None = None,
     objective: Callable[[Column], Column] = C.objective_exact,
+    restated: DataFrame | None = None,
 ) -> str:
-    """Run one load into ``store`` (steps in the module docstring); returns its id."""
+    """Run one load into ``store`` (steps in the module docstring); returns its id. The
+    load replaces what is stored of the pages in ``restated`` (``page_id``)."""
     load_id = load_id or f"{source}-{feed}-{uuid.uuid4().hex[:12]}"
     started = _dt.datetime.now(_dt.timezone.utc)
     table = FACT_TABLES[feed]
@@ -153,7 +158,7 @@ def run_load(
     if feed == "regions":
         region_dim = updater.regions(valid.select("region_name"))
         facts = dims.lookup_join(facts, region_dim.select("region_id", "region_name"), "region_name")
-    date_keys = store.append_facts(facts, table, load_id)
+    date_keys = store.append_facts(facts, table, load_id, restated)
     stored_rejects = store.read("rejects")
     if stored_rejects is None or not stored_rejects.where(F.col("load_id") == load_id).limit(1).collect():
         rejects = normalized_rejects(rejected, source_table).withColumn("load_id", F.lit(load_id))

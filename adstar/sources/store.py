@@ -15,6 +15,8 @@ that broke off is written anew. Dimensions only ever gain rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +77,33 @@ class WarehouseStore:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder that holds the table now."""
+        snapshots = self._snapshots(table)
+        return f"{self.root}/_snapshots/{table}/{snapshots[-1]}" if snapshots else f"{self.root}/{table}"
+
+    def _folder(self, path: str):
+        """Hadoop's file system and path object of a folder."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+
+    def _snapshots(self, table: str) -> list[str]:
+        files, folder = self._folder(f"{self.root}/_current/{table}")
+        if not files.exists(folder):
+            return []
+        return sorted(name for name in (f.getPath().getName() for f in files.listStatus(folder)) if name[0] != ".")
+
+    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+        """Make ``df``, which may be computed from the table itself, its whole content."""
+        snapshots = self._snapshots(table)
+        number = int(snapshots[-1].split("-")[0]) + 1 if snapshots else 1
+        name = f"{number:09d}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by or []).parquet(f"{self.root}/_snapshots/{table}/{name}")
+        self._publish(table, name)
+
+    def _publish(self, table: str, name: str) -> None:
+        files, folder = self._folder(f"{self.root}/_current/{table}/{name}")
+        files.createNewFile(folder)
 
     def read(self, table: str) -> DataFrame | None:
         """The table, or None when nothing has been written to it yet."""
@@ -93,9 +121,6 @@ class WarehouseStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
-    def overwrite(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
-
     def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
         """Write ``df`` to a staging folder of this store and read it back: the result
         no longer depends on the input's lineage (a lost executor recomputes nothing
@@ -106,9 +131,8 @@ class WarehouseStore:
 
     def drop_staged(self, path: str) -> None:
         """Remove a staging folder that :meth:`stage` wrote in this run."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        files, folder = self._folder(path)
+        files.delete(folder, True)
 
     # ---------------------------------------------------------------- facts
     def load_rows(self, table: str, load_id: str, date_keys: list[int] | None = None) -> DataFrame | None:
@@ -131,11 +155,12 @@ class WarehouseStore:
         entry = self.spark.createDataFrame([(load_id, table)], "load_id string, table_name string")
         self.append(entry.withColumn("committed_at", F.current_timestamp()), "committed_loads")
 
-    def append_facts(self, facts: DataFrame, table: str, load_id: str) -> list[int]:
+    def append_facts(self, facts: DataFrame, table: str, load_id: str, restated: DataFrame | None = None) -> list[int]:
         """Append fact rows under ``load_id``, partitioned by date, and return the day
         keys the load covers. Nothing is written when that load is committed (a replay).
-        Rows that an interrupted attempt left behind are replaced. Each day is written by
-        as few tasks as its size allows."""
+        Rows that an interrupted attempt left behind are replaced, and so are all earlier
+        rows of the pages in ``restated`` (``page_id``), whose days ``facts`` must cover.
+        Each day is written by as few tasks as its size allows."""
         keys = [r[0] for r in facts.select(date_key(F.col("full_date"))).distinct().collect()]
         if self.is_committed(table, load_id):
             return keys
@@ -143,8 +168,12 @@ class WarehouseStore:
             {"date_key": date_key(F.col("full_date")), "load_id": F.lit(load_id), "created_at": F.current_timestamp()}
         ).hint("rebalance", "date_key")
         left = self.load_rows(table, load_id, keys) if keys else None
-        if left is not None and left.limit(1).collect():
+        stored = left is not None
+        restates = stored and restated is not None and bool(restated.limit(1).collect())
+        if restates or (stored and left.limit(1).collect()):
             days = self.read(table).where(F.col("date_key").isin(keys) & (F.col("load_id") != load_id))
+            if restates:
+                days = days.join(restated.select("page_id").distinct(), "page_id", "left_anti")
             others, staged = self.stage(days, f"others-{load_id}")
             self._overwrite_days(others.unionByName(rows, allowMissingColumns=True), table)
             self.drop_staged(staged)

@@ -14,6 +14,7 @@ from adstar.plans.warehouse import InsightWarehouse, RawSources
 from adstar.sources import csv_files
 from adstar.sources.store import WarehouseStore
 from adstar.streaming import ingest
+from tests import builders
 from tests.compare import rows
 
 
@@ -86,3 +87,56 @@ def test_oversized_numbers_count_as_unreadable(spark):
     cells = spark.createDataFrame([("999.999.999.999.999",), ("99999999999999999999999",), ("1.234,5",)], "c string")
     got = cells.select(numbers.storable(numbers.export_number("c")).cast("double"), numbers.export_count("c"), numbers.money(numbers.export_number("c")).cast("double")).collect()
     assert [tuple(r) for r in got] == [(0.0, 999999999999999, 0.0), (0.0, 0, 0.0), (1234.5, 1234, 1234.5)]
+
+
+def test_a_region_page_split_over_batches_gives_one_row_per_group(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    known = spark.createDataFrame([(1, "C", "Facebook", None, dt.datetime(2026, 1, 1))], "campaign_id long, campaign_name string, platform string, objective string, created_at timestamp")
+    regions = spark.createDataFrame([(1, "R", "City")], "region_id long, region_name string, region_type string")
+    row = lambda page, pos, spend, **f: builders.record(page, pos, "region", **{"date_start": "2026-03-01", "campaign_name": "C", "region": "R", "spend": spend, "impressions": "1.5", **f})
+    batches = [
+        [row(1, 0, "10.004"), row(1, 1, "5", region="Elsewhere"), row(1, 2, "1", date_start="soon"), row(2, 0, "7")],
+        [row(1, 3, "0.003"), row(1, 4, "2", date_start="soon"), row(1, 0, "10.004"), row(3, 0, "8", date_start="2026-03-02")],
+        [row(1, 5, "1", region="")],
+    ]
+    for part in batches:
+        builders.records(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        ingest.start_insight_load(spark, f"{scratch}/landing", store, "regions", f"{scratch}/cp", known, regions).awaitTermination()
+    found = sorted((r.page_id, str(r.full_date), r.region_name, float(r.spend), r.impressions) for r in ingest.stored_facts(store, "regions").collect())
+    assert found == [(1, "2026-03-01", "Elsewhere", 5.0, 1), (1, "2026-03-01", "R", 10.01, 3), (2, "2026-03-01", "R", 7.0, 1), (3, "2026-03-02", "R", 8.0, 1)]
+    rejects = sorted((r.page_id, r.date, r.campaign, r.region, r.reason) for r in store.read("rejects").collect())
+    assert rejects == [(1, "2026-03-01", "C", "", "no_region"), (1, "soon", "C", "R", "bad_date")]
+
+
+@pytest.mark.parametrize("feed", ["performance", "regions"])
+def test_a_new_checkpoint_on_a_filled_store_loses_nothing(spark, sf0001, scratch, feed):
+    src, store = RawSources(spark, sf0001), WarehouseStore(spark, f"{scratch}/wh")
+    records, odd_page = src.table("insight_records"), F.col("page_id") % 2 == 1
+    for i, part in enumerate((odd_page, ~odd_page)):
+        records.where(part).write.parquet(f"{scratch}/landing{i}")
+        ingest.start_insight_load(
+            spark, f"{scratch}/landing{i}", store, feed, f"{scratch}/cp{i}", src.table("known_campaigns"), src.table("known_regions")
+        ).awaitTermination()
+    got, wh = ingest.stored_facts(store, feed), InsightWarehouse.from_sources(src)
+    want = wh.performance if feed == "performance" else wh.regions
+    cols = [c for c in want.columns if c in got.columns]
+    assert rows(got.toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_a_table_is_replaced_whole_or_not_at_all(spark, scratch, monkeypatch):
+    store, table = WarehouseStore(spark, scratch), "fact_ads_regions"
+    total = lambda: sorted((str(r.full_date), float(r.spend)) for r in WarehouseStore(spark, scratch).read(table).collect())
+    store.append_facts(_facts(spark, ("2026-03-01", 10), ("2026-03-01", 20), ("2026-03-02", 5), ("2026-03-02", 7)), table, "first")
+    before = total()
+    with monkeypatch.context() as broken:  # stopped after all rows are written
+        broken.setattr(WarehouseStore, "_publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            maintenance.dedupe_regions(store)
+    assert total() == before
+    reader = store.read(table)
+    maintenance.dedupe_regions(store)
+    assert total() == [("2026-03-01", 15.0), ("2026-03-02", 6.0)]
+    assert reader.count() == 4  # whoever has the old table open can still read it
+    store.append_facts(_facts(spark, ("2026-03-03", 1)), table, "second")
+    store.replace(store.read(table).where("spend > 5"), table, ["date_key"])
+    assert total() == [("2026-03-01", 15.0), ("2026-03-02", 6.0)]
