@@ -58,6 +58,11 @@ INSIGHT_RECORD = T.StructType(
     ]
 )
 
+# A landed page of any breakdown as one JSON document.
+PAGE_DOCUMENT = T.StructType(
+    [*INSIGHT_RECORD.fields[:1], *INSIGHT_RECORD.fields[2:4], T.StructField("data", T.ArrayType(T.StructType(INSIGHT_RECORD.fields[4:])))]
+)
+
 # The element of a raw insights page ({"data": [...]}) as the ads API returns it.
 INSIGHT_PAGE = T.StructType(
     [

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import functions as F
 
 from adstar.operators import maintenance
 from adstar.plans.loading import DimensionUpdater, run_load
 from adstar.plans.warehouse import InsightWarehouse, RawSources
 from adstar.sources.store import WarehouseStore
-from adstar.streaming import ingest
+from adstar.streaming import ingest, pages
 from tests.compare import rows
 
 
@@ -83,3 +86,24 @@ def test_region_dedupe_is_idempotent(spark, scratch):
     maintenance.dedupe_regions(store)
     got = sorted((str(r.full_date), float(r.spend), r.impressions) for r in store.read("fact_ads_regions").collect())
     assert got == [("2025-10-14", 15.0, 3), ("2025-10-15", 5.0, 5)]
+
+
+def test_json_pages_leave_a_receipt_each(spark, scratch):
+    src = {"spend": "10", "date_start": "2026-03-01", "campaign_name": "C", "impressions": "3"}
+    page = lambda page_id, breakdown, *data: json.dumps({"page_id": page_id, "landed_at": "2026-03-02T01:00:00Z", "breakdown": breakdown, "data": list(data)})
+    lines = [
+        page(1, "none", src, {**src, "spend": "0"}, {**src, "date_start": "soon"}, {"spend": None}), page(1, "region", src, {**src, "region": "R"}, {**src, "region": "R"}),
+        page(2, "age_gender", src), page(3, "hourly", src), page(4, "none"), page(2, "age_gender", src),
+    ]
+    known = spark.createDataFrame([], "campaign_id long, campaign_name string, platform string, objective string, created_at timestamp")
+    regions, store = spark.createDataFrame([], "region_id long, region_name string, region_type string"), WarehouseStore(spark, f"{scratch}/wh")
+    for i, part in enumerate((lines[:4], lines[4:])):
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        with open(f"{scratch}/landing/{i}.json", "w", encoding="utf-8") as f:
+            f.write("\n".join(part))
+        pages.start_page_load(spark, f"{scratch}/landing", store, f"{scratch}/cp", known, regions).awaitTermination()
+    found = {tuple(r)[:2]: (*tuple(r)[2:6], float(r["spend"])) for r in pages.page_receipts(store).collect()}
+    assert found == {
+        (1, "none"): (4, 2, 1, 1, 10.0), (1, "region"): (3, 0, 2, 0, 30.0), (2, "age_gender"): (1, 0, 1, 0, 10.0), (3, "hourly"): (1, 0, 0, 0, 0.0), (4, "none"): (0, 0, 0, 0, 0.0),
+    }
+    assert pages.page_receipts(store).count() == len(found)
