@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from adstar.operators import loads
 from adstar.plans.warehouse import RawSources
 from adstar.session import run_dir
 from adstar.sources import batches
+from adstar.sources.csv_files import read_csv_feed
 from adstar.sources.store import FACT_COLUMNS as STORED_FACT_COLUMNS
 from adstar.sources.store import FACT_TABLES, LINEAGE_COLUMNS, WarehouseStore
 
@@ -225,6 +227,33 @@ def import_export_rows(
     return loaded_facts(store, feed, load_id, loads.EXPORT_KEY)
 
 
+# Columns of imported files, whatever their feed; those that a feed lacks are null.
+_FILE_FACTS = {
+    "full_date": "date", "campaign_name": "string", "adset_name": "string", "ad_name": "string", "indicator": "string",
+    "action_key": "string", "age_range": "string", "gender": "string", "region_name": "string", "spend": "decimal(18,4)",
+    "results": "bigint", "cost_per_result": "decimal(18,4)", "impressions": "bigint",
+}
+
+
+def import_csv_files(store: WarehouseStore, updater: DimensionUpdater, folders: dict[str, str]) -> DataFrame:
+    """Load whole spreadsheet export files, from the text of each file to cleaned facts.
+
+    ``folders`` maps feeds to the folder or glob with their files. Returns the loaded rows of
+    all feeds: ``source_file``, ``line_no`` (the record's number in its file), ``feed`` and
+    the facts, with ``amount_spent`` as ``spend``. Rejected records are quarantined with
+    their file, number and reason."""
+    parts = []
+    for feed, folder in folders.items():
+        valid, rejected = _EXPORT_SPLITS[feed][1](read_csv_feed(store.spark, folder, feed))
+        load_id = run_load(store, updater, feed, "csv", "export_files", valid, rejected, objective=C.objective_folded)
+        facts = loaded_facts(store, feed, load_id, loads.EXPORT_KEY).withColumnRenamed("amount_spent", "spend")
+        parts.append(facts.select(
+            *loads.EXPORT_KEY, F.lit(feed).alias("feed"),
+            *[(F.col(c) if c in facts.columns else F.lit(None)).cast(kind).alias(c) for c, kind in _FILE_FACTS.items()],
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def csv_performance_import(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bulk-load performance export rows; new campaigns and dates join the dimensions."""
     return import_export_rows(spark, source_dir, "performance", warehouse_dir=warehouse_dir)
@@ -353,9 +382,9 @@ __all__ = [
     "csv_regions_import",
     "etl_load_log",
     "feed_batch_validation",
+    "import_csv_files",
     "import_export_rows",
     "ingest_batches",
-
     "load_reject_quarantine",
     "run_load",
 ]
