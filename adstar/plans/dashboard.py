@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from adstar.functions import classify as C
 from adstar.operators import rankings, reports
-from adstar.plans import loading
+from adstar.plans import loading, summaries
 from adstar.plans.warehouse import InsightWarehouse, RawSources, report_campaigns
 from adstar.session import run_dir
 from adstar.sources import batches
-from adstar.sources.store import FACT_TABLES, WarehouseStore
+from adstar.sources.store import WarehouseStore
 from adstar.operators import insights, loads
 
 DateLike = _dt.date | str | None
@@ -112,7 +112,5 @@ def warehouse_full_build(spark: SparkSession, source_dir: str, warehouse_dir: st
     for feed, split in loading._POSTED_SPLITS.items():
         valid, rejected = split(batches.batch_elements(posted, feed))
         loading.run_load(store, updater, feed, "api", "feed_batches", valid, rejected)
-    perf = store.read(FACT_TABLES["performance"])
-    store.replace(reports.summary_daily(perf), "summary_daily")
-    store.replace(reports.summary_campaign(perf), "summary_campaign")
+    summaries.refresh_summaries(store)
     return store.read("etl_logs")

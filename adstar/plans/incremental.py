@@ -8,10 +8,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.functions.dates import as_date, trailing_period
+from adstar.functions.dates import as_date, date_key, trailing_period
 from adstar.operators import dimensions as dims
 from adstar.operators import maintenance
-from adstar.plans.loading import DimensionUpdater
+from adstar.plans.loading import DimensionUpdater, fact_table
 from adstar.plans.warehouse import InsightWarehouse, RawSources
 from adstar.session import run_dir
 from adstar.sources.store import FACT_TABLES, WarehouseStore
@@ -46,6 +46,23 @@ def demographics_stream_load(spark: SparkSession, source_dir: str, warehouse_dir
     return ingest.stored_facts(_stream_load(spark, source_dir, "demographics", warehouse_dir), "demographics")
 
 
+def demographics_star_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The demographic facts with their date, campaign, age and gender keys instead of
+    labels. Members of all insight loads join the dimensions first, so that the keys are
+    those of a full build."""
+    src, root = RawSources(spark, source_dir), warehouse_dir or run_dir(spark, "warehouse")
+    wh = InsightWarehouse.from_sources(src)
+    updater = DimensionUpdater(WarehouseStore(spark, root), wh.known_campaigns)
+    updater.campaigns(wh.campaign_names())
+    updater.ages(wh.demographics.select("age_range"))
+    updater.genders(wh.demographics.select("gender"))
+    store = _stream_load(spark, source_dir, "demographics", root)
+    facts = fact_table(store, "demographics")
+    return facts.select(
+        "page_id", "record_pos", date_key(F.col("full_date")).alias("date_key"), "campaign_id", "action_key", "age_id", "gender_id", "spend", "impressions"
+    )
+
+
 def region_stream_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Incrementally load landed region records rolled up per page; returns the fact table."""
     return ingest.stored_facts(_stream_load(spark, source_dir, "regions", warehouse_dir), "regions")

@@ -149,17 +149,58 @@ def run_load(
     load replaces what is stored of the pages in ``restated`` (``page_id``)."""
     load_id = load_id or f"{source}-{feed}-{uuid.uuid4().hex[:12]}"
     started = _dt.datetime.now(_dt.timezone.utc)
+    try:
+        processed, failed = _load(store, updater, feed, source_table, valid, rejected, load_id, objective, restated)
+    except Exception as error:
+        _log_load(store, load_id, source, FACT_TABLES[feed], 0, 0, started, str(error).splitlines()[0][:1000] if str(error) else type(error).__name__)
+        raise
+    _log_load(store, load_id, source, FACT_TABLES[feed], processed, failed, started)
+    return load_id
+
+
+def _log_load(
+    store: WarehouseStore, load_id: str, source: str, table: str, processed: int, failed: int, started: _dt.datetime, error: str | None = None
+) -> None:
+    """One log row per load; a load that failed and then succeeded has a row for each."""
+    status = "error" if error is not None else "success" if failed == 0 else "partial"
+    logged = store.read("etl_logs")
+    if logged is not None and error is None and logged.where((F.col("load_id") == load_id) & (F.col("status") != "error")).limit(1).collect():
+        return
+    log = store.spark.createDataFrame(
+        [(load_id, source, table, processed, failed, status, error, started, _dt.datetime.now(_dt.timezone.utc))],
+        "load_id string, source string, table_name string, rows_processed bigint, rows_failed bigint, "
+        "status string, error_message string, started_at timestamp, completed_at timestamp",
+    )
+    store.append(log, "etl_logs")
+
+
+def attach_keys(facts: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Fact rows with the surrogate key of each label. ``dimensions`` maps a label column to
+    its key column and dimension. A label without a member stops the load, and a member
+    stored twice counts once, so rows are neither lost nor repeated."""
+    for label, (key, dim) in dimensions.items():
+        members = dim.groupBy(label).agg(F.min(key).alias(key))
+        facts = dims.lookup_join(facts, members, label)
+        missing = F.raise_error(F.concat(F.lit(f"no {key} for {label} "), F.col(label))).cast("bigint")
+        facts = facts.withColumn(key, F.coalesce(key, missing))
+    return facts
+
+
+def _load(
+    store: WarehouseStore, updater: DimensionUpdater, feed: str, source_table: str, valid: DataFrame, rejected: DataFrame,
+    load_id: str, objective: Callable[[Column], Column], restated: DataFrame | None,
+) -> tuple[int, int]:
+    """The steps of a load; returns its numbers of loaded and rejected rows."""
     table = FACT_TABLES[feed]
     valid, staged = store.stage(valid, load_id)
-    campaign_dim = updater.campaigns(valid.select("campaign_name"), objective)
+    keys = {"campaign_name": ("campaign_id", updater.campaigns(valid.select("campaign_name"), objective))}
     updater.dates(valid.select("full_date"))
-    facts = dims.lookup_join(valid, campaign_dim.select("campaign_id", "campaign_name"), "campaign_name")
     if feed == "demographics":
-        updater.ages(valid.select("age_range"))
-        updater.genders(valid.select("gender"))
+        keys["age_range"] = "age_id", updater.ages(valid.select("age_range"))
+        keys["gender"] = "gender_id", updater.genders(valid.select("gender"))
     if feed == "regions":
-        region_dim = updater.regions(valid.select("region_name"))
-        facts = dims.lookup_join(facts, region_dim.select("region_id", "region_name"), "region_name")
+        keys["region_name"] = "region_id", updater.regions(valid.select("region_name"))
+    facts = attach_keys(valid, keys)
     date_keys = store.append_facts(facts, table, load_id, restated)
     stored_rejects = store.read("rejects")
     if stored_rejects is None or not stored_rejects.where(F.col("load_id") == load_id).limit(1).collect():
@@ -169,17 +210,8 @@ def run_load(
     processed = loaded.count() if loaded is not None and date_keys else 0
     stored_rejects = store.read("rejects")
     failed = 0 if stored_rejects is None else stored_rejects.where(F.col("load_id") == load_id).count()
-    log = store.spark.createDataFrame(
-        [(load_id, source, table, processed, failed, "success" if failed == 0 else "partial", started,
-          _dt.datetime.now(_dt.timezone.utc))],
-        "load_id string, source string, table_name string, rows_processed bigint, rows_failed bigint, "
-        "status string, started_at timestamp, completed_at timestamp",
-    )
-    logged = store.read("etl_logs")
-    if logged is None or not logged.where(F.col("load_id") == load_id).limit(1).collect():
-        store.append(log, "etl_logs")
     store.drop_staged(staged)
-    return load_id
+    return processed, failed
 
 
 def fact_table(store: WarehouseStore, feed: str) -> DataFrame:
@@ -308,6 +340,38 @@ def api_regions_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str
     return ingest_batches(spark, source_dir, "regions", warehouse_dir)
 
 
+def api_batch_load_log(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every posted batch and return its log: one row per batch, refused ones too.
+
+    Batches of a feed are loaded together. A refused body only affects its own row."""
+    src, store = RawSources(spark, source_dir), _store(spark, warehouse_dir)
+    updater = DimensionUpdater(store, src.table("known_campaigns"), src.table("known_regions"))
+    posted = src.table("feed_batches").where(F.col("feed").isin(*FACT_TABLES))
+    started, counts = _dt.datetime.now(_dt.timezone.utc), []
+    for feed, split in _POSTED_SPLITS.items():
+        load_id = run_load(store, updater, feed, "api", "feed_batches", *split(batches.batch_elements(posted, feed)))
+        for table, column in ((FACT_TABLES[feed], "rows_processed"), ("rejects", "rows_failed")):
+            rows = store.read(table)
+            if rows is not None:
+                counts.append(rows.where(F.col("load_id") == load_id).groupBy("batch_id").agg(F.count("*").alias(column)))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts, spark.createDataFrame([], "batch_id bigint, rows_processed bigint, rows_failed bigint"))
+    found = found.groupBy("batch_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_processed", "rows_failed")])
+    table_name = reduce(lambda case, f: case.when(F.col("feed") == f, FACT_TABLES[f]), FACT_TABLES, F)
+    log = batches.validate_batches(posted).join(found, "batch_id", "left").fillna(0, ["rows_processed", "rows_failed"]).select(
+        "batch_id",
+        F.lit("api").alias("source"),
+        table_name.alias("table_name"),
+        "rows_processed",
+        "rows_failed",
+        F.when(~F.col("accepted"), "error").when(F.col("rows_failed") == 0, "success").otherwise("partial").alias("status"),
+        F.when(F.col("reason") == "not_array", "Data must be an array").otherwise(F.col("reason")).alias("error_message"),
+        F.lit(started).alias("started_at"),
+        F.current_timestamp().alias("completed_at"),
+    )
+    store.append(log, "batch_logs")
+    return store.read("batch_logs").where(F.col("started_at") == F.lit(started))
+
+
 def feed_batch_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accept or refuse every posted body, with the row count of accepted ones."""
     return batches.validate_batches(RawSources(spark, source_dir).table("feed_batches"))
@@ -374,6 +438,7 @@ def etl_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [
     "DimensionUpdater",
+    "api_batch_load_log",
     "api_demographics_ingest",
     "api_performance_ingest",
     "api_regions_ingest",

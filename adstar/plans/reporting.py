@@ -118,18 +118,6 @@ def campaign_period_growth(spark: SparkSession, source_dir: str, start: DateLike
     return reports.campaign_period_growth(wh.performance, start, end)
 
 
-def summary_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily summary table."""
-    _, wh = _wh(spark, source_dir)
-    return reports.summary_daily(wh.performance)
-
-
-def summary_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The per-campaign daily summary table."""
-    _, wh = _wh(spark, source_dir)
-    return reports.summary_campaign(wh.performance)
-
-
 def daily_overview_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every known date with zero-filled daily figures, newest first."""
     _, wh = _wh(spark, source_dir)

@@ -141,7 +141,8 @@ class InsightWarehouse:
         )
 
     # -------------------------------------------------------------- dimensions
-    def _names(self) -> DataFrame:
+    def campaign_names(self) -> DataFrame:
+        """Campaign names of all valid facts, repeats included."""
         return (
             self.performance.select("campaign_name")
             .unionByName(self.demographics.select("campaign_name"))
@@ -150,7 +151,7 @@ class InsightWarehouse:
 
     @cached_property
     def campaign_dim(self) -> DataFrame:
-        return dims.merge_campaigns(self.known_campaigns, self._names())
+        return dims.merge_campaigns(self.known_campaigns, self.campaign_names())
 
     @cached_property
     def region_dim(self) -> DataFrame:

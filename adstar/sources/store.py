@@ -50,7 +50,8 @@ FACT_COLUMNS = {
     },
     "fact_ads_demographics": {
         "full_date": "date", "campaign_id": "bigint", "campaign_name": "string", "action_key": "string",
-        "age_range": "string", "gender": "string", "spend": "decimal(18,4)", "impressions": "bigint",
+        "age_range": "string", "gender": "string", "age_id": "bigint", "gender_id": "bigint",
+        "spend": "decimal(18,4)", "impressions": "bigint",
     },
     "fact_ads_regions": {
         "full_date": "date", "campaign_id": "bigint", "campaign_name": "string", "region_id": "bigint",
@@ -151,10 +152,26 @@ class WarehouseStore:
         ledger = self.read("committed_loads")
         return ledger is not None and bool(ledger.where((F.col("load_id") == load_id) & (F.col("table_name") == table)).limit(1).collect())
 
-    def commit(self, table: str, load_id: str) -> None:
-        entry = self.spark.createDataFrame([(load_id, table)], "load_id string, table_name string")
+    def commit(self, table: str, load_id: str, date_keys: list[int]) -> None:
+        """Note a finished change of a table with the days it touched."""
+        entry = self.spark.createDataFrame([(uuid.uuid4().hex, load_id, table, date_keys)], "change_id string, load_id string, table_name string, date_keys array<int>")
         self.append(entry.withColumn("committed_at", F.current_timestamp()), "committed_loads")
 
+    def changed_days(self, table: str, reader: str) -> tuple[list[int], DataFrame | None]:
+        """Days of a table that changed since ``reader`` last called :meth:`mark_read`, and
+        the changes to mark."""
+        changes = self.read("committed_loads")
+        if changes is None:
+            return [], None
+        pending = changes.where(F.col("table_name") == table).select("change_id", "date_keys")
+        seen = self.read(f"read_changes/{reader}")
+        pending = pending if seen is None else pending.join(seen, "change_id", "left_anti")
+        pending = self.spark.createDataFrame(pending.collect(), pending.schema)  # one row per load
+        return sorted(r[0] for r in pending.select(F.explode("date_keys")).distinct().collect()), pending
+
+    def mark_read(self, changes: DataFrame, reader: str) -> None:
+        self.append(changes.select("change_id"), f"read_changes/{reader}")
+
     def append_facts(self, facts: DataFrame, table: str, load_id: str, restated: DataFrame | None = None) -> list[int]:
         """Append fact rows under ``load_id``, partitioned by date, and return the day
         keys the load covers. Nothing is written when that load is committed (a replay).
@@ -179,7 +196,7 @@ class WarehouseStore:
             self.drop_staged(staged)
         elif keys:
             self.append(rows, table, ["date_key"])
-        self.commit(table, load_id)
+        self.commit(table, load_id, keys)
         return keys
 
     def replace_days(self, facts: DataFrame, table: str, load_id: str, days: DataFrame | None = None) -> None:
@@ -191,7 +208,10 @@ class WarehouseStore:
         if days is not None:
             emptied = days.join(facts.select("full_date").distinct(), "full_date", "left_anti")
             rows = rows.unionByName(emptied.select(*[c.alias(n) for n, c in stamped(date_key(F.col("full_date"))).items()]), allowMissingColumns=True)
+        keys = [r[0] for r in rows.select("date_key").distinct().collect()] if table in FACT_COLUMNS else []
         self._overwrite_days(rows, table)
+        if keys:
+            self.commit(table, load_id, keys)
 
     def _overwrite_days(self, rows: DataFrame, table: str) -> None:
         (

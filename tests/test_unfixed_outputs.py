@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from adstar.plans import dashboard, diagnostics, feeds, incremental, loading, reference_sql, reporting
+from adstar.plans import dashboard, diagnostics, feeds, incremental, loading, reference_sql, reporting, summaries
 from tests.compare import assert_same, duck
 
 
@@ -70,7 +70,7 @@ def test_load_log_counts_match_the_loads(spark, sf001):
 
 
 def test_summaries_and_campaign_dimension(spark, sf001):
-    daily = reporting.summary_daily(spark, sf001).drop("updated_at")
+    daily = summaries.summary_daily(spark, sf001).drop("updated_at")
     want = duck(sf001, f"""
         SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, CAST(sum(amount_spent) AS DECIMAL(28,4)) AS total_spend,
           CAST(sum(impressions) AS BIGINT) AS total_impressions, CAST(sum(results) AS BIGINT) AS total_results,
@@ -79,7 +79,7 @@ def test_summaries_and_campaign_dimension(spark, sf001):
           CASE WHEN sum(impressions) <> 0 THEN CAST(sum(amount_spent) AS DOUBLE) * 1000 / sum(impressions) END AS avg_cpm
         FROM ({reference_sql.PERFORMANCE_FACTS}) f GROUP BY full_date""")
     assert_same(daily, want)
-    per_campaign = reporting.summary_campaign(spark, sf001).drop("updated_at")
+    per_campaign = summaries.summary_campaign(spark, sf001).drop("updated_at")
     assert per_campaign.count() == len(duck(sf001, f"SELECT DISTINCT campaign_name, full_date FROM ({reference_sql.PERFORMANCE_FACTS}) f"))
     dim = feeds.dim_campaign_merge(spark, sf001).drop("created_at")
     known = duck(sf001, "SELECT campaign_id, campaign_name, platform, objective FROM known_campaigns")
