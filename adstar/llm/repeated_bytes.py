@@ -16,10 +16,11 @@ equal passages always meet in one task:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.llm import common
@@ -84,11 +85,24 @@ def shared_anchors(texts: DataFrame, width: int) -> DataFrame:
             new = np.concatenate([[True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])])[: len(found)]
             yield pa.record_batch([pa.array(found[new].view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[text[new]])], ["anchor", "doc_id"])
 
-    found = texts.mapInArrow(run, "anchor long, doc_id long")
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows whose anchor is that of a neighbour; the last row waits for the next batch."""
+        anchor, doc, carried = np.empty(0, np.int64), np.empty(0, np.int64), False
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                anchor, doc = np.append(anchor, batch.column("anchor").to_numpy()), np.append(doc, batch.column("doc_id").to_numpy())
+            if not len(anchor):
+                continue
+            same = anchor[1:] == anchor[:-1]
+            kept = np.append(carried, same) | np.append(same, False)
+            ready = len(anchor) - (batch is not None)
+            yield pa.record_batch([pa.array(anchor[:ready][kept[:ready]]), pa.array(doc[:ready][kept[:ready]])], ["anchor", "doc_id"])
+            carried = bool(same[-1]) if len(same) else carried
+            anchor, doc = anchor[ready:], doc[ready:]
+
     # A document names an anchor once, so one anchor never has more rows than documents.
-    by = Window.partitionBy("anchor").orderBy("doc_id")
-    other = (F.lag("doc_id").over(by) != F.col("doc_id")) | (F.lead("doc_id").over(by) != F.col("doc_id"))
-    return found.withColumn("other", other).where("other").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    found = texts.mapInArrow(run, "anchor long, doc_id long").repartition("anchor").sortWithinPartitions("anchor")
+    return found.mapInArrow(repeated, "anchor long, doc_id long").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
 def segments(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
@@ -107,31 +121,35 @@ def segments(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
     return texts.join(shared, "doc_id").mapInArrow(run, "anchor long, segment binary, doc_id long, start long")
 
 
-def repeats_within(strings: list[bytes], owners: np.ndarray, width: int) -> list[list[int]]:
-    """For each string, the starts of its windows that a string with a smaller owner has."""
-    sorter = SuffixSorter(strings, width)
-    found: list[list[int]] = [[] for _ in strings]
+def repeats_within(strings: list[bytes], owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(string, start, end) of the ranges that strings with smaller owners repeat, in order."""
+    sorter, found = SuffixSorter(strings, width), [np.empty(0, np.int64)]
     for at, first in sorter.groups():
         if len(at):
-            string = np.searchsorted(sorter.starts, at, "right") - 1
-            least = np.repeat(np.minimum.reduceat(owners[string], first), np.diff(np.append(first, len(at))))
-            late = least < owners[string]
-            for s, place in zip(string[late].tolist(), (at - sorter.starts[string])[late].tolist()):
-                found[s].append(place)
-    return found
+            owner = owners[np.searchsorted(sorter.starts, at, "right") - 1]
+            least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(at))))
+            found.append(at[least < owner])
+    at = np.sort(np.concatenate(found))
+    # Neighbouring windows make one range; a mark between strings keeps them apart.
+    begins = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    last = at[np.append(begins[1:], len(at)) - 1] if len(at) else at
+    string = np.searchsorted(sorter.starts, at[begins], "right") - 1
+    return string, at[begins] - sorter.starts[string], last - sorter.starts[string] + width
 
 
 def owned_repeats(distinct: DataFrame, shards: int, width: int) -> DataFrame:
-    """(anchor, content, owner, windows) of each distinct segment, where ``windows`` are the
-    starts of repeated windows in it. Sorting goes anchor by anchor in groups of about
+    """(anchor, content, owner, starts, ends) of each distinct segment, with the ranges in it
+    that are repeated. Sorting goes anchor by anchor in groups of about
     ``SORTED_BYTES``, so a task needs as much memory as one group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
 
         def flush() -> pa.RecordBatch:
             anchor, segment, owner, content = (list(c) for c in zip(*held))
-            windows = repeats_within(segment, np.array(owner), width)
-            return pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(owner, pa.int64()), pa.array(windows, pa.list_(pa.int32()))], ["anchor", "content", "owner", "windows"])
+            string, *ranges = repeats_within(segment, np.array(owner), width)
+            offsets = pa.array(np.searchsorted(string, np.arange(len(segment) + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(r.astype(np.int32))) for r in ranges]
+            return pa.record_batch([*[pa.array(c, pa.int64()) for c in (anchor, content, owner)], *lists], ["anchor", "content", "owner", "starts", "ends"])
 
         for batch in batches:
             for row in zip(*[batch.column(c).to_pylist() for c in ("anchor", "segment", "owner", "content")]):
@@ -144,7 +162,7 @@ def owned_repeats(distinct: DataFrame, shards: int, width: int) -> DataFrame:
             yield flush()
 
     dealt = distinct.repartition(shards, "anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(run, "anchor long, content long, owner long, windows array<int>")
+    return dealt.mapInArrow(run, "anchor long, content long, owner long, starts array<int>, ends array<int>")
 
 
 def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
@@ -158,7 +176,7 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     places = found.select("anchor", content, "doc_id", "start", F.octet_length("segment").alias("size")).join(owned, ["anchor", "content"])
     span = lambda start, end: F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
     whole = F.array(span(F.col("start"), F.col("start") + F.col("size")))
-    some = F.transform("windows", lambda w: span(F.col("start") + w, F.col("start") + w + width))
+    some = F.zip_with("starts", "ends", lambda a, b: span(F.col("start") + a, F.col("start") + b))
     lost = places.select("doc_id", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(some)).alias("span"))
     return lost.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 

@@ -38,6 +38,25 @@ def test_vector_links_hold_away_from_the_origin_and_in_a_large_group(spark):
         assert want > 100 and 0.97 * want <= got <= want
 
 
+def test_vectors_of_several_lengths_and_sizes_link(spark):
+    rng = np.random.default_rng(10)
+    rows, want = [], {}
+    for length, groups in ((24, 80), (5, 60), (2, 2), (1, 1)):
+        centres = rng.normal(size=(groups, length))
+        vectors = np.concatenate([centres, (centres + rng.normal(size=centres.shape) * 0.1) * 1e-170, centres * 1e170, centres])
+        unit = np.concatenate([centres, vectors[groups : 2 * groups] * 1e170, centres, centres])
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
+        near = unit @ unit.T >= 0.9
+        want.update({len(rows) + i: int(n) - 1 for i, n in enumerate(near.sum(1))})
+        rows += [(len(rows) + i, v, "clash", 1) for i, v in enumerate(vectors.tolist())]
+    found = {r["vec_id"]: r for r in similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, key string, n long")).collect()}
+    for part in (range(320), range(320, 560), range(560, len(rows))):
+        got, links = sum(found[i]["n_links"] for i in part), sum(want[i] for i in part)
+        assert 0.95 * links <= got <= links
+    same = similar_vectors.similar_vectors(spark.createDataFrame([(4, [1.0]), (2, [3.0]), (3, None)], "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in same) == [(2, 1, 2, True), (3, 0, 3, True), (4, 1, 2, False)]
+
+
 def test_keys_of_a_large_table_find_similar_vectors_away_from_the_origin():
     rng = np.random.default_rng(9)
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
