@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from adstar.session import run_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -18,9 +20,15 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder on shared storage and read it back, so
-    later steps neither recompute it nor depend on an executor that held it."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    later steps neither recompute it nor depend on an executor that held it. The shuffle
+    files behind it are of no more use then, so Spark is told to remove them at once."""
+    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

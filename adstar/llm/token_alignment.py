@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +36,7 @@ ID_BITS, DOC_BITS = 20, 24  # of a 64-bit record: second id, first id, document
 FRAME = 1 << 16
 RUN = 1 << 21  # records a task holds before it writes runs
 MERGE_BYTES = 64 << 20  # compressed runs of one merge
-WORDS = 600_000  # distinct words a worker remembers
+WORDS = 200_000  # distinct words a worker remembers
 
 DOCUMENT_SQL = "doc_id {}, at long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 RUN_SQL = "radix int, run_id long, first_at long, frame binary, largest long"
@@ -48,6 +50,27 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+# How byte-level tokenizers split a text before they merge bytes: English contractions,
+# letters, digits, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def rank_encoder(tokenizer_json: str, a_bytes: list[bytes]) -> tiktoken.Encoding | None:
+    """The same tokenizer for tiktoken, which is several times faster on single words. This
+    needs a plain byte-level BPE whose merges are in the order of their ids."""
+    spec = json.loads(tokenizer_json)
+    model, before = spec["model"], spec["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and not model.get("ignore_merges") and spec["normalizer"] is None
+    plain &= (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) == ("ByteLevel", False, True)
+    if not plain:
+        return None
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    special = {t["id"] for t in spec["added_tokens"]}
+    if merged != sorted(set(merged)) or len(merged) + 256 + len(special) != len(a_bytes):
+        return None
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks={b: i for i, b in enumerate(a_bytes) if i not in special}, special_tokens={})
+
+
 class Grown:
     """A numpy array that grows at its end."""
 
@@ -79,6 +102,7 @@ class WordAligner:
         for token, i in vocabulary.items():
             self.a_bytes[i] = token.encode() if token in special else bytes(byte_of[c] for c in token)
         self.b_bytes = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode() for i in range(sp.vocab_size())]
+        self.fast = rank_encoder(tokenizer_json, self.a_bytes)
         if max(len(self.a_bytes), len(self.b_bytes)) >= 1 << ID_BITS:
             raise ValueError(f"vocabularies must have fewer than {1 << ID_BITS} entries")
         self.a_size, self.b_size = (np.array([len(b) for b in x]) for x in (self.a_bytes, self.b_bytes))
@@ -97,16 +121,15 @@ class WordAligner:
         new = [w for w in words if w not in self.places]
         if not new:
             return
-        a = [e.ids for e in self.first.encode_batch_fast([" " + w for w in new], add_special_tokens=False)]
-        b = self.second.encode(new, num_threads=1)
-        want = [b" " + w.encode() for w in new]
+        plain = [w for w in new if w and w == w.strip()]
+        new = plain + [w for w in new if not w or w != w.strip()]
+        a, b, want = self.first_ids(new, len(plain)), self.second.encode(new, num_threads=1), [b" " + w.encode() for w in new]
         exact = np.ones(len(new), bool)
-        joined = b"".join(want)
-        if any(b"".join([text[i] for ids in side for i in ids]) != joined for side, text in ((a, self.a_bytes), (b, self.b_bytes))):
-            exact = np.array([b"".join([self.a_bytes[i] for i in x]) == w == b"".join([self.b_bytes[i] for i in y]) for x, y, w in zip(a, b, want)])
-            a, b, want = ([x if e else y for x, e in zip(side, exact)] for side, y in ((a, []), (b, []), (want, b"")))
-        n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
-        a, b = np.array([i for x in a for i in x], np.int64), np.array([i for x in b for i in x], np.int64)
+        if b"".join([self.b_bytes[i] for ids in b for i in ids]) != b"".join(want):
+            exact = np.array([w == b"".join([self.b_bytes[i] for i in y]) for y, w in zip(b, want)])
+            a = a[exact[np.searchsorted(np.cumsum(list(map(len, want))), np.cumsum(self.a_size[a]))]]
+            b, want = ([x if e else x[:0] for x, e in zip(side, exact)] for side in (b, want))
+        n_b, b = np.array(list(map(len, b))), np.array([i for x in b for i in x], np.int64)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         word_end = np.cumsum([len(w) for w in want])
         every = np.sort(np.concatenate([a_end, b_end]), kind="stable")
@@ -114,7 +137,7 @@ class WordAligner:
         shared, every = every[again], every[~again]  # between two neighbouring ends lies one overlap
         links = (b[np.searchsorted(b_end, every)] << ID_BITS) | a[np.searchsorted(a_end, every)]
         until = lambda ends: np.searchsorted(ends, word_end, "right")
-        n_groups, n_links = np.diff(until(shared), prepend=0), np.diff(until(every), prepend=0)
+        n_a, n_groups, n_links = (np.diff(until(ends), prepend=0) for ends in (a_end, shared, every))
         # Ids in written order: by group, the first side before the second.
         group = np.concatenate([2 * np.searchsorted(shared, a_end), 2 * np.searchsorted(shared, b_end) + 1])
         closing = np.concatenate([shared[np.searchsorted(shared, ends)] == ends for ends in (a_end, b_end)]) if len(shared) else np.zeros(0, bool)
@@ -127,6 +150,14 @@ class WordAligner:
         self.pair_start.extend(self.pairs.size + np.cumsum(n_links) - n_links)
         self.pairs.extend(links)
 
+    def first_ids(self, words: list[str], plain: int) -> np.ndarray:
+        """Ids of the first tokenizer for words that each follow a space. The first ``plain``
+        words have no blank edges, so they are encoded as one text that is cut between them."""
+        if self.fast is None:
+            return np.array([i for e in self.first.encode_batch_fast([" " + w for w in words], add_special_tokens=False) for i in e.ids], np.int64)
+        texts = ["".join([" " + w for w in words[i : min(i + 1000, plain)]]) for i in range(0, plain, 1000)] + [" " + w for w in words[plain:]]
+        return np.array([i for t in texts for i in self.fast.encode_ordinary(t)], np.int64)
+
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """For a batch of texts: (tokens of each side, groups, links) per text, the written
         groups, and the sorted distinct records (pair << DOC_BITS | text) with their counts.
