@@ -22,7 +22,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder on shared storage and read it back, so
     later steps neither recompute it nor depend on an executor that held it. The shuffle
     files behind it are of no more use then, so Spark is told to remove them at once."""
-    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    return staged_at(df, run_dir(df.sparkSession, name))
+
+
+def staged_at(df: DataFrame, path: str) -> DataFrame:
+    conf = df.sparkSession.conf
     before = conf.get(REMOVE_SHUFFLES, "false")
     conf.set(REMOVE_SHUFFLES, "true")
     try:
@@ -32,6 +36,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Stages:
+    """Tables of one run that are only needed until the next step is written. Each has a new
+    folder of its own, which :meth:`drop` removes."""
+
+    def __init__(self):
+        self.folders: dict[str, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = run_dir(df.sparkSession, name)
+        self.folders[name] = staged_at(df, path), path
+        return self.folders[name][0]
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            table, path = self.folders.pop(name)
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Only the key and the text, under fixed names; a null text becomes ''. Other
     columns, whatever they are called, cannot clash with what an operator adds; with

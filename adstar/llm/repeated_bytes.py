@@ -146,7 +146,11 @@ def owned_repeats(distinct: DataFrame, shards: int, width: int) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             anchor, segment, owner, content = (list(c) for c in zip(*held))
-            string, *ranges = repeats_within(segment, np.array(owner), width)
+            # A segment that has its anchor to itself shares no window with another.
+            anchors, counts = np.unique(anchor, return_counts=True)
+            some = np.flatnonzero(counts[np.searchsorted(anchors, anchor)] > 1)
+            string, *ranges = repeats_within([segment[i] for i in some], np.array(owner)[some], width) if len(some) else [some] * 3
+            string = some[string]
             offsets = pa.array(np.searchsorted(string, np.arange(len(segment) + 1)).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(r.astype(np.int32))) for r in ranges]
             return pa.record_batch([*[pa.array(c, pa.int64()) for c in (anchor, content, owner)], *lists], ["anchor", "content", "owner", "starts", "ends"])
@@ -167,18 +171,22 @@ def owned_repeats(distinct: DataFrame, shards: int, width: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """(doc_id, spans array<struct<start, end>>): byte ranges to remove; they may overlap."""
-    found = common.stage(segments(texts, shared_anchors(texts, width), width), "shared-segments")
+    stages = common.Stages()
+    found = stages.write(segments(texts, shared_anchors(texts, width), width), "shared-segments")
     content = F.xxhash64("segment").alias("content")
-    distinct = common.stage(found.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner")).select("anchor", "segment", "owner", content), "distinct-segments")
+    distinct = stages.write(found.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner")).select("anchor", "segment", "owner", content), "distinct-segments")
     size = distinct.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
-    owned = common.stage(owned_repeats(distinct, 1 + size // SHARD_BYTES, width), "repeated-windows")
+    owned = stages.write(owned_repeats(distinct, 1 + size // SHARD_BYTES, width), "repeated-windows")
+    stages.drop("distinct-segments")
     # Anchor and content are independent 64-bit hashes, so together they name a segment.
     places = found.select("anchor", content, "doc_id", "start", F.octet_length("segment").alias("size")).join(owned, ["anchor", "content"])
     span = lambda start, end: F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
     whole = F.array(span(F.col("start"), F.col("start") + F.col("size")))
     some = F.zip_with("starts", "ends", lambda a, b: span(F.col("start") + a, F.col("start") + b))
     lost = places.select("doc_id", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(some)).alias("span"))
-    return lost.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = common.stage(lost.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
+    stages.drop("shared-segments", "repeated-windows")
+    return spans
 
 
 def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
