@@ -25,12 +25,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return staged_at(df, run_dir(df.sparkSession, name))
 
 
-def staged_at(df: DataFrame, path: str) -> DataFrame:
+def staged_at(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     conf = df.sparkSession.conf
     before = conf.get(REMOVE_SHUFFLES, "false")
     conf.set(REMOVE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -45,7 +45,7 @@ class Stages:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = run_dir(df.sparkSession, name)
-        self.folders[name] = staged_at(df, path), path
+        self.folders[name] = staged_at(df, path, "zstd"), path
         return self.folders[name][0]
 
     def drop(self, *names: str) -> None:
