@@ -48,22 +48,34 @@ def landing_lag(records: DataFrame, offset_hours: int = 7) -> DataFrame:
     )
 
 
-def relanded_pages(records: DataFrame) -> DataFrame:
-    """Pages that re-deliver an earlier page: the same set of record identities,
-    landed strictly later. Pages are fingerprinted by a hash of their sorted identity
-    list (a page holds at most a thousand records); each page is compared with the
-    earliest page of its fingerprint, so no pairs are formed."""
+def page_fingerprints(records: DataFrame) -> DataFrame:
+    """(page_id, fingerprint, landed_at, spend) of every landed page. The fingerprint hashes
+    the sorted identities of its records, of which a page holds at most a thousand."""
     narrow = records.select(
         *RECORD_KEY,
         "landed_at",
         F.to_json(F.struct(*RECORD_IDENTITY), {"ignoreNullFields": "false"}).alias("identity"),
         insight_number("spend").alias("spend"),
     )
-    pages = distinct_records(narrow).groupBy("page_id").agg(
+    return distinct_records(narrow).groupBy("page_id").agg(
         F.sha2(F.array_join(F.array_sort(F.collect_list("identity")), "\n"), 256).alias("fingerprint"),
         F.max("landed_at").alias("landed_at"),
         F.sum("spend").alias("spend"),
     )
+
+
+def superseded_pages(records: DataFrame) -> DataFrame:
+    """(page_id) of pages whose records another page delivered again, strictly later."""
+    pages = page_fingerprints(records).select("page_id", "fingerprint", "landed_at")
+    latest = pages.groupBy("fingerprint").agg(F.max("landed_at").alias("latest"))
+    return pages.join(latest, "fingerprint").where(F.col("landed_at") < F.col("latest")).select("page_id")
+
+
+def relanded_pages(records: DataFrame) -> DataFrame:
+    """Pages that re-deliver an earlier page: the same set of record identities,
+    landed strictly later. Each page is compared with the earliest page of its
+    fingerprint, so no pairs are formed."""
+    pages = page_fingerprints(records)
     first = pages.groupBy("fingerprint").agg(
         F.min_by(F.struct("page_id", "landed_at", "spend"), F.struct("landed_at", "page_id")).alias("orig")
     )

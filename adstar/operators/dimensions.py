@@ -8,8 +8,12 @@ has to see every new member.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adstar.functions import classify as C
 from adstar.functions.dates import date_key
@@ -209,3 +213,22 @@ def star_join(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for key, dim in dims.items():
         out = lookup_join(out, dim, key)
     return out
+
+
+@F.pandas_udf(StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names with composed accents, in lower case, with single inner and no outer blanks."""
+    return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).lower().split()), na_action="ignore")
+
+
+def name_variants(facts: DataFrame) -> DataFrame:
+    """(campaign_name, main_name, spellings, spend) of every campaign name that has other
+    spellings: names that only differ in case, white space or how accents are encoded. The
+    main name has the largest spend, then comes first in code-point order. Only distinct
+    names are folded."""
+    spent = facts.groupBy("campaign_name").agg(F.sum("amount_spent").alias("spend")).withColumn("folded", folded_name("campaign_name"))
+    groups = spent.groupBy("folded").agg(
+        F.min_by("campaign_name", F.struct(-F.col("spend"), "campaign_name")).alias("main_name"), F.count("*").alias("spellings")
+    )
+    found = spent.join(groups.where("spellings > 1"), "folded")
+    return found.select("campaign_name", "main_name", "spellings", F.col("spend").cast("double").alias("spend"))

@@ -135,8 +135,9 @@ def daily_trend_compare(facts: DataFrame, start: DateLike = None, end: DateLike
     )
 
 
-def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Totals and ratios per ISO-8601 week (default: all time)."""
+def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None, by: tuple[Column, ...] = ()) -> DataFrame:
+    """Totals and ratios per ISO-8601 week, and per named column in ``by`` (default: all
+    time)."""
     period = optional_period(start, end)
     d = F.col("full_date")
     return (
@@ -144,6 +145,7 @@ def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None)
         .groupBy(
             F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("iso_year"),
             F.weekofyear(d).cast("int").alias("iso_week"),
+            *by,
             F.date_sub(d, F.weekday(d)).alias("week_start"),
         )
         .agg(
@@ -156,6 +158,11 @@ def weekly_trend(facts: DataFrame, start: DateLike = None, end: DateLike = None)
     )
 
 
+def weekly_trend_by_channel(facts: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """As :func:`weekly_trend`, with a row per week and channel."""
+    return weekly_trend(facts, start, end, (C.channel(F.col("campaign_name")).alias("channel"),)).orderBy("iso_year", "iso_week", "channel")
+
+
 def _demographics(facts: DataFrame, keys: list[str], start: DateLike, end: DateLike) -> DataFrame:
     period = optional_period(start, end)
     return (

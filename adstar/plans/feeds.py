@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from adstar.functions import classify as C
 from adstar.operators import insights, rankings
+from adstar.operators.diagnostics import superseded_pages
+from adstar.operators.dimensions import name_variants
 from adstar.plans.warehouse import InsightWarehouse, RawSources
 
 
@@ -93,3 +95,15 @@ def dim_gender_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_region_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Existing regions plus new names of the region load."""
     return _wh(spark, source_dir).region_dim
+
+
+def performance_facts_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Performance facts without those of pages that were delivered again later, so that
+    revised spend counts once."""
+    wh = InsightWarehouse.from_sources(RawSources(spark, source_dir))
+    return wh.performance_facts.join(superseded_pages(wh.records), "page_id", "left_anti")
+
+
+def campaign_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns that reports split because their names are spelled in several ways."""
+    return name_variants(InsightWarehouse.from_sources(RawSources(spark, source_dir)).performance)

@@ -48,6 +48,12 @@ def weekly_trend(spark: SparkSession, source_dir: str, start: DateLike = None, e
     return reports.weekly_trend(wh.performance, start, end)
 
 
+def weekly_trend_by_channel(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Totals and ratios per ISO week and channel."""
+    _, wh = _wh(spark, source_dir)
+    return reports.weekly_trend_by_channel(wh.performance, start, end)
+
+
 def demographics_by_age(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Spend and impressions by age band."""
     _, wh = _wh(spark, source_dir)
