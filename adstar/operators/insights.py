@@ -206,12 +206,13 @@ def _action_key_of(indicator: Column) -> Column:
     )
 
 
-def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+def performance_feed(records: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat performance feed: one row per cost-per-result entry of each ad-level record
     with spend above 0 (one row with a null ``entry_pos`` when there is none).
 
     Each entry repeats the record's full spend and impressions, so a record with two
-    entries counts twice in spend sums; ``entry_pos`` lets callers keep one.
+    entries counts twice in spend sums; ``entry_pos`` lets callers keep one. Columns of
+    the record named in ``keep`` are added as they are.
     """
     base = records.where(F.col("breakdown") == "none").withColumn("_spend", insight_number("spend"))
     base = base.where(F.col("_spend") > 0).withColumn("_lookup", action_lookup())
@@ -240,6 +241,7 @@ def performance_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
         results.alias("results"),
         money(cost).alias("cost_per_result"),
         insight_number("impressions").cast("bigint").alias("impressions"),
+        *keep,
     )
     return distinct_records(feed) if deduplicate else feed
 
@@ -250,7 +252,9 @@ def _first_entry_action_key(records: DataFrame) -> Column:
     return F.when(F.coalesce(indicator, F.lit("")) == "", F.lit("Unknown")).otherwise(key)
 
 
-def _breakdown_feed(records: DataFrame, breakdown: str, labels: list[str], deduplicate: bool) -> DataFrame:
+def _breakdown_feed(
+    records: DataFrame, breakdown: str, labels: list[str], deduplicate: bool, keep: tuple[str, ...] = ()
+) -> DataFrame:
     base = records.where(F.col("breakdown") == breakdown).where(insight_number("spend") > 0)
     feed = base.select(
         "page_id",
@@ -261,14 +265,16 @@ def _breakdown_feed(records: DataFrame, breakdown: str, labels: list[str], dedup
         *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in labels],
         money(insight_number("spend")).alias("spend"),
         insight_number("impressions").cast("bigint").alias("impressions"),
+        *keep,
     )
     return distinct_records(feed) if deduplicate else feed
 
 
-def demographics_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+def demographics_feed(records: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Age-and-gender feed: one row per record with spend above 0. The action key comes
-    from the first cost entry only; absent labels are 'Unknown'; text is kept exactly."""
-    return _breakdown_feed(records, "age_gender", ["age", "gender"], deduplicate)
+    from the first cost entry only; absent labels are 'Unknown'; text is kept exactly.
+    Columns of the record named in ``keep`` are added as they are."""
+    return _breakdown_feed(records, "age_gender", ["age", "gender"], deduplicate, keep)
 
 
 def region_ad_feed(records: DataFrame, deduplicate: bool = True) -> DataFrame:

@@ -29,8 +29,9 @@ def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- insights path
 
 
-def insight_performance_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Performance feed rows -> fact rows (without ``campaign_id``) and rejects.
+def insight_performance_rows(feed: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Performance feed rows -> fact rows (without ``campaign_id``, with the columns in
+    ``keep``) and rejects.
 
     Rejected: the date is not a real yyyy-M-d, d/M/yyyy or M/d/yyyy day, or the
     campaign is ''. Empty optional labels become null and a missing cost becomes 0.
@@ -53,12 +54,13 @@ def insight_performance_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "results",
         F.coalesce(F.col("cost_per_result"), F.lit(0).cast(N.MONEY)).alias("cost_per_result"),
         "impressions",
+        *keep,
     )
     return facts, rejected.select("page_id", "record_pos", "entry_pos", "reason")
 
 
-def insight_demographic_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Demographics feed rows -> fact rows and rejects. A blank age becomes '13-17'
+def insight_demographic_rows(feed: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Demographics feed rows -> fact rows (with the columns in ``keep``) and rejects. A blank age becomes '13-17'
     and a blank gender 'unknown'; gender is lower-cased."""
     full_date = parse_feed_date(F.col("date"))
     reason = F.when(full_date.isNull(), F.lit("bad_date")).when(F.col("campaign") == "", F.lit("no_campaign"))
@@ -74,6 +76,7 @@ def insight_demographic_rows(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("gender") == "", F.lit("unknown")).otherwise(F.lower("gender")).alias("gender"),
         "spend",
         "impressions",
+        *keep,
     )
     return facts, rejected.select("page_id", "record_pos", "reason")
 

@@ -851,6 +851,89 @@ REGION_SHEET_EXPORT = _sheet(
     REGION_AD_FEED, [("date", "Date"), ("campaign", "Campaign"), ("action_key", "ActionKey"), ("region", "Region")]
 )
 
+# Every action type that a campaign's loaded records report, with its count and cost.
+CAMPAIGN_ACTION_COSTS = f"""
+WITH s AS (SELECT DISTINCT page_id, record_pos, campaign_name, amount_spent FROM ({_PERF_IN_PERIOD}) f),
+c AS (SELECT campaign_name, CAST(sum(amount_spent) AS DECIMAL(28,4)) AS campaign_spend FROM s GROUP BY campaign_name)
+SELECT campaign_name, action_type, CAST(count(*) AS BIGINT) AS records, sum(value) AS actions, any_value(campaign_spend) AS campaign_spend,
+  {_ratio('any_value(campaign_spend)', 'sum(value)')} AS cost_per_action
+FROM ({ACTION_MAX_BY_TYPE}) a JOIN s USING (page_id, record_pos) JOIN c USING (campaign_name) GROUP BY campaign_name, action_type
+"""
+
+# Named ads: cost per result in the first and in the last seven days of delivery.
+AD_FATIGUE_REPORT = f"""
+WITH f AS (SELECT * FROM ({_PERF_IN_PERIOD}) p WHERE ad_name IS NOT NULL),
+b AS (SELECT campaign_name AS c, adset_name AS s, ad_name AS a, min(full_date) AS lo, max(full_date) AS hi FROM f GROUP BY 1, 2, 3),
+w AS (
+  SELECT c, s, a, lo, hi, count(DISTINCT full_date) AS days, sum(amount_spent) AS spend, sum(results) AS results,
+    sum(amount_spent) FILTER (full_date - lo < 7) AS es, sum(results) FILTER (full_date - lo < 7) AS er,
+    sum(amount_spent) FILTER (hi - full_date < 7) AS ls, sum(results) FILTER (hi - full_date < 7) AS lr
+  FROM f JOIN b ON c = campaign_name AND s IS NOT DISTINCT FROM adset_name AND a = ad_name GROUP BY c, s, a, lo, hi),
+r AS (SELECT *, {_ratio('es', 'er')} AS early, {_ratio('ls', 'lr')} AS late FROM w)
+SELECT c AS campaign_name, s AS adset_name, a AS ad_name, lo AS first_day, hi AS last_day, CAST(days AS BIGINT) AS active_days,
+  CAST(spend AS DECIMAL(28,4)) AS spend, CAST(results AS BIGINT) AS results, early AS early_cpr, late AS late_cpr, {_ratio('late', 'early')} AS cpr_ratio
+FROM r
+"""
+
+# Demographic spend of each product line by age and gender, through the ad of each record.
+PRODUCT_LINE_AUDIENCE = f"""
+WITH ads AS (SELECT DISTINCT page_id, record_pos, ad_name FROM insight_records WHERE ad_name <> ''),
+s AS (SELECT * FROM ({_DEMO_IN_PERIOD}) d JOIN ads USING (page_id, record_pos)),
+g AS (SELECT {_LINE} AS product_line, age_range, gender, sum(spend) AS spend, sum(impressions) AS impressions FROM s GROUP BY 1, 2, 3),
+t AS (SELECT product_line, sum(spend) AS total FROM g GROUP BY 1)
+SELECT product_line, age_range, gender, CAST(spend AS DOUBLE) AS spend, CAST(impressions AS BIGINT) AS impressions, {_ratio('spend', 'total', ' * 100')} AS spend_pct
+FROM g JOIN t USING (product_line)
+"""
+
+# Days and campaigns that more than one source holds.
+LOAD_OVERLAP_REPORT = f"""
+WITH u AS (
+  SELECT full_date, campaign_name, amount_spent, 'c' AS src FROM ({CSV_PERFORMANCE_IMPORT}) c UNION ALL
+  SELECT full_date, campaign_name, amount_spent, 'a' FROM ({API_PERFORMANCE_INGEST}) a UNION ALL
+  SELECT full_date, campaign_name, amount_spent, 'i' FROM ({PERFORMANCE_FACTS}) i)
+SELECT full_date, campaign_name, count(*) FILTER (src = 'c') AS csv_rows, count(*) FILTER (src = 'a') AS api_rows, count(*) FILTER (src = 'i') AS insights_rows,
+  CAST(coalesce(sum(amount_spent) FILTER (src = 'c'), 0) AS DOUBLE) AS csv_spend, CAST(coalesce(sum(amount_spent) FILTER (src = 'a'), 0) AS DOUBLE) AS api_spend,
+  CAST(coalesce(sum(amount_spent) FILTER (src = 'i'), 0) AS DOUBLE) AS insights_spend
+FROM u GROUP BY full_date, campaign_name HAVING count(DISTINCT src) > 1
+"""
+
+_UNIFIED_FACTS = ("full_date, campaign_name, nullif(adset_name, '') AS adset_name, nullif(ad_name, '') AS ad_name, nullif(indicator, '') AS indicator, "
+                  "nullif(action_key, '') AS action_key, amount_spent, results, cost_per_result, impressions")
+
+
+def _loaded_once(facts: str, load: str) -> str:
+    """Facts numbered within their load: of the equal ones with one number, one stays."""
+    columns = "full_date, campaign_name, adset_name, ad_name, indicator, action_key, amount_spent, results, cost_per_result, impressions"
+    return (f"SELECT {columns} FROM (SELECT DISTINCT {columns}, row_number() OVER (PARTITION BY {load}, {columns}) AS k "
+            f"FROM (SELECT {load}, {_UNIFIED_FACTS} FROM ({facts}) x) y) z")
+
+
+# All sources in one table: pages before posted batches before export files.
+UNIFIED_PERFORMANCE_FACTS = f"""
+WITH old AS (SELECT DISTINCT original.page_id FROM ({RELANDED_PAGES}) r
+    JOIN (SELECT DISTINCT page_id, landed_at FROM insight_records) later ON later.page_id = r.page_id
+    JOIN (SELECT page_id, original_page_id FROM ({RELANDED_PAGES}) q UNION ALL SELECT original_page_id, original_page_id FROM ({RELANDED_PAGES}) q) family
+      ON family.original_page_id = r.original_page_id
+    JOIN (SELECT DISTINCT page_id, landed_at FROM insight_records) original ON original.page_id = family.page_id AND original.landed_at < later.landed_at),
+i AS (SELECT {_UNIFIED_FACTS} FROM ({PERFORMANCE_FACTS}) f WHERE page_id NOT IN (SELECT page_id FROM old)),
+a AS ({_loaded_once(API_PERFORMANCE_INGEST, 'batch_id')}),
+c AS ({_loaded_once(CSV_PERFORMANCE_IMPORT, 'source_file')})
+SELECT 'insights' AS source, * FROM i
+UNION ALL SELECT 'api', * FROM a WHERE (full_date, campaign_name) NOT IN (SELECT (full_date, campaign_name) FROM i)
+UNION ALL SELECT 'csv', * FROM c WHERE (full_date, campaign_name) NOT IN (SELECT (full_date, campaign_name) FROM i UNION ALL SELECT (full_date, campaign_name) FROM a)
+"""
+
+# One row per daily run at 06:01 in UTC+7 and day that it brought facts for.
+SUMMARY_REFRESH_HISTORY = f"""
+WITH l AS (SELECT DISTINCT page_id, record_pos, epoch_us(landed_at) AS us FROM insight_records),
+f AS (SELECT p.*, DATE '1970-01-01' + CAST(ceil((us + 3540000000::HUGEINT) / 86400000000) AS INTEGER) AS run_date FROM ({PERFORMANCE_FACTS}) p JOIN l USING (page_id, record_pos)),
+r AS (SELECT run_date, full_date, count(*) AS new_facts FROM f GROUP BY 1, 2)
+SELECT r.run_date, CAST(strftime(r.full_date, '%Y%m%d') AS INTEGER) AS date_key, any_value(new_facts) AS new_facts,
+  CAST(sum(amount_spent) AS DECIMAL(28,4)) AS total_spend, CAST(sum(impressions) AS BIGINT) AS total_impressions, CAST(sum(results) AS BIGINT) AS total_results,
+  count(DISTINCT campaign_name) AS campaign_count, {_ratio('sum(amount_spent)', 'sum(results)')} AS avg_cpr, {_ratio('sum(amount_spent)', 'sum(impressions)', ' * 1000')} AS avg_cpm
+FROM r JOIN f ON f.full_date = r.full_date AND f.run_date <= r.run_date GROUP BY r.run_date, r.full_date
+"""
+
 # Query name -> (SQL, period default: True trailing 31 days, False all dates, None no period).
 DEFAULTS = {
     "performance_feed": (PERFORMANCE_FEED, None),
@@ -915,4 +998,10 @@ DEFAULTS = {
     "top_products_visits": (TOP_PRODUCTS_VISITS, True),
     "product_daily_fb": (PRODUCT_DAILY_FB, True),
     "product_daily_ig": (PRODUCT_DAILY_IG, True),
+    "campaign_action_costs": (CAMPAIGN_ACTION_COSTS, False),
+    "ad_fatigue_report": (AD_FATIGUE_REPORT, False),
+    "product_line_audience": (PRODUCT_LINE_AUDIENCE, False),
+    "load_overlap_report": (LOAD_OVERLAP_REPORT, None),
+    "unified_performance_facts": (UNIFIED_PERFORMANCE_FACTS, None),
+    "summary_refresh_history": (SUMMARY_REFRESH_HISTORY, None),
 }

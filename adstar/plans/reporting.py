@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adstar.operators import rankings, reports
+from adstar.operators import effectiveness, insights, loads, rankings, reports
 from adstar.plans.warehouse import InsightWarehouse, RawSources, report_campaigns
 
 DateLike = _dt.date | str | None
@@ -242,3 +242,22 @@ def product_daily_ig(spark: SparkSession, source_dir: str, start=None, end=None,
     return rankings.product_daily_grid(
         wh.performance, report_campaigns(wh), src.product_rules(), "Instagram", start, end, limit
     )
+
+
+def campaign_action_costs(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """What each campaign paid for every type of action that its records report."""
+    _, wh = _wh(spark, source_dir)
+    return effectiveness.campaign_action_costs(wh.records, wh.performance_with("full_date", "campaign_name", "amount_spent"), start, end)
+
+
+def ad_fatigue_report(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Each ad's cost per result in its first week of delivery against its latest week."""
+    _, wh = _wh(spark, source_dir)
+    return effectiveness.ad_fatigue(wh.performance_with("full_date", *effectiveness.AD, "amount_spent", "results"), start, end)
+
+
+def product_line_audience(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Who each product line reaches, by age and gender, with shares of the line's spend."""
+    src, wh = _wh(spark, source_dir)
+    facts, _ = loads.insight_demographic_rows(insights.demographics_feed(wh.records, keep=("ad_name",)), ("ad_name",))
+    return effectiveness.product_line_audience(facts, src.product_rules(), start, end)

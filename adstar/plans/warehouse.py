@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adstar.functions import classify as C
 from adstar.operators import dimensions as dims
 from adstar.operators import insights, loads
+from adstar.sources.store import FACT_COLUMNS, FACT_TABLES
 
 RAW_TABLES = [
     "insight_records",
@@ -96,6 +97,15 @@ class InsightWarehouse:
     def performance_rejects(self) -> DataFrame:
         return self._performance[1]
 
+    def performance_with(self, *columns: str) -> DataFrame:
+        """Performance facts with their key and only the named columns, which may also be
+        columns of the landed record. Copies are removed after all others are dropped, so
+        nothing is computed or shuffled that the caller does not use."""
+        keep = tuple(c for c in columns if c not in FACT_COLUMNS[FACT_TABLES["performance"]])
+        feed = insights.performance_feed(self.records, deduplicate=False, keep=keep)
+        facts = loads.insight_performance_rows(feed, keep)[0]
+        return insights.distinct_records(facts.select("page_id", "record_pos", "entry_pos", *columns))
+
     @cached_property
     def performance_facts(self) -> DataFrame:
         """Performance facts with the campaign key, as the fact table stores them."""
@@ -225,8 +235,6 @@ class StoredWarehouse(InsightWarehouse):
         return self.store.spark
 
     def _facts(self, feed: str) -> DataFrame:
-        from adstar.sources.store import FACT_TABLES
-
         facts = self.store.read(FACT_TABLES[feed])
         if facts is None:
             raise ValueError(f"the store holds no {feed} facts")
@@ -236,6 +244,9 @@ class StoredWarehouse(InsightWarehouse):
     def performance(self) -> DataFrame:
         return self._facts("performance")
 
+    def performance_with(self, *columns: str) -> DataFrame:
+        return self.performance
+
     @property
     def demographics(self) -> DataFrame:
         return self._facts("demographics")

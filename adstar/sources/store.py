@@ -214,11 +214,15 @@ class WarehouseStore:
             self.commit(table, load_id, keys)
 
     def _overwrite_days(self, rows: DataFrame, table: str) -> None:
+        self.replace_partitions(rows, table, "date_key")
+
+    def replace_partitions(self, rows: DataFrame, table: str, column: str) -> None:
+        """Overwrite the partitions (values of ``column``) that ``rows`` has, and no others."""
         (
-            rows.hint("rebalance", "date_key")
+            rows.hint("rebalance", column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_key")
+            .partitionBy(column)
             .parquet(self.path(table))
         )
 

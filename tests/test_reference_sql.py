@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from adstar.plans import diagnostics, exports, feeds, incremental, loading, reference_sql, reporting
+from adstar.plans import combined, diagnostics, exports, feeds, incremental, loading, reference_sql, reporting, summaries
 from tests.compare import assert_same, duck
 
 PERIOD = ("2026-03-01", "2026-04-26")
@@ -41,6 +41,9 @@ JOBS = {
     "relanded_pages": diagnostics.relanded_pages,
     "demographics_sheet_export": exports.demographics_sheet_export,
     "region_sheet_export": exports.region_sheet_export,
+    "load_overlap_report": combined.load_overlap_report,
+    "unified_performance_facts": combined.unified_performance_facts,
+    "summary_refresh_history": summaries.summary_refresh_history,
 }
 REPORTS = [name for name in reference_sql.DEFAULTS if name not in JOBS]
 JOBS.update({name: getattr(reporting, name) for name in REPORTS})
