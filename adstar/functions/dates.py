@@ -53,14 +53,17 @@ def utc_today() -> _dt.date:
 
 
 def trailing_period(
-    start: _dt.date | str | None, end: _dt.date | str | None, days: int = 30
+    start: _dt.date | str | None = None, end: _dt.date | str | None = None, days: int = 30, as_of: _dt.date | str | None = None
 ) -> tuple[_dt.date, _dt.date]:
     """Resolve a report period. Both bounds given: used as is. Either missing: the
-    trailing window of UTC today minus ``days`` through today."""
+    trailing window of ``as_of`` (default: UTC today) minus ``days`` through that day.
+
+    Any report can look back from another day, for instance the last one with data:
+    ``kpi_overview(facts, *trailing_period(as_of="2026-04-26"))``."""
     if start is not None and end is not None:
         return as_date(start), as_date(end)
-    today = utc_today()
-    return today - _dt.timedelta(days=days), today
+    last = utc_today() if as_of is None else as_date(as_of)
+    return last - _dt.timedelta(days=days), last
 
 
 def optional_period(

@@ -184,7 +184,9 @@ def product_daily_grid(
     """
     check_limit(limit)
     seg = ad_segment(facts, campaigns, "Message", channel, trailing_period(start, end), by_day=True)
-    daily = _product_totals(seg, rules, "results", ["full_date"]).select("product_line", "full_date", "total")
+    # One row per line and day: kept, so that finding the top lines and building the grid
+    # read the facts once.
+    daily = _product_totals(seg, rules, "results", ["full_date"]).select("product_line", "full_date", "total").checkpoint()
     lines = daily.groupBy("product_line").agg(F.sum("total").alias("total"))
     top = top_k(lines, "total", "product_line", limit).select("product_line", "rank").collect()
     if not top:

@@ -16,6 +16,9 @@ from adstar.plans.warehouse import InsightWarehouse, RawSources, report_campaign
 
 DateLike = _dt.date | str | None
 
+# Columns of the performance facts that most reports sum up; each job asks for what it reads.
+MEASURES = ("full_date", "amount_spent", "impressions", "results")
+
 
 def _wh(spark: SparkSession, source_dir: str) -> tuple[RawSources, InsightWarehouse]:
     src = RawSources(spark, source_dir)
@@ -25,13 +28,13 @@ def _wh(spark: SparkSession, source_dir: str) -> tuple[RawSources, InsightWareho
 def kpi_overview(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Headline KPIs of a period with growth against the period before it."""
     _, wh = _wh(spark, source_dir)
-    return reports.kpi_overview(wh.performance, start, end)
+    return reports.kpi_overview(wh.performance_with(*MEASURES), start, end)
 
 
 def daily_trend(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Daily spend and impressions for the trend chart."""
     _, wh = _wh(spark, source_dir)
-    return reports.daily_trend(wh.performance, start, end)
+    return reports.daily_trend(wh.performance_with("full_date", "amount_spent", "impressions"), start, end)
 
 
 def daily_trend_compare(
@@ -39,19 +42,19 @@ def daily_trend_compare(
 ) -> DataFrame:
     """Daily series of the period and of the period before it."""
     _, wh = _wh(spark, source_dir)
-    return reports.daily_trend_compare(wh.performance, start, end)
+    return reports.daily_trend_compare(wh.performance_with("full_date", "amount_spent", "impressions"), start, end)
 
 
 def weekly_trend(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Totals and ratios per ISO week."""
     _, wh = _wh(spark, source_dir)
-    return reports.weekly_trend(wh.performance, start, end)
+    return reports.weekly_trend(wh.performance_with(*MEASURES), start, end)
 
 
 def weekly_trend_by_channel(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Totals and ratios per ISO week and channel."""
     _, wh = _wh(spark, source_dir)
-    return reports.weekly_trend_by_channel(wh.performance, start, end)
+    return reports.weekly_trend_by_channel(wh.performance_with("campaign_name", *MEASURES), start, end)
 
 
 def demographics_by_age(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
@@ -85,55 +88,55 @@ def demographic_share_by_campaign(
 def breakdown_by_campaign(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Per-campaign totals, cpr and cpm with objective and channel."""
     _, wh = _wh(spark, source_dir)
-    return reports.breakdown_by_campaign(wh.performance, report_campaigns(wh), start, end)
+    return reports.breakdown_by_campaign(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end)
 
 
 def breakdown_by_channel(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Totals, cpr and cpm by channel."""
     _, wh = _wh(spark, source_dir)
-    return reports.breakdown_by_channel(wh.performance, start, end)
+    return reports.breakdown_by_channel(wh.performance_with("campaign_name", *MEASURES), start, end)
 
 
 def breakdown_by_objective(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Totals, cpr and cpm by campaign objective."""
     _, wh = _wh(spark, source_dir)
-    return reports.breakdown_by_objective(wh.performance, report_campaigns(wh), start, end)
+    return reports.breakdown_by_objective(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end)
 
 
 def channel_objective_grid(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Totals, cpr and cpm for every channel and objective pair."""
     _, wh = _wh(spark, source_dir)
-    return reports.channel_objective_grid(wh.performance, report_campaigns(wh), start, end)
+    return reports.channel_objective_grid(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end)
 
 
 def objective_summary(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Spend, impressions, results, cpr and cpm by objective."""
     _, wh = _wh(spark, source_dir)
-    return reports.objective_summary(wh.performance, report_campaigns(wh), start, end)
+    return reports.objective_summary(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end)
 
 
 def platform_summary(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Spend, impressions, results and cpr by stored platform."""
     _, wh = _wh(spark, source_dir)
-    return reports.platform_summary(wh.performance, report_campaigns(wh), start, end)
+    return reports.platform_summary(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end)
 
 
 def campaign_period_growth(spark: SparkSession, source_dir: str, start: DateLike = None, end: DateLike = None):
     """Per-campaign spend and results of two consecutive periods with growth."""
     _, wh = _wh(spark, source_dir)
-    return reports.campaign_period_growth(wh.performance, start, end)
+    return reports.campaign_period_growth(wh.performance_with("campaign_name", *MEASURES), start, end)
 
 
 def daily_overview_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every known date with zero-filled daily figures, newest first."""
     _, wh = _wh(spark, source_dir)
-    return reports.daily_overview_view(wh.date_dim, reports.summary_daily(wh.performance))
+    return reports.daily_overview_view(wh.date_dim, reports.summary_daily(wh.performance_with("campaign_name", *MEASURES)))
 
 
 def campaign_performance_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every campaign of the dimension with all-time totals and rounded ratios."""
     _, wh = _wh(spark, source_dir)
-    return reports.campaign_performance_view(wh.performance, wh.campaign_dim)
+    return reports.campaign_performance_view(wh.performance_with("campaign_name", *MEASURES), wh.campaign_dim)
 
 
 def demographics_summary_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,7 +160,7 @@ def region_type_breakdown(spark: SparkSession, source_dir: str, start: DateLike
 def fact_spend_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily campaign spend of the three fact tables side by side."""
     _, wh = _wh(spark, source_dir)
-    return reports.fact_spend_reconciliation(wh.performance, wh.demographics, wh.regions)
+    return reports.fact_spend_reconciliation(wh.performance_with("full_date", "campaign_name", "amount_spent"), wh.demographics, wh.regions)
 
 
 # ------------------------------------------------------------------ rankings
@@ -168,7 +171,7 @@ def top_campaigns(
 ) -> DataFrame:
     """Top campaigns by spend."""
     _, wh = _wh(spark, source_dir)
-    return rankings.top_campaigns(wh.performance, report_campaigns(wh), start, end, limit)
+    return rankings.top_campaigns(wh.performance_with("campaign_name", *MEASURES), report_campaigns(wh), start, end, limit)
 
 
 def top_regions(
@@ -182,7 +185,7 @@ def top_regions(
 def _top_ads(spark, source_dir, goal, channel, start, end, limit):
     _, wh = _wh(spark, source_dir)
     measure = rankings.segment_measure(goal)
-    return rankings.top_ads(wh.performance, report_campaigns(wh), goal, channel, measure, start, end, limit)
+    return rankings.top_ads(wh.performance_with("campaign_name", "ad_name", *MEASURES), report_campaigns(wh), goal, channel, measure, start, end, limit)
 
 
 def top_ads_messages_fb(spark: SparkSession, source_dir: str, start=None, end=None, limit: int = 3):
@@ -209,7 +212,7 @@ def _top_products(spark, source_dir, goal, start, end, limit):
     src, wh = _wh(spark, source_dir)
     measure = rankings.segment_measure(goal)
     return rankings.top_products(
-        wh.performance, report_campaigns(wh), src.product_rules(), goal, measure, start, end, limit
+        wh.performance_with("campaign_name", "ad_name", *MEASURES), report_campaigns(wh), src.product_rules(), goal, measure, start, end, limit
     )
 
 
@@ -232,7 +235,7 @@ def product_daily_fb(spark: SparkSession, source_dir: str, start=None, end=None,
     """Zero-filled daily grid of the top Facebook message product lines."""
     src, wh = _wh(spark, source_dir)
     return rankings.product_daily_grid(
-        wh.performance, report_campaigns(wh), src.product_rules(), "Facebook", start, end, limit
+        wh.performance_with("campaign_name", "ad_name", *MEASURES), report_campaigns(wh), src.product_rules(), "Facebook", start, end, limit
     )
 
 
@@ -240,7 +243,7 @@ def product_daily_ig(spark: SparkSession, source_dir: str, start=None, end=None,
     """Zero-filled daily grid of the top Instagram message product lines."""
     src, wh = _wh(spark, source_dir)
     return rankings.product_daily_grid(
-        wh.performance, report_campaigns(wh), src.product_rules(), "Instagram", start, end, limit
+        wh.performance_with("campaign_name", "ad_name", *MEASURES), report_campaigns(wh), src.product_rules(), "Instagram", start, end, limit
     )
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
+from adstar.functions import dates
 from adstar.operators import rankings, reports
+from adstar.plans import reporting
 from tests.builders import PRODUCT_RULES
 
 # (date, campaign, ad, spend, results, impressions); made-up figures.
@@ -98,3 +101,17 @@ def test_campaign_ties_break_by_name(spark, campaigns):
                                      "amount_spent decimal(18,4), results bigint, impressions bigint")
     got = rankings.top_campaigns(df, campaigns, limit=2).collect()
     assert [(r["rank"], r.campaign_name) for r in got] == [(1, "a"), (2, "b")]
+
+
+def test_trend_reads_only_what_it_sums(spark, sf0001, capsys):
+    """The plan of a spend chart neither resolves results nor reads actions and labels."""
+    reporting.daily_trend(spark, sf0001, "2026-03-01", "2026-03-31").explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "map_from_entries" not in optimized
+    scanned = re.findall(r"ReadSchema: (.*)", optimized)
+    assert scanned and not any("actions" in schema or "adset_name" in schema for schema in scanned)
+
+
+def test_trailing_period_can_end_on_any_day():
+    assert dates.trailing_period(as_of="2026-03-31") == (dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+    assert dates.trailing_period("2026-01-01", "2026-01-02", as_of="2026-03-31") == (dt.date(2026, 1, 1), dt.date(2026, 1, 2))
