@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str | None = N
         from adstar.llm.wordwise import encoder
 
         encode = encoder(shared.value).encode
-        for batch in common.slices(batches):
-            counts = [len(ids) // 4 for ids in encode(batch.column("text").to_pylist())]
-            yield pa.record_batch([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+        for batch in common.slices(batches, 4096):
+            counts = pc.divide(pc.binary_length(encode(batch.column("text"))), 4)
+            yield pa.record_batch([batch.column("digest"), counts.cast(pa.int64())], ["digest", "n_tokens"])
 
     version = hashlib.sha256(definition.encode()).hexdigest()
     folder = cache_dir or run_dir(docs.sparkSession, "token-count-cache")

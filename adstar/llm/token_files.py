@@ -140,8 +140,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
         encode, part = encoder(shared.value).encode, TaskContext.get().partitionId()
         doc_ids, texts, held, before = [], [], 0, 0
-        for batch in common.slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+        for batch in common.slices(batches, 4096):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")).to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 held += len(ids) // 4 + 1
