@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.llm import common
+from adstar.llm.wordwise import encode_pieces
 
 SPACE = "▁"  # how pieces write a space
-PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+
+
+def space_runs(data: np.ndarray) -> np.ndarray:
+    """Where runs of written spaces begin in UTF-8 bytes."""
+    at = np.flatnonzero(data[:-2] == 0xE2)
+    at = at[(data[at + 1] == 0x96) & (data[at + 2] == 0x81)]
+    return at[np.diff(at, prepend=-4) != 3]
 
 
 class BacktrackingEncoder:
@@ -31,7 +38,7 @@ class BacktrackingEncoder:
     No piece holds a space after another character, so text is cut before each run of
     spaces and every distinct part is encoded once per worker."""
 
-    def __init__(self, model: bytes, budget: int = 100 << 20):
+    def __init__(self, model: bytes, budget: int = 80 << 20):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         sp = self.library
         self.ids = {sp.id_to_piece(i): i for i in range(sp.vocab_size()) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
@@ -43,12 +50,15 @@ class BacktrackingEncoder:
         self.automaton = ahocorasick.Automaton()
         for p in self.ids:
             self.automaton.add_word(p, len(p))
-        self.automaton.make_automaton()
+        self.widest = max(map(len, self.ids))
+        # The longest piece that each piece begins with, itself left out.
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), "") for p in self.ids}
         self.characters = {p for p in self.ids if len(p) == 1}
         self.known_run = re.compile("([" + re.escape("".join(self.characters)) + "]+)")
         self.neighbours = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was known before ``words`` outgrew the budget
         self.held, self.budget = 0, budget
 
     def merge(self, text: str) -> list[str]:
@@ -79,29 +89,34 @@ class BacktrackingEncoder:
             self.pairs[key] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return self.pairs[key]
 
+    def longest(self, text: str, at: int) -> str:
+        """The longest piece that ``text`` has at ``at``, where a known character stands."""
+        rest = text[at : at + self.widest]
+        piece, shorter = rest[: self.automaton.longest_prefix(rest)], self.shorter
+        while piece not in shorter:
+            piece = piece[:-1]
+        return piece
+
     def backtrack(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all in the vocabulary."""
-        ends: list[list[int]] = [[] for _ in text]
-        for last, length in self.automaton.iter(text):
-            ends[last + 1 - length].append(last + 1)
         failed, at, before, path, size = bytearray(len(text) // 8 + 1), 0, "", [], len(text)
-        options, pairs = ends[0][:], self.pairs
+        pairs, shorter, piece = self.pairs, self.shorter, self.longest(text, 0)
         while at < size:
-            while options:
-                end = options.pop()
-                piece = text[at:end]
-                if failed[end >> 3] >> (end & 7) & 1:
-                    continue
-                fits = pairs.get((before, piece))
-                if fits or (fits is None and self.compatible(before, piece)):
-                    path.append((at, options, before))
-                    at, before = end, piece
-                    options = ends[at][:] if at < size else []
-                    break
+            while piece:
+                end = at + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    fits = pairs.get((before, piece))
+                    if fits or (fits is None and self.compatible(before, piece)):
+                        path.append(piece)
+                        at, before = end, piece
+                        piece = self.longest(text, at) if at < size else ""
+                        break
+                piece = shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                at, options, before = path.pop()
-        return [text[a:b] for a, b in zip([p[0] for p in path], [*[p[0] for p in path[1:]], size])]
+                last = path.pop()
+                at, before, piece = at - len(last), path[-1] if path else "", shorter[last]
+        return path
 
     def encode_part(self, part: str) -> bytes:
         """Ids of one part; characters outside the vocabulary become their bytes."""
@@ -125,26 +140,20 @@ class BacktrackingEncoder:
     def cached(self, part: str) -> bytes:
         ids = self.words.get(part)
         if ids is None:
-            ids = self.encode_part(part)
+            ids = self.older.get(part) or self.encode_part(part)
             if self.held > self.budget:
-                self.words.clear()
-                self.held = 0
+                self.words, self.older, self.held = {}, self.words, 0
             self.words[part] = ids
             self.held += len(part) + len(ids) + 150
         return ids
 
+    def encode_all(self, texts: list[str]) -> pa.Array:
+        """Ids of whole texts as little-endian unsigned 32-bit integers, no end id."""
+        normal = pa.array([self.library.normalize(t) for t in texts], pa.large_string())
+        return encode_pieces(normal, space_runs, lambda parts: [self.cached(p.decode()) for p in parts])
+
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers, no end id."""
-        normal = self.library.normalize(text)
-        parts = PARTS.findall(normal) if SPACE * 2 in normal or normal[:1] != SPACE else None
-        words = self.words
-        if parts is None:
-            parts = normal.split(SPACE)
-            del parts[0]
-            lead = SPACE
-        else:
-            lead = ""
-        return b"".join([words.get(key := lead + p) or self.cached(key) for p in parts])
+        return self.encode_all([text])[0].as_py()
 
 
 _ENCODERS: dict[int, BacktrackingEncoder] = {}
@@ -169,8 +178,8 @@ def encode_and_decode(docs: DataFrame, model_path: str, id_col: str = "doc_id",
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(shared.value)
         end = np.array([codec.library.eos_id()], "<u4").tobytes()
-        for batch in common.slices(batches):
-            coded = [np.frombuffer(codec.encode(t) + end, "<i4") for t in batch.column("text").to_pylist()]
+        for batch in common.slices(batches, 1024):
+            coded = [np.frombuffer(ids + end, "<i4") for ids in codec.encode_all(batch.column("text").to_pylist()).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(coded)))
             decoded = pa.array([codec.library.decode(c.tolist()) for c in coded], pa.string())
