@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from adstar.llm import common, labelled
 
-CLASSES, MEMBERS = 224, 224  # the softmax picks a class, then a word of that class
-SYMBOLS = CLASSES * MEMBERS
+CLASSES = 112  # the softmax picks a class, then a word of that class
+EDGES = (2 * np.arange(CLASSES + 1)) ** 2  # where classes begin: frequent words are in small ones, so most words cost little
+SYMBOLS = int(EDGES[-1])
+CLASS_OF = np.repeat(np.arange(CLASSES), np.diff(EDGES))
 END, RARE = 0, 1
 HIDDEN = 32
 LANES, STEPS = 128, 32  # texts side by side and words per window while learning
+TASK_WORDS = 1 << 24  # words that one task learns from, unless there are more free cores
 COUNTED = SYMBOLS - 2  # words whose counts every task knows; the counts of others are joined
 
 
@@ -57,10 +60,34 @@ def word_counts(docs: DataFrame, held: int = 400_000) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- network
+def adjust(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """One step up the gradient, shorter for weights that have moved much already."""
+    squares += gradient * gradient
+    gradient *= rate
+    gradient /= np.sqrt(squares) + 1e-6
+    weights += gradient
+
+
+def summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sums of their ``rows[:, i]``: neighbours of one key are added
+    until none is left."""
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows.take(order, 1)
+    while True:
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        odd = (np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))) % 2 == 1
+        if not odd.any():
+            return keys, rows
+        at = np.flatnonzero(odd)
+        rows[:, at - 1] += rows.take(at, 1)
+        left = np.flatnonzero(~odd)
+        keys, rows = keys[left], rows.take(left, 1)
+
+
 @dataclass
 class Network:
     """``inputs`` holds what each symbol adds to the three gates, ``turns`` what the state
-    adds; ``classes`` and ``words`` (with a last row for the bias) give the two softmaxes."""
+    adds; ``classes`` and ``words`` (with a last column for the bias) give the two softmaxes."""
 
     inputs: np.ndarray
     turns: np.ndarray
@@ -70,87 +97,101 @@ class Network:
     @staticmethod
     def start(counts: np.ndarray) -> Network:
         """Random gates; the biases alone already give the observed shares of symbols."""
-        rng, share = np.random.default_rng(0), (counts + 0.5).reshape(CLASSES, MEMBERS)
+        rng, share = np.random.default_rng(0), counts + 0.5
         small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        classes, words = small(HIDDEN + 1, CLASSES) * 0.1, small(CLASSES, HIDDEN + 1, MEMBERS) * 0.1
-        classes[-1] = np.log(share.sum(1) / share.sum())
-        words[:, -1] = np.log(share / share.sum(1)[:, None])
-        return Network(small(SYMBOLS, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), classes, words)
+        classes, words = small(CLASSES, HIDDEN + 1) * 0.1, small(SYMBOLS, HIDDEN + 1) * 0.1
+        of_class = np.add.reduceat(share, EDGES[:-1])
+        classes[:, -1] = np.log(of_class / share.sum())
+        words[:, -1] = np.log(share / of_class[CLASS_OF])
+        return Network(small(3, SYMBOLS, HIDDEN), small(HIDDEN, 3 * HIDDEN), classes, words)
 
     def parts(self) -> list[np.ndarray]:
         return [self.inputs, self.turns, self.classes, self.words]
 
     def step(self, symbols: np.ndarray, h: np.ndarray) -> tuple:
         """One word further: the new state, and what the way back needs."""
-        given, turned = self.inputs[symbols], h @ self.turns
-        gates, fresh = given[:, : 2 * HIDDEN], given[:, 2 * HIDDEN :]
-        gates += turned[:, : 2 * HIDDEN]
+        given, turned = self.inputs.take(symbols, 1), h @ self.turns.reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2)
+        gates, fresh = given[:2], given[2]
+        gates += turned[:2]
         np.negative(gates, out=gates)
         np.exp(gates, out=gates)
         gates += 1
         np.reciprocal(gates, out=gates)
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh += reset * turned[:, 2 * HIDDEN :]
+        keep, reset = gates
+        fresh += reset * turned[2]
         np.tanh(fresh, out=fresh)
-        return fresh + keep * (h - fresh), (keep, reset, fresh, turned[:, 2 * HIDDEN :], h)
-
-    def log_probabilities(self, h: np.ndarray, target: np.ndarray, gradients: Network | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of ``target`` after each state. With ``gradients``, also
-        adds to them and returns the gradient of the sum by the states."""
-        h1 = np.concatenate([h, np.ones((len(h), 1), np.float32)], 1)
-        group, member, rows = target // MEMBERS, target % MEMBERS, np.arange(len(h))
-        back, ones = np.zeros_like(h1) if gradients else None, np.ones(MEMBERS, np.float32)
-
-        def softmax(x: np.ndarray, weights: np.ndarray, hit: np.ndarray, own: np.ndarray | None, at) -> np.ndarray:
-            scores = x @ weights  # states lie between -1 and 1, so these stay in range
-            right = scores[np.arange(len(x)), hit]
+        return fresh + keep * (h - fresh), (keep, reset, fresh, turned[2], h)
+
+    def log_probabilities(self, h: np.ndarray, target: np.ndarray, squares: Network | None = None, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log probability of ``target`` after each state. With ``squares``, also
+        returns the gradient of the mean by the states and adjusts both softmaxes, each class
+        of words right after its use."""
+        order = np.argsort(target, kind="stable")
+        h1 = np.ones((len(h), HIDDEN + 1), h.dtype)
+        h1[:, :-1], target = h[order], target[order]
+        group, result, back = CLASS_OF[target], np.zeros(len(h), h.dtype), np.zeros_like(h) if squares else None
+
+        def softmax(at: slice, weights: np.ndarray, hit: np.ndarray) -> np.ndarray | None:
+            x, cells = h1[at], np.arange(len(hit)) * len(weights) + hit
+            scores = x @ weights.T  # states lie between -1 and 1, so these stay in range
+            right = scores.take(cells)
             np.exp(scores, out=scores)
-            total = scores @ ones
-            if own is not None:
-                scores /= -total[:, None]
-                scores[np.arange(len(x)), hit] += 1
-                own += x.T @ scores
-                back[at] += scores @ weights.T
-            return right - np.log(total)
-
-        result = softmax(h1, self.classes, group, gradients and gradients.classes, rows)
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+            total = scores @ np.ones(len(weights), scores.dtype)
+            result[at] += right - np.log(total)
+            if squares:
+                scores.ravel()[cells] -= total
+                share = (-1 / len(h) / total)[:, None].astype(h.dtype)
+                back[at] += (scores @ weights[:, :-1]) * share
+                return scores.T @ (x * share)
+
+        slopes = [softmax(slice(i, i + 1024), self.classes, group[i : i + 1024]) for i in range(0, len(h), 1024)]
+        if squares:
+            adjust(self.classes, squares.classes, sum(slopes), rate)
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges)):
-            at = order[edges[c] : edges[c + 1]]
-            result[at] += softmax(h1[at], self.words[c], member[at], gradients and gradients.words[c], at)
-        return result, back[:, :-1] if gradients else None
+            at, own = slice(edges[c], edges[c + 1]), slice(EDGES[c], EDGES[c + 1])
+            slope = softmax(at, self.words[own], target[at] - EDGES[c])
+            if squares:
+                adjust(self.words[own], squares.words[own], slope, rate)
+        placed = np.empty_like(order)
+        placed[order] = np.arange(len(order))
+        return result[placed], back[placed] if squares else None
 
     def learn(self, lines: np.ndarray, h: np.ndarray, squares: Network, rate: float) -> np.ndarray:
         """Truncated backpropagation over one window (steps + 1, lanes) of symbols; the
         state at its end is returned for the next window. A state is cleared after END."""
-        gradients = Network(*[np.zeros_like(p) for p in (self.inputs[:0], *self.parts()[1:])])
-        states, notes = [], []
-        for symbols in lines[:-1]:
-            h = h * (symbols != END)[:, None]
-            h, note = self.step(symbols, h)
+        states, notes, alive, size = [], [], (lines != END)[:, :, None], lines[1:].size
+        for symbols, on in zip(lines[:-1], alive):
+            h, note = self.step(symbols, h * on)
             states.append(h)
             notes.append(note)
-        back = self.log_probabilities(np.concatenate(states), lines[1:].ravel(), gradients)[1].reshape(len(states), -1, HIDDEN)
-        flow, given = np.zeros_like(h), [None] * len(states)
+        back = self.log_probabilities(np.concatenate(states), lines[1:].ravel(), squares, rate)[1].reshape(len(states), -1, HIDDEN)
+        turns, flow, most = np.ascontiguousarray(self.turns.T).reshape(3, HIDDEN, HIDDEN), np.zeros_like(h), 10 / size
+        given, moved = np.empty((3, *back.shape), h.dtype), 0
         for t in range(len(states) - 1, -1, -1):
-            flow = np.clip(flow + back[t], -10, 10)  # or it can grow without bound in long windows
             keep, reset, fresh, turned, before = notes[t]
-            by_fresh = flow * (1 - keep) * (1 - fresh * fresh)
-            into = np.concatenate([flow * (before - fresh) * keep * (1 - keep), by_fresh * turned * reset * (1 - reset)], 1)
-            given[t] = np.concatenate([into, by_fresh], 1)
-            into = np.concatenate([into, by_fresh * reset], 1)
-            gradients.turns += before.T @ into
-            flow = (flow * keep + into @ self.turns.T) * (lines[t] != END)[:, None]
-        read = lines[:-1].ravel()
-        order = np.argsort(read, kind="stable")
-        used, starts = np.unique(read[order], return_index=True)
-        gradients.inputs = np.add.reduceat(np.concatenate(given)[order], starts)
-        size = lines[1:].size
-        for p, g, s, at in zip(self.parts(), gradients.parts(), squares.parts(), (used, ..., ..., ...)):
-            g /= size
-            s[at] += g * g
-            p[at] += rate * g / (np.sqrt(s[at]) + 1e-6)
+            flow += back[t]
+            np.minimum(flow, most, out=flow)  # or it can grow without bound in long windows
+            np.maximum(flow, -most, out=flow)
+            by_keep, by_reset, by_fresh = given[:, t]
+            np.multiply(flow, 1 - keep, out=by_keep)
+            np.multiply(by_keep, 1 - fresh * fresh, out=by_fresh)
+            by_keep *= keep
+            by_keep *= before - fresh
+            by_turned = by_fresh * reset
+            np.multiply(by_turned, turned, out=by_reset)
+            by_reset *= 1 - reset
+            flow *= keep
+            flow += by_keep @ turns[0]
+            flow += by_reset @ turns[1]
+            flow += by_turned @ turns[2]
+            flow *= alive[t]
+            moved = moved + np.concatenate([before.T @ by_keep, before.T @ by_reset, before.T @ by_turned], 1)
+        adjust(self.turns, squares.turns, moved, rate)
+        used, slopes = summed(lines[:-1].ravel(), given.reshape(3, size, HIDDEN))
+        own, past = self.inputs.take(used, 1), squares.inputs.take(used, 1)
+        adjust(own, past, slopes, rate)
+        self.inputs[:, used], squares.inputs[:, used] = own, past
         return h
 
 
@@ -231,8 +272,10 @@ def mean_network(learned: DataFrame, parts: int, fan_in: int = 8) -> Network | N
 
 def train(docs: DataFrame, lexicon: dict[bytes, int], counts: np.ndarray, rounds: int = 1, rate: float = 0.2) -> Network:
     """Learn from all texts. In each round every task adjusts its own copy of the network to
-    its texts, and the mean of the copies is where the next round starts."""
-    spark, network, texts = docs.sparkSession, Network.start(counts), docs.select("text")
+    its texts, and the mean of the copies is where the next round starts. Small partitions are
+    learned together, so that the networks to average stay few beside the texts."""
+    spark, network = docs.sparkSession, Network.start(counts)
+    texts = docs.select("text").coalesce(max(1, spark.sparkContext.defaultParallelism, int(counts.sum()) // TASK_WORDS))
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(pickle.dumps((network, lexicon)))
 
